@@ -1,0 +1,69 @@
+"""The session and the sample exports that tests share.
+
+``TEST_DATA_DIR`` names the folder that holds the exports ``sf0.001``, ``sf0.01`` and ``sf0.1``.
+"""
+
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
+
+import pytest
+
+from caseloom.frames import local_frame
+from caseloom.session import start_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    # A time zone far from UTC and with daylight saving shows up any dependence on it.
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.driver.memory": "6g",
+    }
+    session = start_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def frame(spark):
+    """Build a DataFrame from rows and a schema."""
+    return partial(local_frame, spark)
+
+
+@pytest.fixture
+def configured(spark):
+    """Change session settings inside a block."""
+
+    @contextmanager
+    def block(settings: dict[str, str]) -> Iterator[None]:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+    return block
+
+
+@pytest.fixture(scope="session")
+def exports() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(exports) -> str:
+    """An export of 3,000 cases."""
+    return str(exports / "sf0.01")
+
+
+@pytest.fixture(scope="session", params=os.environ.get("COMPARED_EXPORTS", "sf0.01").split(","))
+def compared_dir(request, exports) -> str:
+    """Each export on which results are compared with SQL; ``COMPARED_EXPORTS`` can list others."""
+    return str(exports / request.param)
