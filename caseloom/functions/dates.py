@@ -1,15 +1,18 @@
 """Date arithmetic that doesn't depend on the session's time zone."""
 
-MILLIS_PER_DAY = 86_400_000
+SECONDS_PER_DAY = 86_400
 
 
 def mean_date(total_days: str, count: str) -> str:
     """The mean of ``count`` dates whose days since 1970 add up to ``total_days``.
 
-    The result is a timestamp without time zone, cut to whole milliseconds toward 1970. The product
-    is a decimal, because in milliseconds a few million dates overflow 64 bits.
+    The result is a timestamp without time zone, cut to whole milliseconds toward 1970. A total in
+    milliseconds would overflow at a few million dates, so this is a long division, unit by unit.
     """
-    millis = f"(CAST({total_days} AS decimal(20, 0)) * {MILLIS_PER_DAY}) div nullif({count}, 0)"
+    divisor = f"greatest({count}, 1)"
+    spare_seconds = f"({total_days} % {divisor} * {SECONDS_PER_DAY})"
+    seconds = f"({total_days} div {divisor}) * {SECONDS_PER_DAY} + {spare_seconds} div {divisor}"
+    millis = f"({seconds}) * 1000 + ({spare_seconds} % {divisor} * 1000) div {divisor}"
     return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({millis}) * INTERVAL '0.001' SECOND"
 
 

@@ -35,8 +35,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may go once no job is using the table."""
-        used = {name.partition("/")[0] for name in self._record.load()["folders"]}
-        return [folder.path for folder in (self._record.root / "data-*").matches() if folder.name not in used]
+        root, used = self._record.root, {name.partition("/")[0] for name in self._record.load()["folders"]}
+        return [(root / folder.name).path for folder in (root / "data-*").matches() if folder.name not in used]
 
     def read(self) -> DataFrame:
         """The rows as of the last finished write."""
