@@ -1,5 +1,6 @@
 """Quoting, and the type groups that the other functions dispatch on."""
 
+import json
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def constant(value: list | dict, dtype: str) -> str:
+    """A long list or map as one literal of JSON, which Spark parses once while it plans."""
+    return f"from_json({literal(json.dumps(value))}, '{dtype}')"
+
+
 def array_of(expressions: Iterable[str], element_type: str) -> str:
     """An array of expressions cast to one type; it keeps that type when empty."""
     elements = ", ".join(f"CAST({expression} AS {element_type})" for expression in expressions)

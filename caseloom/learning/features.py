@@ -50,12 +50,14 @@ def training_frame(frame: DataFrame, roles: FeatureRoles) -> DataFrame:
 
 def feature_vector(columns: Sequence[str], n_categories: Mapping[str, int], name: str) -> Column:
     """The columns as one vector; those in ``n_categories`` are declared to hold unordered codes."""
+    clamped = f"least(greatest(x, -{LARGEST}D), {LARGEST}D)"
     numbers = array_of(map(quote, columns), "double")
-    finite = f"transform({numbers}, x -> IF(x IS NULL OR isnan(x), {MISSING}D, least(greatest(x, -{LARGEST}D), {LARGEST}D)))"
+    finite = f"transform({numbers}, x -> IF(x IS NULL OR isnan(x), {MISSING}D, {clamped}))"
     attributes = {}
     for index, column in enumerate(columns):
         if column in n_categories:
             attributes.setdefault("nominal", []).append({"idx": index, "num_vals": n_categories[column]})
         else:
             attributes.setdefault("numeric", []).append({"idx": index})
-    return array_to_vector(F.expr(finite)).alias(name, metadata={"ml_attr": {"attrs": attributes, "num_attrs": len(columns)}})
+    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(columns)}}
+    return array_to_vector(F.expr(finite)).alias(name, metadata=metadata)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseloom.conventions import LABEL
 from caseloom.functions.numbers import nan_as_null, six_decimals
-from caseloom.functions.sql import array_of, quote
+from caseloom.functions.sql import constant, quote
 from caseloom.operators.profiles import cells, name_at, per_column
 
 COUNTS = ("n_positive", "n_negative", "n_unscored", "n_unscored_positive")
@@ -104,7 +104,7 @@ def approx_auc_of_columns(
     by more than these four together, whatever the ties or tails.
     """
     n_points, accuracy = round(2 / max_error), round(4 / max_error)
-    shares = array_of((str((point + 0.5) / n_points) for point in range(n_points)), "double")
+    shares = constant([(point + 0.5) / n_points for point in range(n_points)], "array<double>")
 
     def measures(score: str) -> dict[str, str]:
         number = nan_as_null(quote(score))

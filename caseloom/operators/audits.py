@@ -43,23 +43,19 @@ def key_audit(tables: Tables, base: str, parents: Mapping[str, str]) -> DataFram
     """
     record = ORDINALS[0]
 
-    def keys_of(frame: DataFrame) -> DataFrame:
-        ordinals = [name if name in frame.columns else f"CAST(NULL AS bigint) AS {name}" for name in ORDINALS]
-        return frame.selectExpr(CASE_ID, *ordinals)
-
     def parentless(child: str) -> DataFrame:
         known = tables[parents[child]].select(CASE_ID, record).distinct()
         strays = tables[child].groupBy(CASE_ID, record).count().join(known, [CASE_ID, record], "left_anti")
         return strays.agg(F.lit(child).alias("table_name"), F.expr("coalesce(sum(count), 0) AS n_parentless_rows"))
 
-    by_key = per_table(tables, keys_of).groupBy("table_name", CASE_ID, *ORDINALS).count()
-    by_case = by_key.groupBy("table_name", CASE_ID).agg(
+    by_key = _keys(tables).groupBy("position", CASE_ID, *ORDINALS).count()
+    by_case = by_key.groupBy("position", CASE_ID).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_keys"), F.expr("count_if(count > 1) AS n_repeated")
     )
     cases = tables[base].select(CASE_ID).distinct()
     found = (
         by_case.join(cases.withColumn("known", F.lit(True)), CASE_ID, "left")
-        .groupBy("table_name")
+        .groupBy("position")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("sum(n_repeated) AS n_repeated_keys"),
@@ -68,6 +64,8 @@ def key_audit(tables: Tables, base: str, parents: Mapping[str, str]) -> DataFram
             F.expr("count_if(known IS NULL) AS n_orphan_cases"),
             F.expr("count(known) AS n_covered"),
         )
+        .withColumn("table_name", name_at(list(tables)))
+        .drop("position")
     )
     uncovered = cases.agg(F.count("*")).scalar() - F.col("n_covered")
     report = _for_every_table(tables, found).fillna(0).withColumn("n_uncovered_cases", uncovered).drop("n_covered")
@@ -202,11 +200,22 @@ def gaps_after_join(cases: DataFrame, tables: Tables, rules: ColumnRules = DEFAU
 
 
 def _rows_per_case(tables: Tables) -> DataFrame:
-    keys = union_all(frame.select(F.lit(number).alias("position"), CASE_ID) for number, frame in enumerate(tables.values()))
-    counts = keys.groupBy("position", CASE_ID).agg(F.count("*").alias("n_rows"))
+    counts = _keys(tables).groupBy("position", CASE_ID).agg(F.count("*").alias("n_rows"))
     return counts.select(name_at(list(tables)).alias("table_name"), CASE_ID, "n_rows")
 
 
+def _keys(tables: Tables) -> DataFrame:
+    """The case and record numbers of all tables' rows, each with its table's ``position``."""
+    return union_all(
+        frame.selectExpr(
+            f"{position} AS position",
+            CASE_ID,
+            *[ordinal if ordinal in frame.columns else f"0L AS {ordinal}" for ordinal in ORDINALS],
+        )
+        for position, frame in enumerate(tables.values())
+    )
+
+
 def _for_every_table(tables: Tables, found: DataFrame) -> DataFrame:
     """Give empty tables, which no grouping can find, a row of nulls."""
     listing = local_frame(found.sparkSession, [(name,) for name in tables], "table_name string")

@@ -85,7 +85,8 @@ def _combine(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     )
     defined = "least(aa, bb) > 0 AND greatest(aa, bb, abs(ab)) < double('inf')"
-    return moments.selectExpr(*pair, "n_rows", f"IF({defined}, greatest(-1, least(1, ab / sqrt(aa) / sqrt(bb))), NULL) AS r")
+    r = "greatest(-1, least(1, ab / sqrt(aa) / sqrt(bb)))"
+    return moments.selectExpr(*pair, "n_rows", f"IF({defined}, {r}, NULL) AS r")
 
 
 def _named(pairs: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Validation folds that keep each week whole and spread the classes evenly."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -7,39 +8,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.conventions import LABEL, WEEK
-from caseloom.frames import local_frame
-from caseloom.functions.sql import quote
+from caseloom.functions.sql import literal, quote
 from caseloom.operators.profiles import cells, name_at
 
 FOLD = "fold"
 N_FOLDS = 5
 
-# Groups are placed one after another, so their class counts are collected and their folds broadcast.
-# The calendar has about half as many weeks as this.
-MAX_GROUPS = 1_000_000
+# The rule places one group after another, so their class counts are collected. This is 1,900 years of weeks.
+MAX_GROUPS = 100_000
 
 # Costs this close to the lowest one, in absolute and relative terms, count as tied.
 ABSOLUTE_TIE = 1e-8
 RELATIVE_TIE = 1e-5
 
 
-def stratified_group_folds(cases: DataFrame, n_folds: int = N_FOLDS, group: str = WEEK, label: str = LABEL) -> DataFrame:
-    """Add a ``fold`` column. Nothing is random, and the cases themselves aren't shuffled."""
-    if n_folds < 2:
-        raise ValueError("there must be at least two folds")
-    classes = [F.count_if(F.col(label).cast("double") == value) for value in (0, 1)]
-    histogram = cases.groupBy(group).agg(F.count("*"), *classes).orderBy(group).limit(MAX_GROUPS + 1).collect()
-    if len(histogram) > MAX_GROUPS:
-        raise ValueError(f"{group} has over {MAX_GROUPS} values; group the cases by something coarser")
-    if any(value is None for value, *_ in histogram):
-        raise ValueError(f"{group} must not be null")
-    if any(rows != negatives + positives for _, rows, negatives, positives in histogram):
-        raise ValueError(f"{label} must be 0 or 1, and not null")
-    if len(histogram) < n_folds:
-        raise ValueError(f"{len(histogram)} values of {group} are too few for {n_folds} folds")
-    placed = place_groups({value: counts for value, _, *counts in histogram}, n_folds)
-    folds = local_frame(cases.sparkSession, placed.items(), f"{quote(group)} {dict(cases.dtypes)[group]}, {FOLD} int")
-    return cases.join(F.broadcast(folds), group, "left").select(*map(quote, cases.columns), FOLD)
+def stratified_group_folds(
+    cases: DataFrame, n_folds: int = N_FOLDS, group: str = WEEK, label: str = LABEL
+) -> DataFrame:
+    """Add a ``fold`` column that depends on the integer or text ``group`` alone.
+
+    Nothing is random, and the cases are neither shuffled nor joined.
+    """
+    class_counts = _class_counts(cases, group, label)
+    if not 2 <= n_folds <= len(class_counts):
+        raise ValueError(f"{len(class_counts)} values of {group} can't be split into {n_folds} folds")
+    members = defaultdict(list)
+    for value, fold in place_groups(class_counts, n_folds).items():
+        members[fold].append(str(value) if isinstance(value, int) else literal(str(value)))
+    branches = [f"WHEN {quote(group)} IN ({', '.join(values)}) THEN {fold}" for fold, values in members.items()]
+    return cases.withColumn(FOLD, F.expr(f"CASE {' '.join(branches)} END"))
 
 
 def place_groups(class_counts: Mapping[object, Sequence[int]], n_folds: int) -> dict:
@@ -106,3 +103,15 @@ def unseen_categories(folded: DataFrame, columns: Sequence[str], n_folds: int =
         F.col("n_unseen_rows").alias("n_unseen_cases"),
         F.try_divide("n_unseen_rows", "n_held_out").alias("unseen_share"),
     )
+
+
+def _class_counts(cases: DataFrame, group: str, label: str) -> dict[object, list[int]]:
+    classes = [F.count_if(F.col(label).cast("double") == value) for value in (0, 1)]
+    histogram = cases.groupBy(group).agg(F.count("*"), *classes).orderBy(group).limit(MAX_GROUPS + 1).collect()
+    if len(histogram) > MAX_GROUPS:
+        raise ValueError(f"{group} has over {MAX_GROUPS} values; group the cases by something coarser")
+    if any(value is None for value, *_ in histogram):
+        raise ValueError(f"{group} must not be null")
+    if any(rows != sum(counts) for _, rows, *counts in histogram):
+        raise ValueError(f"{label} must be 0 or 1, and not null")
+    return {value: counts for value, _, *counts in histogram}

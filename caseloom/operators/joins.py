@@ -1,6 +1,7 @@
 """Attaching tables to the cases."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +47,19 @@ def merge_tables(
     Null keys match nothing, and a key that a table repeats multiplies rows. Set ``repeated_keys``
     where that is expected, so that very frequent keys are looked for and spread.
     """
-    spark = base.sparkSession
-    hot = concurrently(spark, lambda rows: hot_keys(rows, key), tables.values()) if repeated_keys else None
-    merged, output = base, {column: quote(column) for column in base.columns}
+    output, blocks = {column: quote(column) for column in base.columns}, []
     for position, (table, rows) in enumerate(tables.items()):
         # As one struct, a table passes through each later join in one copy instead of field by field.
         block, columns = f"_table_{position}", [column for column in rows.columns if column != key]
-        packed = rows.selectExpr(quote(key), f"struct({', '.join(map(quote, columns))}) AS {block}")
-        merged = spread_join(merged, packed, key, "left", hot[position] if hot else {})
+        blocks.append(rows.selectExpr(quote(key), f"struct({', '.join(map(quote, columns))}) AS {block}"))
         names = attached_names(output, columns, table, prefix)
         output.update({name: f"{block}.{quote(column)}" for name, column in zip(names, columns)})
+
+    hot = concurrently(base.sparkSession, partial(hot_keys, key=key), blocks) if repeated_keys else [{}] * len(blocks)
+    # Tables with hot keys go last, so that no later join gathers the rows that have been spread.
+    merged = base
+    for rows, its_hot_keys in sorted(zip(blocks, hot), key=lambda pair: sum(pair[1].values())):
+        merged = spread_join(merged, rows, key, "left", its_hot_keys)
     return merged.selectExpr(*[f"{value} AS {quote(name)}" for name, value in output.items()])
 
 

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.conventions import wanted_type
-from caseloom.frames import Tables, local_frame, per_table
+from caseloom.frames import Tables, local_frame, union_all
 from caseloom.functions.casts import wont_convert
 from caseloom.functions.numbers import nan_as_null
-from caseloom.functions.sql import FLOATING, INTEGRAL, array_of, literal, quote
+from caseloom.functions.sql import FLOATING, INTEGRAL, array_of, constant, literal, quote
 
 # Sketches of 2**14 hashes have a standard error of 0.8%, and are exact below that many values.
 SKETCH_BITS = 14
 
+# Between them, these types hold any value without loss, and numbers and dates without formatting.
+SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
+
 
 def per_column(
     frame: DataFrame, columns: Sequence[str], measures: Callable[[str], dict[str, str]], by: Sequence[str] = ()
@@ -65,26 +68,15 @@ def cardinality_profile(tables: Tables) -> DataFrame:
     Cells are deduplicated by column and value, before and after one shuffle, so neither a frequent
     value nor a column with many values gathers in a task.
     """
-    spark = next(iter(tables.values())).sparkSession
-    names = [(table, column) for table, frame in tables.items() for column in frame.columns]
-    listing = local_frame(
-        spark, [(*name, number) for number, name in enumerate(names)], "table_name string, column_name string, id int"
-    )
-    typed = {
-        table: _typed_cells(frame, names.index((table, frame.columns[0])))
-        for table, frame in tables.items()
-        if frame.columns
-    }
-    values = per_table(typed, lambda frame: frame).drop("table_name") if typed else _typed_cells(listing.limit(0), 0)
-    counts = (
-        values.distinct()
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("n_distinct"),
-            F.expr("bool_or(whole IS NULL AND real IS NULL AND text IS NULL) AS has_null"),
-        )
-    )
-    return listing.join(counts, "id", "left").drop("id").fillna({"n_distinct": 0, "has_null": False})
+    names, values = [], []
+    for table, frame in tables.items():
+        values.append(_typed_cells(frame, first_position=len(names)))
+        names += [(table, column, position) for position, column in enumerate(frame.columns, len(names))]
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in SLOTS)
+    counts = union_all(values).distinct().groupBy("position")
+    counts = counts.agg(F.count("*").alias("n_distinct"), F.expr(f"bool_or({is_null}) AS has_null"))
+    listing = local_frame(counts.sparkSession, names, "table_name string, column_name string, position int")
+    return listing.join(counts, "position", "left").drop("position").fillna({"n_distinct": 0, "has_null": False})
 
 
 def approx_cardinality_profile(frame: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
@@ -102,11 +94,12 @@ def approx_cardinality_profile(frame: DataFrame, bits: int = SKETCH_BITS) -> Dat
 
 def approx_percentiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Percentiles 1 to 99 of each column's numbers; each is a real value within ``rank_error`` of its rank."""
-    shares = array_of((str(percent / 100) for percent in range(1, 100)), "double")
+    shares = constant([percent / 100 for percent in range(1, 100)], "array<double>")
+    accuracy = round(1 / rank_error)
 
     def measures(column: str) -> dict[str, str]:
         number = nan_as_null(quote(column))
-        return {"n_values": f"count({number})", "found": f"percentile_approx({number}, {shares}, {round(1 / rank_error)})"}
+        return {"n_values": f"count({number})", "found": f"percentile_approx({number}, {shares}, {accuracy})"}
 
     return (
         per_column(frame, columns, measures)
@@ -148,15 +141,16 @@ def cast_failures(stored: DataFrame) -> DataFrame:
     return per_column(stored, text_to_convert(stored), measures)
 
 
-def _typed_cells(frame: DataFrame, first_id: int) -> DataFrame:
-    """One row per cell, its value in the one of three slots that holds it without loss or formatting."""
+def _typed_cells(frame: DataFrame, first_position: int) -> DataFrame:
+    """One row per cell, with its value in one of the ``SLOTS`` and null in the others."""
 
-    def cell(number: int, column: str, dtype: str) -> str:
+    def cell(position: int, column: str, dtype: str) -> str:
         value = f"unix_date({quote(column)})" if dtype == "date" else quote(column)
-        slot = "whole" if dtype in INTEGRAL | {"boolean", "date"} else "real" if dtype in FLOATING else "text"
-        slots = {"whole": "bigint", "real": "double", "text": "string"}
-        fields = [f"CAST({value if name == slot else 'NULL'} AS {kind}) AS {name}" for name, kind in slots.items()]
-        return f"struct({number} AS id, {', '.join(fields)})"
+        used = "whole" if dtype in INTEGRAL | {"boolean", "date"} else "real" if dtype in FLOATING else "text"
+        slots = [f"CAST({value if slot == used else 'NULL'} AS {kind}) AS {slot}" for slot, kind in SLOTS.items()]
+        return f"struct({position} AS position, {', '.join(slots)})"
 
-    structs = [cell(number, *column) for number, column in enumerate(frame.dtypes, first_id)]
+    if not frame.columns:
+        return _typed_cells(frame.sparkSession.range(0), first_position)
+    structs = [cell(position, *column) for position, column in enumerate(frame.dtypes, first_position)]
     return frame.selectExpr(f"inline(array({', '.join(structs)}))")

@@ -18,7 +18,7 @@ from caseloom.functions.numbers import six_decimals
 from caseloom.functions.sql import NUMBER_LIKE, columns_of, quote
 from caseloom.operators.correlation import correlated_pairs, correlated_pairs_by_fold
 from caseloom.operators.folds import FOLD, N_FOLDS, training_folds, values_by_fold
-from caseloom.operators.profiles import cells, name_at, null_profile
+from caseloom.operators.profiles import cells, null_profile
 from caseloom.operators.screening import CORRELATED, DEFAULT_RULES, KEPT, SPARSE, ColumnRules
 
 Pair = tuple[str, str]
@@ -128,7 +128,7 @@ def prune_per_fold(
         .agg(rules.is_sparse(F.sum("n_null"), F.sum("n_rows")).alias("sparse"))
         .where("sparse")
     )
-    distinct = values_by_fold(_numbers(folded, columns, True, keep=[FOLD]), n_folds).withColumn("name", name_at(columns))
+    distinct = values_by_fold(_numbers(folded, columns, rounded=True, keep=[FOLD]), n_folds)
     pairs = correlated_pairs_by_fold(folded, columns, n_folds, rules)
     sparse, distinct, pairs = concurrently(spark, lambda report: report.collect(), [sparse, distinct, pairs])
 
@@ -136,7 +136,7 @@ def prune_per_fold(
     for fold in range(n_folds):
         too_empty = {row.column_name for row in sparse if row.fold == fold}
         usable = [pair for pair in _pairs(row for row in pairs if row.fold == fold) if too_empty.isdisjoint(pair)]
-        n_distinct = {row.name: row.n_train_values for row in distinct if row.fold == fold}
+        n_distinct = {columns[row.position]: row.n_train_values for row in distinct if row.fold == fold}
         lost_to = Pruning.decide(columns, usable, n_distinct).lost_to
         for column in columns:
             fate = SPARSE if column in too_empty else CORRELATED if column in lost_to else KEPT

@@ -142,12 +142,16 @@ def build_feature_table(
         return FeatureTable(relative_days(table.frame) if relative_dates else table.frame, table.spec).save(path)
 
 
-def build_from_config(spark: SparkSession, config: str, path: str, options: BuildOptions = DEFAULT_OPTIONS) -> FeatureTable:
+def build_from_config(
+    spark: SparkSession, config: str, path: str, options: BuildOptions = DEFAULT_OPTIONS
+) -> FeatureTable:
     """Build and store the wide table of the tables that a configuration file lists."""
     return build_feature_table(spark, Catalog.from_config(spark, config), path, options)
 
 
-def apply_feature_spec(spark: SparkSession, catalog: Catalog, spec: FeatureSpec, only: Column | None = None) -> FeatureTable:
+def apply_feature_spec(
+    spark: SparkSession, catalog: Catalog, spec: FeatureSpec, only: Column | None = None
+) -> FeatureTable:
     """The features that an earlier build chose, for a catalog's cases or those that meet ``only``.
 
     Nothing is measured here, so one case's data can't affect another's row.

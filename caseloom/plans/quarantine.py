@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.conventions import CASE_ID, ORDINALS, wanted_type
-from caseloom.frames import concurrently
 from caseloom.functions.casts import wont_convert
 from caseloom.operators.columns import cast_by_convention
-from caseloom.sinks.tables import Table
+from caseloom.sinks.tables import write_tables
 
 STATUS = "status"
 ACCEPTED = "accepted"
@@ -45,11 +44,10 @@ def row_status(feed: DataFrame) -> Column:
 
 
 def ingest_with_quarantine(feed: DataFrame, folder: str) -> Admission:
-    """Store a feed as the tables ``accepted`` and ``quarantine``; a rerun replaces both."""
-    spark = feed.sparkSession
+    """Store a feed as the tables ``accepted`` and ``quarantined``; a rerun replaces both."""
     judged = feed.withColumn(STATUS, row_status(feed))
     parts = {
         "accepted": cast_by_convention(judged.where(F.col(STATUS) == ACCEPTED).drop(STATUS)),
-        "quarantine": judged.where(F.col(STATUS) != ACCEPTED),
+        "quarantined": judged.where(F.col(STATUS) != ACCEPTED),
     }
-    return Admission(*concurrently(spark, lambda name: Table(spark, f"{folder}/{name}").write(parts[name]), parts))
+    return Admission(**write_tables(feed.sparkSession, parts, folder))

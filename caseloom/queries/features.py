@@ -21,6 +21,8 @@ from caseloom.queries.defaults import BASE, IS_NEW, IS_PAST, STATIC_TABLES
 from caseloom.sinks.workspace import fresh_folder
 from caseloom.sources.catalog import Catalog
 
+CREDIT_HISTORY = (BASE, "static_0", "applprev_1", "credit_bureau_a_1", "credit_bureau_a_2")
+
 # Which columns survive depends on the data, so results show features as lists of a fixed layout:
 # each list's element type and the feature types that it takes.
 FEATURE_LISTS = {
@@ -38,11 +40,10 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def build_feature_table_from_config(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the credit-history features, built from a configuration file that is kept beside them."""
-    folder = output or fresh_folder(spark, "credit-history")
-    config = f"{folder}/catalog.json"
-    Catalog.at(data_dir, BASE, "static_0", "applprev_1", "credit_bureau_a_1", "credit_bureau_a_2").save_config(spark, config)
-    table = feature_table.build_from_config(spark, config, f"{folder}/features")
+    """Write a configuration file that lists the credit-history tables, and store the features that it asks for."""
+    config = f"{fresh_folder(spark, 'config')}/credit_history.json"
+    Catalog.at(data_dir, *CREDIT_HISTORY).save_config(spark, config)
+    table = feature_table.build_from_config(spark, config, output or fresh_folder(spark, "credit-history"))
     return as_lists(table.frame, table.spec, FEATURE_LISTS)
 
 

@@ -41,7 +41,8 @@ TRAINING_FRAME = f"""
 
 FEATURE_FATES = f"""
     WITH RECURSIVE {_PRUNED}
-    SELECT feature, source_table, place AS position, null_ratio, IF(lost_to IS NULL, fate, 'correlated') AS fate, lost_to
+    SELECT feature, source_table, place AS position, null_ratio,
+        IF(lost_to IS NULL, fate, 'correlated') AS fate, lost_to
     FROM fates LEFT JOIN losses USING (feature)"""
 
 GAPS_AFTER_JOIN = f"""

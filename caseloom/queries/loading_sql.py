@@ -31,8 +31,11 @@ _TEXT_TO_CONVERT = [
 def _contents(table: str) -> str:
     dates = listed(name for name in columns(table) if kind(name) == "date") or "NULL::DATE"
     types = f"""(DESCRIBE FROM {typed(table)}) wanted JOIN (DESCRIBE FROM {table}) stored USING (column_name)"""
-    tests = {"n_double": "= 'DOUBLE'", "n_date": "= 'DATE'", "n_text": "= 'VARCHAR'", "n_retyped": "<> stored.column_type"}
-    counts = (f"(SELECT count(*)::INT FROM {types} WHERE wanted.column_type {t}) AS {name}" for name, t in tests.items())
+    tests = {"double": "= 'DOUBLE'", "date": "= 'DATE'", "text": "= 'VARCHAR'", "retyped": "<> stored.column_type"}
+    counts = (
+        f"(SELECT count(*)::INT FROM {types} WHERE wanted.column_type {test}) AS n_{name}"
+        for name, test in tests.items()
+    )
     return f"""
     SELECT '{table}' AS table_name, try_cast('{table[-1]}' AS INT) AS depth, count(*) AS n_rows,
         count(DISTINCT case_id) AS n_cases, {len(columns(table))} AS n_columns, {listed(counts)},
@@ -75,7 +78,8 @@ MERGED_RAW_TABLES = """
     LEFT JOIN tax_registry_c_1 taxes ON taxes.case_id = cases.case_id"""
 
 DAYS_FROM_DECISION = f"""
-    SELECT case_id, WEEK_NUM, target, {with_relative_dates([*columns("static_cb_0", "D"), *summaries("deposit_1", ["D"])])}
+    SELECT case_id, WEEK_NUM, target, {with_relative_dates(columns("static_cb_0", "D"))},
+        {with_relative_dates(summaries("deposit_1", ["D"]))}
     FROM {typed("case_base")}
     LEFT JOIN {typed("static_cb_0")} USING (case_id)
     LEFT JOIN ({rolled(typed("deposit_1"), summaries("deposit_1", ["D"]))}) USING (case_id)"""

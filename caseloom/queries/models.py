@@ -122,7 +122,9 @@ def _held_out_probabilities(spark: SparkSession, data_dir: str, folder: str, lea
     return result.probabilities.select(CASE_ID, FOLD, LABEL, PROBABILITY)
 
 
-def _first_fold_model(spark: SparkSession, data_dir: str, folder: str, learner: Learner) -> tuple[DataFrame, Classifier]:
+def _first_fold_model(
+    spark: SparkSession, data_dir: str, folder: str, learner: Learner
+) -> tuple[DataFrame, Classifier]:
     table = static_training_table(spark, data_dir, folder)
     cases = stratified_group_folds(table.frame)
     train, valid = fold_split(cases, 0)

@@ -69,8 +69,9 @@ WEEKLY_NULL_RATIOS = stacked(
 
 FUTURE_DATES = stacked(
     f"""
-    SELECT '{table}' AS table_name, '{name}' AS column_name, count(gap) AS n_dates, count(*) FILTER (gap > 0) AS n_after,
-        count(DISTINCT case_id) FILTER (gap > 0) AS n_cases_after, min(gap) AS min_days, max(gap) AS max_days
+    SELECT '{table}' AS table_name, '{name}' AS column_name, count(gap) AS n_dates,
+        count(*) FILTER (gap > 0) AS n_after, count(DISTINCT case_id) FILTER (gap > 0) AS n_cases_after,
+        min(gap) AS min_days, max(gap) AS max_days
     FROM (SELECT case_id, {name}::DATE - date_decision::DATE AS gap FROM {table} JOIN case_base USING (case_id))"""
     for table in SOURCES
     for name in columns(table, "D")

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.frames import Tables, cached, concurrently, local_frame, per_table
+from caseloom.frames import Tables, cached, local_frame, per_table
 from caseloom.operators import columns, correlation, joins, pruning, screening
 from caseloom.operators.folds import FOLD, stratified_group_folds
 from caseloom.operators.profiles import category_frequencies
 from caseloom.operators.rollup import roll_up
 from caseloom.queries.defaults import BASE, STATIC_TABLES
-from caseloom.sinks.tables import Table
+from caseloom.sinks.tables import Table, write_tables
 from caseloom.sinks.workspace import fresh_folder
 from caseloom.sources.catalog import Catalog, read_table
 
@@ -19,7 +19,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, output: str | None =
     tables["person_1"] = roll_up(tables["person_1"])
     with cached(tables["person_1"]):
         kept, decisions = screening.drop_sparse_columns(tables)
-        _store(spark, kept, output or fresh_folder(spark, "dense-columns"))
+        write_tables(spark, kept, output or fresh_folder(spark, "dense-columns"))
     return decisions
 
 
@@ -29,7 +29,7 @@ def drop_degenerate_strings(spark: SparkSession, data_dir: str, output: str | No
     tables["credit_bureau_a_1"] = roll_up(tables["credit_bureau_a_1"])
     with cached(tables["credit_bureau_a_1"]):
         kept, decisions = screening.drop_degenerate_strings(tables)
-        _store(spark, kept, output or fresh_folder(spark, "informative-text"))
+        write_tables(spark, kept, output or fresh_folder(spark, "informative-text"))
     return decisions
 
 
@@ -37,7 +37,7 @@ def mark_categoricals(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the static tables with their text marked as categorical, and list the marked columns' categories."""
     tables = Catalog.at(data_dir, *STATIC_TABLES).read(spark)
     marked = {name: columns.mark_categoricals(frame) for name, frame in tables.items()}
-    stored = _store(spark, marked, output or fresh_folder(spark, "categoricals"))
+    stored = write_tables(spark, marked, output or fresh_folder(spark, "categoricals"))
     return per_table(stored, lambda frame: category_frequencies(frame, columns.categorical_columns(frame)))
 
 
@@ -101,7 +101,3 @@ def combine_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _static_features(tables: Tables) -> DataFrame:
     return columns.relative_days(joins.merge_tables(tables[BASE], {name: tables[name] for name in STATIC_TABLES}))
-
-
-def _store(spark: SparkSession, tables: Tables, folder: str) -> Tables:
-    return dict(zip(tables, concurrently(spark, lambda name: Table(spark, f"{folder}/{name}").write(tables[name]), tables)))

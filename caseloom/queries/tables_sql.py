@@ -189,7 +189,8 @@ def pruning(counted: str) -> str:
             IF(list_has_any(dropped, [loser, winner]), dropped, list_append(dropped, loser)),
             NOT list_has_any(dropped, [loser, winner])
         FROM walk JOIN contests ON contests.part = walk.part AND contests.step = walk.step + 1),
-    losses AS (SELECT part, loser AS feature, winner AS lost_to FROM walk JOIN contests USING (part, step) WHERE decided)"""
+    losses AS (
+        SELECT part, loser AS feature, winner AS lost_to FROM walk JOIN contests USING (part, step) WHERE decided)"""
 
 
 def auc(scored: str, by: str) -> str:

@@ -41,7 +41,8 @@ UNSEEN_CATEGORIES = f"""
             FROM wide JOIN folded USING (case_id) WHERE kind = 'text')
         GROUP BY ALL)
     SELECT held_out::INT AS fold, feature AS column_name, count(*) FILTER (n_train > 0) AS n_train_categories,
-        count(*) FILTER (n_train = 0) AS n_unseen_categories, sum(IF(n_train = 0, n_valid, 0))::BIGINT AS n_unseen_cases,
+        count(*) FILTER (n_train = 0) AS n_unseen_categories,
+        sum(IF(n_train = 0, n_valid, 0))::BIGINT AS n_unseen_cases,
         n_unseen_cases / nullif(sum(n_valid), 0) AS unseen_share
     FROM categories GROUP BY held_out, feature"""
 

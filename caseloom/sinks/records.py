@@ -19,27 +19,30 @@ class Record:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
 
+    def version(self) -> int:
+        """The number of the last commit, or 0 if there was none."""
+        newest = (self.root / "_versions/*.json").last_match()
+        return int(newest.name.removesuffix(".json")) if newest else 0
+
     def latest(self) -> dict | None:
         """The content last committed, or ``None``."""
-        newest = self._newest()
-        return json.loads(newest.read_text()) if newest else None
+        version = self.version()
+        return self.load(version) if version else None
 
-    def load(self) -> dict:
-        """The content last committed; having none is an error."""
-        content = self.latest()
-        if content is None:
+    def load(self, version: int | None = None) -> dict:
+        """The content of a commit, by default the last one; having none is an error."""
+        version = version or self.version()
+        if not version:
             raise FileNotFoundError(f"nothing has been stored at {self.root.path}")
-        return content
+        return json.loads(self._file(version).read_text())
 
     def commit(self, content: dict) -> None:
         """Make ``content`` the current record, in one step."""
-        newest = self._newest()
-        number = int(newest.name.removesuffix(".json")) + 1 if newest else 1
-        (self.root / f"_versions/{number:010d}.json").publish_text(json.dumps(content, indent=1))
+        self._file(self.version() + 1).publish_text(json.dumps(content, indent=1))
 
     def new_folder(self) -> Location:
         """An unused subfolder for data. Records hold its name only, so the whole path can be moved."""
         return self.root / f"data-{uuid4().hex}"
 
-    def _newest(self) -> Location | None:
-        return (self.root / "_versions/*.json").last_match()
+    def _file(self, version: int) -> Location:
+        return self.root / f"_versions/{version:010d}.json"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseloom.frames import local_frame, union_all
+from caseloom.frames import Tables, concurrently, local_frame, union_all
 from caseloom.sinks.records import Record
 
 
@@ -141,3 +141,9 @@ class KeyedTable(Table):
         self._commit(changes, layers, notes)
         if len(layers) > self.max_layers:
             self.write(self.read(), notes)
+
+
+def write_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
+    """Store several tables side by side, each under its name, and return them as stored."""
+    stored = concurrently(spark, lambda name: Table(spark, f"{folder}/{name}").write(tables[name]), tables)
+    return dict(zip(tables, stored))

@@ -56,7 +56,7 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create a new file that readers see whole or not at all."""
         system, path = self._open()
-        draft = self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), f"_draft-{uuid4().hex}")
+        draft = path.getParent().suffix(f"/_draft-{uuid4().hex}")
         stream = system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -66,5 +66,5 @@ class Location:
             raise FileExistsError(self.path)
 
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

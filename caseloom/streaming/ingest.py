@@ -26,15 +26,19 @@ def match_replies(cases: DataFrame, replies: DataFrame, folder: str, every: str
     Spark's outer join of two streams needs a watermark, which would lose late replies. Gathering
     both sides per case needs none, and shows a case at once.
     """
-    sides = {"own": cases, "reply": replies}
-    columns = {side: [column for column in frame.columns if column != CASE_ID] for side, frame in sides.items()}
-    own, reply = (frame.select(CASE_ID, F.struct(*map(quote, columns[side])).alias(side)) for side, frame in sides.items())
-    gathered = own.unionByName(reply, allowMissingColumns=True).groupBy(CASE_ID).agg(*[F.max(side).alias(side) for side in sides])
-    names = attached_names([*cases.columns, "has_reply"], columns["reply"], "replies")
+    own_columns, reply_columns = cases.drop(CASE_ID).columns, replies.drop(CASE_ID).columns
+    own = cases.select(CASE_ID, F.struct(*map(quote, own_columns)).alias("own"))
+    reply = replies.select(CASE_ID, F.struct(*map(quote, reply_columns)).alias("reply"))
+    gathered = (
+        own.unionByName(reply, allowMissingColumns=True)
+        .groupBy(CASE_ID)
+        .agg(F.max("own").alias("own"), F.max("reply").alias("reply"))
+    )
+    names = attached_names([*cases.columns, "has_reply"], reply_columns, "replies")
     merged = gathered.where("own IS NOT NULL").selectExpr(
         CASE_ID,
         "own.*",
         "reply IS NOT NULL AS has_reply",
-        *[f"reply.{quote(column)} AS {quote(name)}" for column, name in zip(columns["reply"], names)],
+        *[f"reply.{quote(column)} AS {quote(name)}" for column, name in zip(reply_columns, names)],
     )
     return upsert_changes(merged, folder, every)

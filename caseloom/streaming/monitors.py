@@ -25,7 +25,9 @@ def monitor_column_fates(
     return StreamRun(start(rows.sparkSession, writer, folder, every), table.read)
 
 
-def monitor_weekly_auc(cases: DataFrame, scores: DataFrame, score: str, folder: str, every: str | None = None) -> StreamRun:
+def monitor_weekly_auc(
+    cases: DataFrame, scores: DataFrame, score: str, folder: str, every: str | None = None
+) -> StreamRun:
     """Keep each week's class balance and the exact AUC of a column of the fixed ``scores`` current.
 
     The state counts cases by week and score, from which pairs across batches follow. Only the weeks

@@ -22,8 +22,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.driver.memory": "6g",
-        # Tests are too short to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -28,11 +28,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of :func:`run_sql`."""
+    return _rows(run_sql(sql, data_dir))
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that the SQL gives."""
     found, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert _column_types(found) == _column_types(expected)
-    assert_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (found, expected)))
+    assert_rows(_rows(found), _rows(expected))
 
 
 def assert_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
@@ -60,7 +65,12 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 def _column_types(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    """Names and types, without the names that each engine gives to a list's elements."""
+    return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in table.schema]
+
+
+def _rows(table: pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def _sort_key(row: tuple) -> tuple:

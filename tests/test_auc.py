@@ -4,9 +4,16 @@ import random
 
 import pytest
 
-from caseloom.operators.auc import approx_auc_of_columns, auc_of_columns, auc_of_histogram, rank_by_auc, roc_auc, with_auc_trend
+from caseloom.operators.auc import (
+    approx_auc_of_columns,
+    auc_of_columns,
+    auc_of_histogram,
+    rank_by_auc,
+    roc_auc,
+    with_auc_trend,
+)
 from caseloom.queries import validation, validation_sql
-from tests.helpers import INF, NAN, assert_rows, auc_by_pairs, run_sql
+from tests.helpers import INF, NAN, assert_rows, auc_by_pairs, sql_rows
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -24,15 +31,18 @@ def test_there_is_no_auc_without_both_classes(frame, rows):
 def test_auc_over_many_ranges_equals_counting_every_pair(frame, configured):
     draw = random.Random(1)
     scores = [None, NAN, INF, -INF, 0.0, -0.0, *[0.5] * 40, *(draw.gauss(0, 1) for _ in range(120))]
-    rows = [(draw.choice(["big", "big", "big", "small", None]), draw.randint(0, 1), draw.choice(scores)) for _ in range(900)]
+    groups = ["big", "big", "big", "small", None]
+    rows = [(draw.choice(groups), draw.randint(0, 1), draw.choice(scores)) for _ in range(900)]
+    expected = [(group, auc_by_pairs(row[1:] for row in rows if row[0] == group)) for group in set(groups)]
     with configured(MANY_RANGES):
-        found = roc_auc(frame(rows, "g string, target int, score double"), "score", by=["g"]).select("g", "auc").collect()
-    assert_rows(found, [(g, auc_by_pairs(row[1:] for row in rows if row[0] == g)) for g in ("big", "small", None)])
+        found = roc_auc(frame(rows, "g string, target int, score double"), "score", by=["g"])
+        assert_rows(found.select("g", "auc"), expected)
 
 
 def test_more_pairs_than_64_bits_hold_are_counted(frame):
     many = 10**11
-    histogram = frame([(0.1, 0, many), (0.4, many, many), (0.8, many, 0)], "score double, positives long, negatives long")
+    counts = [(0.1, 0, many), (0.4, many, many), (0.8, many, 0)]
+    histogram = frame(counts, "score double, positives long, negatives long")
     assert auc_of_histogram(histogram).first().auc == pytest.approx(0.875, abs=1e-15)
 
 
@@ -46,7 +56,8 @@ def test_features_rank_by_distance_from_chance_then_by_name(frame):
 def test_a_trend_needs_two_weeks_with_an_auc(frame):
     rows = [("a", 0, 0.8), ("a", 1, None), ("a", 4, 0.6), ("b", 0, 0.7), ("b", 1, None), ("c", 0, None)]
     trends = with_auc_trend(frame(rows, "name string, week long, auc double"), "name", "week")
-    assert_rows(trends.select("name", "mean_auc", "slope").distinct(), [("a", 0.7, -0.05), ("b", 0.7, None), ("c", None, None)])
+    expected = [("a", 0.7, -0.05), ("b", 0.7, None), ("c", None, None)]
+    assert_rows(trends.select("name", "mean_auc", "slope").distinct(), expected)
 
 
 def test_approximate_auc_keeps_its_margin_with_ties_and_long_tails(spark):
@@ -73,7 +84,7 @@ def test_approximate_auc_of_no_rows_is_null(frame):
 
 
 def test_the_static_columns_approximate_aucs_are_near_the_exact_ones(spark, compared_dir):
-    exact = {name: rest for name, *rest in map(dict.values, run_sql(validation_sql.STATIC_AUCS, compared_dir).to_pylist())}
+    exact = {name: rest for name, *rest in sql_rows(validation_sql.STATIC_AUCS, compared_dir)}
     for name, *found in validation.approx_roc_auc(spark, compared_dir).collect():
         assert found == pytest.approx(exact.pop(name), abs=0.004)
     assert set(exact) == {"isrepeat_L", "hasaccount_L", "insured_L", "oldflag_L"}

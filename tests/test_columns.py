@@ -74,7 +74,8 @@ def test_a_suffix_selects_by_capital_last_letter(frame):
 
 def test_marks_survive_splitting_joining_and_parquet(spark, frame, tmp_path):
     rows = [(1, "a", 2.0, None), (2, None, NAN, "")]
-    numeric, categorical = split_by_type(mark_categoricals(frame(rows, "case_id long, a_M string, b_A double, c_L string")))
+    marked = mark_categoricals(frame(rows, "case_id long, a_M string, b_A double, c_L string"))
+    numeric, categorical = split_by_type(marked)
     assert (numeric.columns, categorical.columns) == (["case_id", "b_A"], ["case_id", "a_M", "c_L"])
     combine_feature_blocks(numeric, categorical.repartition(3)).write.parquet(str(tmp_path / "blocks"))
     stored = spark.read.parquet(str(tmp_path / "blocks"))

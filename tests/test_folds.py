@@ -27,7 +27,12 @@ def test_weeks_stay_whole_whatever_the_row_order(frame):
 
 @pytest.mark.parametrize(
     ("odd_row", "n_folds", "complaint"),
-    [((9, None, 0), 2, "WEEK_NUM must not be null"), ((9, 1, None), 2, "target must"), ((9, 1, 2), 2, "target must"), ((9, 1, 0), 3, "too few")],
+    [
+        ((9, None, 0), 2, "WEEK_NUM must not be null"),
+        ((9, 1, None), 2, "target must"),
+        ((9, 1, 2), 2, "target must"),
+        ((9, 1, 0), 3, "2 values of WEEK_NUM can't be split into 3 folds"),
+    ],
 )
 def test_unusable_cases_are_refused(frame, odd_row, n_folds, complaint):
     with pytest.raises(ValueError, match=complaint):

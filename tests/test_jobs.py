@@ -13,7 +13,13 @@ from caseloom.learning.learners import INDEXED
 from caseloom.operators.columns import categorical_columns
 from caseloom.plans.backfill import WeeklyFeatures
 from caseloom.plans.feature_spec import FeatureSpec
-from caseloom.plans.feature_table import BuildOptions, FeatureBuild, FeatureTable, apply_feature_spec, build_feature_table
+from caseloom.plans.feature_table import (
+    BuildOptions,
+    FeatureBuild,
+    FeatureTable,
+    apply_feature_spec,
+    build_feature_table,
+)
 from caseloom.plans.incremental import IncrementalRollup
 from caseloom.plans.quarantine import ingest_with_quarantine
 from caseloom.plans.training_table import build_training_table
@@ -22,7 +28,7 @@ from caseloom.sinks.records import Record
 from caseloom.sinks.tables import Table
 from caseloom.sources.catalog import Catalog
 from tests.helpers import assert_rows, physical_plan, write_parquet
-from tests.test_rollup import PAYMENTS, random_payments, rolled_by_hand
+from tests.payments import PAYMENTS, random_payments, rolled_by_hand
 
 IDS = list(range(12))
 STUMP = replace(INDEXED.limited(1), max_depth=1, min_leaf_cases=1)
@@ -60,9 +66,10 @@ def test_a_feature_table_is_stored_with_its_marks_and_its_spec(spark, catalog, t
         build_feature_table(spark, catalog, f"{tmp_path}/out")
     table = FeatureTable.load(spark, f"{tmp_path}/out")
     assert table.frame.count() == 12
-    assert table.frame.columns[5:] == ["band_A", "total_A", "kind_M", "born_D", "max_owed_A", "last_owed_A", "mean_owed_A"]
+    assert table.frame.columns[5:] == "band_A total_A kind_M born_D max_owed_A last_owed_A mean_owed_A".split()
     assert categorical_columns(table.frame) == ["kind_M"]
-    assert {f.name: f.fate for f in table.spec.features if f.fate != "kept"} == {"late_A": "sparse", "same_M": "constant"}
+    dropped = {feature.name: feature.fate for feature in table.spec.features if feature.fate != "kept"}
+    assert dropped == {"late_A": "sparse", "same_M": "constant"}
     assert table.frame.where("case_id = 0").first()[-3:] == (8.0, 1.0, 4.0)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
@@ -96,7 +103,8 @@ def test_each_table_is_shuffled_once_for_both_rollup_and_join(spark, catalog, co
 
 def test_a_saved_spec_fixes_the_columns_of_later_cases(spark, catalog, tmp_path):
     FeatureBuild(spark, catalog).judge(F.expr("WEEK_NUM < 3")).save(spark, f"{tmp_path}/spec")
-    later = apply_feature_spec(spark, catalog, FeatureSpec.load(spark, f"{tmp_path}/spec"), F.expr("WEEK_NUM = 3")).frame
+    spec = FeatureSpec.load(spark, f"{tmp_path}/spec")
+    later = apply_feature_spec(spark, catalog, spec, F.expr("WEEK_NUM = 3")).frame
     assert "late_A" not in later.columns
     assert_rows(later.select("case_id", "kind_M", "max_owed_A"), [(9, "b", None), (10, "new", None), (11, None, None)])
 
@@ -165,8 +173,9 @@ def test_a_quarantine_keeps_the_original_text_and_a_rerun_adds_nothing(frame, tm
         (1, "0", "7", "2021-02-30", "bad_date"),
     ]
     rows = [(1, "0", "-1.5", "2020-01-02")] * 2 + [(2, "1", None, None)] + [row[:4] for row in faulty]
+    feed = frame(rows, "case_id long, num_group1 string, x_A string, x_D string")
     for _ in range(2):
-        result = ingest_with_quarantine(frame(rows, "case_id long, num_group1 string, x_A string, x_D string"), str(tmp_path))
+        result = ingest_with_quarantine(feed, str(tmp_path))
     assert_rows(result.accepted, [(1, 0, -1.5, date(2020, 1, 2))] * 2 + [(2, 1, None, None)])
     assert_rows(result.quarantined, faulty)
     assert_rows(result.ledger().where("status = 'bad_date'"), [(1, 0, 7.0, None, "bad_date")])
@@ -192,7 +201,8 @@ def test_deliveries_count_once_in_any_order_despite_replays_and_stops(spark, fra
 
 def test_a_backfill_replaces_only_its_weeks_and_can_be_repeated(spark, frame, tmp_path):
     cases = frame([(1, 0), (2, 1), (3, 0), (4, 1)], "case_id long, WEEK_NUM long")
-    history = frame([(case, n, str(n)) for case in (1, 2, 3) for n in (0, 1)], "case_id long, num_group1 long, x_M string")
+    rows = [(case, number, str(number)) for case in (1, 2, 3) for number in (0, 1)]
+    history = frame(rows, "case_id long, num_group1 long, x_M string")
     stored = WeeklyFeatures(spark, str(tmp_path))
     stored.build(cases, history.where("num_group1 = 0"), revision=1)
     untouched = stored.table.read_partitions([0]).inputFiles()

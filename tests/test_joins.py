@@ -14,7 +14,8 @@ def test_repeated_keys_multiply_and_null_keys_match_nothing(frame):
     left = frame([(1, "a"), (1, "b"), (None, "x"), (3, "x")], "case_id long, l string")
     right = frame([(1, 7), (1, 7)], "case_id long, r int")
     merged = merge_tables(base, {"left": left, "right": right}, repeated_keys=True)
-    assert_rows(merged, [("one", 1, "a", 7), ("one", 1, "b", 7)] * 2 + [("two", 2, None, None), ("none", None, None, None)])
+    unmatched = [("two", 2, None, None), ("none", None, None, None)]
+    assert_rows(merged, [("one", 1, "a", 7), ("one", 1, "b", 7)] * 2 + unmatched)
 
 
 def test_a_name_may_clash_once_unless_tables_are_prefixed(frame):
@@ -33,7 +34,8 @@ def test_a_table_of_keys_alone_adds_no_column(frame):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spreading_keys_changes_no_row(frame, how):
     left = frame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")], "case_id long, l string")
-    right = frame([(1, n) for n in range(20)] + [(2, None)] * 5 + [(3, 0)] + [(None, 0), (9, 0)] * 5, "case_id long, r int")
+    rows = [(1, n) for n in range(20)] + [(2, None), (None, 0), (9, 0)] * 5 + [(3, 0)]
+    right = frame(rows, "case_id long, r int")
     hot = hot_keys(right, rows_per_slice=1)
     assert hot == {1: 20, 2: 5, 9: 5}
     assert_rows(spread_join(left, right, "case_id", how, hot), left.join(right, "case_id", how))
@@ -44,6 +46,7 @@ def test_a_dominant_key_is_shared_among_tasks(spark, configured):
     history = spark.range(30_000).selectExpr("IF(id % 2 = 0, 0, id % 1000) AS case_id", "id")
     with configured(NO_BROADCAST):
         joined = spread_join(cases, history, "case_id", "inner", hot_keys(history, rows_per_slice=100))
-        loads = [count for _, count in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        tasks = joined.select(F.spark_partition_id().alias("task"))
+        loads = [count for _, count in tasks.groupBy("task").count().collect()]
     assert sum(loads) == 30_000
     assert max(loads) < 6000

@@ -7,8 +7,9 @@ import pytest
 
 from caseloom.frames import local_frame
 from caseloom.learning.classifier import Classifier, fit_classifier
-from caseloom.learning.features import FeatureRoles
+from caseloom.learning.features import FeatureRoles, feature_vector
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
+from caseloom.learning.trees import CHANCES, VECTOR, auc_by_size, first_trees, grow_trees
 from tests.helpers import INF, NAN, assert_rows, auc_by_pairs
 
 CASES = "case_id long, target int, amount double, flag boolean, nothing double, kind string"
@@ -70,6 +71,15 @@ def test_the_planted_signal_is_found_and_the_best_size_kept(model, valid):
     assert importances["amount"] + importances["kind"] > 0.9
 
 
+def test_the_curve_is_the_auc_of_each_cut_model_however_many_sizes_a_job_ranks(spark, train):
+    rows = train.select("case_id", "target", feature_vector(["amount", "flag"], {}, VECTOR))
+    trees = grow_trees(rows, "target", replace(INDEXED, max_depth=3, min_leaf_cases=5, rate=0.5), 3)
+    scored = [first_trees(spark, trees, size).transform(rows).collect() for size in (1, 2, 3)]
+    expected = [auc_by_pairs((row.target, row[CHANCES][1]) for row in cases) for cases in scored]
+    assert len(set(expected)) == 3
+    assert list(auc_by_size(trees, rows, ROLES, sizes_per_job=2)) == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_loaded_model_scores_odd_unlabelled_cases_as_before(spark, model, valid, tmp_path):
     odd = local_frame(spark, [(-1, None, None, None, None, None), (-2, None, -1e308, True, 5.0, "never seen")], CASES)
     cases = valid.union(odd).drop("target")

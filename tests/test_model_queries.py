@@ -56,7 +56,8 @@ def test_every_case_gets_one_held_out_probability(spark, data_dir, cases, query)
 def test_the_best_size_is_saved_and_scores_as_the_curve_says(spark, data_dir, cases, tmp_path):
     curve = models.best_iteration(spark, data_dir, str(tmp_path)).collect()
     (best,) = [row for row in curve if row.is_best]
-    assert [row.boost_round for row in curve] == list(range(1, min(best.boost_round + best.patience, best.round_limit) + 1))
+    last = min(best.boost_round + best.patience, best.round_limit)
+    assert [row.boost_round for row in curve] == list(range(1, last + 1))
     assert best == max(curve, key=lambda row: row.auc)
     assert Classifier.load(spark, f"{tmp_path}/model").best_round == best.boost_round
 
@@ -81,9 +82,10 @@ def test_each_period_is_scored_by_a_model_of_the_earlier_ones(spark, data_dir, c
 
 def test_tuning_chooses_the_best_mean(spark, data_dir):
     report = models.tune_boosting_params(spark, data_dir, learner=models.BRIEF_INDEXED.limited(2)).collect()
-    assert {(row.setting, row.max_depth, row.rate) for row in report} == {(1, 3, 0.03), (2, 3, 0.05), (3, 6, 0.03), (4, 6, 0.05)}
+    settings = {(row.setting, row.max_depth, row.rate) for row in report}
+    assert settings == {(1, 3, 0.03), (2, 3, 0.05), (3, 6, 0.03), (4, 6, 0.05)}
     best = max(report, key=lambda row: (row.mean_auc, -row.setting))
-    assert sorted((row.setting, row.fold) for row in report if row.chosen) == [(best.setting, fold) for fold in range(5)]
+    assert sorted(row[:2] for row in report if row.chosen) == [(best.setting, fold) for fold in range(5)]
     assert best.mean_auc == pytest.approx(mean(row.auc for row in report if row.chosen))
     assert LOWEST_AUC < best.mean_auc < HIGHEST_AUC
 

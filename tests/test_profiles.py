@@ -16,7 +16,7 @@ from caseloom.operators.profiles import (
 from caseloom.operators.screening import ColumnRules, column_fates, drop_degenerate_strings, drop_sparse_columns
 from caseloom.queries import quality, quality_sql
 from caseloom.queries.tables_sql import typed
-from tests.helpers import INF, NAN, assert_rows, run_sql
+from tests.helpers import INF, NAN, assert_rows, run_sql, sql_rows
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_each_rule_can_be_applied_alone(boundaries):
 
 @pytest.mark.parametrize("limit", [1, 3, 4096, 50_000])
 def test_the_category_limit_is_exact_at_any_size(spark, limit):
-    table = spark.range(200_000).selectExpr(f"string(id % {limit}) AS at", f"string(id % {limit + 1}) AS over", "string(id)")
+    table = spark.range(200_000).selectExpr(f"string(id % {limit}) a", f"string(id % {limit + 1}) b", "string(id) c")
     counts = [row.n_values for row in column_fates(table, ColumnRules(max_categories=limit)).collect()]
     assert counts == [limit, limit + 1, limit + 1]
 
@@ -93,11 +93,11 @@ def test_large_cardinalities_are_estimated_within_five_percent(spark):
 
 
 def test_the_catalogs_estimated_cardinalities_are_near_the_exact_ones(spark, compared_dir):
-    found = {(row.table_name, row.column_name): row for row in quality.approx_cardinality_profile(spark, compared_dir).collect()}
-    for exact in run_sql(quality_sql.DISTINCT_COUNTS, compared_dir).to_pylist():
-        estimate = found.pop((exact["table_name"], exact["column_name"]))
-        assert estimate.has_null == exact["has_null"]
-        assert estimate.approx_distinct == pytest.approx(exact["n_distinct"], rel=0.05)
+    found = {row[:2]: row for row in quality.approx_cardinality_profile(spark, compared_dir).collect()}
+    for table, column, n_distinct, has_null in sql_rows(quality_sql.DISTINCT_COUNTS, compared_dir):
+        estimate = found.pop((table, column))
+        assert estimate.has_null == has_null
+        assert estimate.approx_distinct == pytest.approx(n_distinct, rel=0.05)
     assert not found
 
 
@@ -126,8 +126,9 @@ def test_category_shares_are_of_all_rows(frame):
 def tables(frame):
     decided = date(2020, 1, 10)
     records = [(1, 0, date(2020, 1, 11))] * 2 + [(1, 1, decided), (2, 0, None), (9, 0, date(2030, 1, 1))]
+    cases = [(1, 0, 1, decided), (2, 0, 0, decided), (3, 1, 0, decided)]
     return {
-        "base": frame([(1, 0, 1, decided), (2, 0, 0, decided), (3, 1, 0, decided)], "case_id long, WEEK_NUM long, target int, date_decision date"),
+        "base": frame(cases, "case_id long, WEEK_NUM long, target int, date_decision date"),
         "a_1": frame(records, "case_id long, num_group1 long, x_D date"),
         "a_2": frame([(1, 0, 0), (1, 5, 0), (1, 5, 0)], "case_id long, num_group1 long, num_group2 long"),
         "empty_1": frame([], "case_id long, num_group1 long, y_D date"),
@@ -149,7 +150,8 @@ def test_audits_report_empty_tables_too(tables):
     extents = [("a_1", 5, 3, date(2020, 1, 10), date(2030, 1, 1)), ("empty_1", 0, 0, None, None)]
     assert_rows(audits.table_extents(histories), extents)
     assert_rows(audits.fanout_profile(histories), [("a_1", 3, 5 / 3, 1, 3, 3, 1, 0.6), ("empty_1", 0, *[None] * 6)])
-    assert_rows(audits.future_dates(cases, histories), [("a_1", "x_D", 3, 2, 1, 0, 1), ("empty_1", "y_D", 0, 0, 0, None, None)])
+    dates = [("a_1", "x_D", 3, 2, 1, 0, 1), ("empty_1", "y_D", 0, 0, 0, None, None)]
+    assert_rows(audits.future_dates(cases, histories), dates)
     coverage = [
         ("a_1", 0, 2, 2, 4, 0.5, None),
         ("a_1", 1, 1, 0, 0, None, 0.0),

@@ -20,7 +20,7 @@ from caseloom.streaming.monitors import monitor_column_fates, monitor_weekly_auc
 from caseloom.streaming.runs import read_arrivals
 from caseloom.streaming.scoring import score_arrivals
 from tests.helpers import NAN, assert_rows, write_parquet
-from tests.test_rollup import PAYMENTS, random_payments, rolled_by_hand
+from tests.payments import PAYMENTS, random_payments, rolled_by_hand
 
 
 @pytest.fixture
@@ -94,8 +94,9 @@ def test_no_early_verdict_on_a_column_is_binding(deliver, folder):
     schema = "case_id long, a_A double, b_M string, c_M int"
     early = monitor_column_fates(deliver([(0, None, "x", 0), (1, None, "x", 1)], schema), folder).finish()
     assert_rows(early, [("a_A", 2, 2, None, "sparse"), ("b_M", 2, 0, 1, "constant"), ("c_M", 2, 0, 2, "kept")])
-    late = monitor_column_fates(deliver([(n, NAN, "x" if n > 2 else None, n) for n in range(2, 300)], schema), folder).finish()
-    assert_rows(late, [("a_A", 300, 2, None, "kept"), ("b_M", 300, 1, 2, "kept"), ("c_M", 300, 0, 201, "too_many_values")])
+    rows = [(n, NAN, "x" if n > 2 else None, n) for n in range(2, 300)]
+    expected = [("a_A", 300, 2, None, "kept"), ("b_M", 300, 1, 2, "kept"), ("c_M", 300, 0, 201, "too_many_values")]
+    assert_rows(monitor_column_fates(deliver(rows, schema), folder).finish(), expected)
 
 
 def test_weekly_auc_counts_pairs_across_batches(frame, deliver, folder):
