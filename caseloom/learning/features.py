@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.conventions import CASE_ID, LABEL, PROTECTED, WEEK
+from caseloom.functions.numbers import nan_as_null
 from caseloom.functions.sql import NUMBER_LIKE, TEXT, array_of, columns_of, quote
 
-# MLlib's trees take finite numbers only. Values are clamped to this magnitude, and a missing one
-# lies far below, where a split can set it apart from every number, seen in training or not.
-LARGEST = 1e290
-MISSING = -1e300
+# MLlib's trees take finite numbers only, so values are clamped to this magnitude. A missing value
+# goes to the lower end, where a split can set it apart from real ones, seen in training or not.
+LARGEST = 1e300
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,7 @@ def training_frame(frame: DataFrame, roles: FeatureRoles) -> DataFrame:
 
 def feature_vector(columns: Sequence[str], n_categories: Mapping[str, int], name: str) -> Column:
     """The columns as one vector; those in ``n_categories`` are declared to hold unordered codes."""
-    clamped = f"least(greatest(x, -{LARGEST}D), {LARGEST}D)"
-    numbers = array_of(map(quote, columns), "double")
-    finite = f"transform({numbers}, x -> IF(x IS NULL OR isnan(x), {MISSING}D, {clamped}))"
+    finite = [f"least(greatest({nan_as_null(quote(column))}, -{LARGEST}D), {LARGEST}D)" for column in columns]
     attributes = {}
     for index, column in enumerate(columns):
         if column in n_categories:
@@ -60,4 +58,4 @@ def feature_vector(columns: Sequence[str], n_categories: Mapping[str, int], name
         else:
             attributes.setdefault("numeric", []).append({"idx": index})
     metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(columns)}}
-    return array_to_vector(F.expr(finite)).alias(name, metadata=metadata)
+    return array_to_vector(F.expr(array_of(finite, "double"))).alias(name, metadata=metadata)

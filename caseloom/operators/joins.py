@@ -95,11 +95,11 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: dict
         return left.join(right, key, how)
     schema = f"{quote(key)} {dict(right.dtypes)[key]}, _slices int"
     slices = F.broadcast(local_frame(left.sparkSession, hot.items(), schema))
-    count = F.coalesce("_slices", F.lit(1))
     # The partition number spreads exact copies too, and a retried task computes the same salt.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quote, right.columns)), count)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quote, right.columns)), "_slices")
+    salt = F.when(F.col("_slices").isNull(), 0).otherwise(salt)
     salted = right.join(slices, key, "left").withColumns({"_slice": salt, "_matched": F.lit(True)}).drop("_slices")
-    copies = left.join(slices, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1)))
+    copies = left.join(slices, key, "left").withColumn("_slice", F.expr("explode(sequence(0, nvl(_slices, 1) - 1))"))
     joined = copies.join(salted, [key, "_slice"], how)
     # A hot key has matches, so a slice of it that received none must not add a row of nulls.
     return joined.where("_slices IS NULL OR _matched").drop("_slices", "_slice", "_matched")

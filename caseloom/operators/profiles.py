@@ -11,7 +11,7 @@ from caseloom.functions.casts import wont_convert
 from caseloom.functions.numbers import nan_as_null
 from caseloom.functions.sql import FLOATING, INTEGRAL, array_of, constant, literal, quote
 
-# Sketches of 2**14 hashes have a standard error of 0.8%, and are exact below that many values.
+# A HyperLogLog sketch of 2**14 buckets takes 8 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
 
 # Between them, these types hold any value without loss, and numbers and dates without formatting.
@@ -47,13 +47,14 @@ def null_counts(column: str) -> dict[str, str]:
     return {"n_rows": "count(1)", "n_null": f"count(1) - count({quote(column)})"}
 
 
-def sketched_distinct(column: str, bits: int) -> str:
-    """An aggregate that counts distinct values, null among them, in bounded memory.
+def distinct_up_to(column: str, limit: int) -> str:
+    """An aggregate that counts distinct values, null among them, but no further than ``limit``.
 
-    The sketch keeps every value's 64-bit hash until it holds ``2**bits`` of them. Up to there the
-    count is exact, and beyond it is an estimate.
+    A theta sketch keeps every value's 64-bit hash until it is full, and only then starts to
+    estimate. This one has room for over four times the limit, so the count is exact in bounded memory.
     """
-    return f"theta_sketch_estimate(theta_sketch_agg(xxhash64({quote(column)}), {bits}))"
+    bits = max(4, limit.bit_length() + 2)
+    return f"least(theta_sketch_estimate(theta_sketch_agg(xxhash64({quote(column)}), {bits})), {limit})"
 
 
 def null_profile(frame: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -80,14 +81,17 @@ def cardinality_profile(tables: Tables) -> DataFrame:
 
 
 def approx_cardinality_profile(frame: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
-    """``approx_distinct`` of each column from a fixed-size sketch, so that no value is shuffled."""
+    """``approx_distinct`` of each column from a fixed-size sketch, so that no value is shuffled.
+
+    Values are hashed first, which makes null, NaN and empty text count as one value each.
+    """
     return per_column(
         frame,
         frame.columns,
         lambda column: {
             "n_rows": "count(1)",
             "has_null": f"count({quote(column)}) < count(1)",
-            "approx_distinct": sketched_distinct(column, bits),
+            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quote(column)}), {bits}))",
         },
     )
 

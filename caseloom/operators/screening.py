@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseloom.conventions import PROTECTED
 from caseloom.frames import Tables, per_table, settled
 from caseloom.functions.sql import TEXT, columns_of, quote
-from caseloom.operators.profiles import cardinality_profile, null_counts, null_profile, per_column, sketched_distinct
+from caseloom.operators.profiles import cardinality_profile, distinct_up_to, null_counts, null_profile, per_column
 
 KEPT = "kept"
 SPARSE = "sparse"
@@ -45,10 +45,9 @@ def column_fates(frame: DataFrame, rules: ColumnRules = DEFAULT_RULES) -> DataFr
     can also run over a stream.
     """
     text = set(columns_of(frame, TEXT))
-    bits = max(4, rules.max_categories.bit_length() + 2)
 
     def measures(column: str) -> dict[str, str]:
-        n_values = f"least({sketched_distinct(column, bits)}, {rules.max_categories + 1})" if column in text else "NULL"
+        n_values = distinct_up_to(column, rules.max_categories + 1) if column in text else "NULL"
         return {**null_counts(column), "n_values": f"CAST({n_values} AS int)"}
 
     fate = (

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One build generates several hundred classes, and every fold uses them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM won't compile longer methods, which stages of fifty or more columns can generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site costs several JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

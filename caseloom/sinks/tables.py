@@ -50,7 +50,12 @@ class Table:
 
     def write(self, frame: DataFrame, notes: dict | None = None) -> DataFrame:
         """Replace all rows, and return the stored table."""
-        self._commit(frame, self._write_files(frame), notes)
+        return self.write_union([frame], notes)
+
+    def write_union(self, parts: Sequence[DataFrame], notes: dict | None = None) -> DataFrame:
+        """Replace all rows by those of several frames with equal columns, each written by a job of its own."""
+        written = concurrently(self.spark, self._write_files, parts)
+        self._commit(parts[0], [folder for folders in written for folder in folders], notes)
         return self.read()
 
     def _write_files(self, frame: DataFrame) -> list[str]:

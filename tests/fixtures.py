@@ -13,6 +13,7 @@ import pytest
 
 from caseloom.frames import local_frame
 from caseloom.session import start_session
+from tests.hostile import write_hostile_copy
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +64,13 @@ def data_dir(exports) -> str:
     return str(exports / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(exports, tmp_path_factory) -> str:
+    """An export of 300 cases with extreme values, blank columns and an empty table."""
+    return write_hostile_copy(exports / "sf0.001", tmp_path_factory.mktemp("hostile"))
+
+
 @pytest.fixture(scope="session", params=os.environ.get("COMPARED_EXPORTS", "sf0.01").split(","))
 def compared_dir(request, exports) -> str:
-    """Each export on which results are compared with SQL; ``COMPARED_EXPORTS`` can list others."""
-    return str(exports / request.param)
+    """Each export on which results are compared with SQL. ``COMPARED_EXPORTS`` can list others, or ``hostile``."""
+    return request.getfixturevalue("hostile_dir") if request.param == "hostile" else str(exports / request.param)

@@ -12,6 +12,8 @@ from tests.helpers import assert_rows, auc_by_pairs, run_sql
 # Chance is 0.5, and anything near 1 would mean that labels had leaked into the features.
 LOWEST_AUC, HIGHEST_AUC = 0.65, 0.95
 
+LEARNERS = TARGET_ENCODED, INDEXED = [learner.limited(4, patience=2) for learner in models.BRIEF_LEARNERS]
+
 
 @pytest.fixture(scope="module")
 def cases(data_dir) -> dict[int, dict]:
@@ -25,7 +27,7 @@ def auc_of(rows: list, **wanted) -> float | None:
 
 
 def test_cross_validation_and_the_importance_of_its_features(spark, data_dir, cases, tmp_path):
-    report = models.cross_validate(spark, data_dir, str(tmp_path)).collect()
+    report = models.cross_validate(spark, data_dir, str(tmp_path), LEARNERS).collect()
     stored = Table(spark, f"{tmp_path}/probabilities").read().collect()
     assert len(report) == 10
     for learner in ("indexed", "target_encoded"):
@@ -38,16 +40,19 @@ def test_cross_validation_and_the_importance_of_its_features(spark, data_dir, ca
             assert row.auc == pytest.approx(auc_of(stored, learner=learner, fold=row.fold))
             assert row.max_auc == max(other.auc for other in rows)
 
-    ranking = models.feature_importance(spark, data_dir, str(tmp_path)).orderBy("feature_rank").collect()
+    ranking = models.feature_importance(spark, data_dir, str(tmp_path), LEARNERS).orderBy("feature_rank").collect()
     assert len(list(tmp_path.glob("models/*/*/data-*"))) == 10
     assert sum(row.importance for row in ranking) == pytest.approx(1)
     assert sum({row.source_table: row.table_importance for row in ranking}.values()) == pytest.approx(1)
     assert {"riskscore_T", "appscore_L"} & {row.feature for row in ranking[:3]}
 
 
-@pytest.mark.parametrize("query", [models.train_boosted_indexed, models.train_boosted_target_encoded])
-def test_every_case_gets_one_held_out_probability(spark, data_dir, cases, query):
-    rows = query(spark, data_dir).collect()
+@pytest.mark.parametrize(
+    ("query", "learner"),
+    [(models.train_boosted_indexed, INDEXED), (models.train_boosted_target_encoded, TARGET_ENCODED)],
+)
+def test_every_case_gets_one_held_out_probability(spark, data_dir, cases, query, learner):
+    rows = query(spark, data_dir, learner=learner).collect()
     assert_rows([row[:3] for row in rows], [(key, case["fold"], case["target"]) for key, case in cases.items()])
     assert all(0 <= row.probability <= 1 for row in rows)
     assert LOWEST_AUC < mean(auc_of(rows, fold=fold) for fold in range(5)) < HIGHEST_AUC
@@ -68,7 +73,7 @@ def test_the_best_size_is_saved_and_scores_as_the_curve_says(spark, data_dir, ca
 
 
 def test_each_period_is_scored_by_a_model_of_the_earlier_ones(spark, data_dir, cases, tmp_path):
-    report = models.out_of_time_validation(spark, data_dir, str(tmp_path)).collect()
+    report = models.out_of_time_validation(spark, data_dir, str(tmp_path), INDEXED).collect()
     stored = Table(spark, f"{tmp_path}/probabilities").read().collect()
     weeks = [case["WEEK_NUM"] for case in cases.values()]
     assert sorted(row.WEEK_NUM for row in report) == sorted({week for week in weeks if week >= 26})
@@ -91,7 +96,7 @@ def test_tuning_chooses_the_best_mean(spark, data_dir):
 
 
 def test_new_cases_get_the_mean_of_ten_models(spark, data_dir, cases):
-    rows = models.score_new_cases(spark, data_dir).collect()
+    rows = models.score_new_cases(spark, data_dir, learners=LEARNERS).collect()
     new = [(key, case["WEEK_NUM"], 10) for key, case in cases.items() if case["WEEK_NUM"] >= 78]
     assert_rows([row[:3] for row in rows], new)
     assert all(row.probability == (row.p_target_encoded + row.p_indexed) / 2 for row in rows)

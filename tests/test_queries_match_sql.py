@@ -75,3 +75,11 @@ STATED_IN_SQL = [
 @pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL])
 def test_query_matches_its_sql(spark, compared_dir, query, sql):
     assert_matches_sql(query(spark, compared_dir), sql, compared_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [features.build_feature_table, features.build_training_table, rollups.rollup_as_of_decision, validation.cv_summary],
+)
+def test_main_jobs_match_their_sql_on_hostile_tables(spark, hostile_dir, query):
+    assert_matches_sql(query(spark, hostile_dir), dict(STATED_IN_SQL)[query], hostile_dir)
