@@ -1,15 +1,16 @@
 """The roles of a training table's columns, and the feature vectors made from them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.conventions import CASE_ID, LABEL, PROTECTED, WEEK
 from caseloom.functions.numbers import nan_as_null
 from caseloom.functions.sql import NUMBER_LIKE, TEXT, array_of, columns_of, quote
+from caseloom.sinks.records import Record
 
 # MLlib's trees take finite numbers only, so values are clamped to this magnitude. A missing value
 # goes to the lower end, where a split can set it apart from real ones, seen in training or not.
@@ -36,6 +37,15 @@ class FeatureRoles:
         """The numeric features, then the categorical ones."""
         return [*self.numeric, *self.categorical]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the names, so that later cases can be laid out alike."""
+        Record(spark, path).commit(asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureRoles":
+        """Read what :meth:`save` wrote."""
+        return cls(**Record(spark, path).load())
+
 
 def training_frame(frame: DataFrame, roles: FeatureRoles) -> DataFrame:
     """Each case's ``label``, ``week`` and two lists of features, with nulls and NaN left as they are."""

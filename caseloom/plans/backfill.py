@@ -14,7 +14,7 @@ class WeeklyFeatures:
     """One row per case with the rollup of one history, its ``n_rows`` and the ``revision`` that built it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, WEEK)
+        self.table = PartitionedTable(spark, path, WEEK, rebalance=True)
 
     def build(self, cases: DataFrame, history: DataFrame, revision: int) -> DataFrame:
         """Store all weeks, and return the stored table."""

@@ -64,10 +64,11 @@ def build_training_table(spark: SparkSession, data_dir: str, output: str | None
 
 
 def training_frame(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Label, week and two feature lists for each application; the names are stored in list order."""
-    path = output or fresh_folder(spark, "training")
-    table = training_table.build_training_table(spark, Catalog.at(data_dir, BASE, "static_0"), path, prune=False)
-    return learner_input.training_frame(table.frame, table.roles)
+    """Label, week and two feature lists for each application; the features' names are saved in list order."""
+    with training_table.selected_features(spark, Catalog.at(data_dir, BASE, "static_0"), prune=False) as table:
+        roles = learner_input.FeatureRoles.of(table.frame)
+        roles.save(spark, output or fresh_folder(spark, "feature-names"))
+        return learner_input.training_frame(table.frame, roles)
 
 
 def feature_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from caseloom.learning.classifier import PROBABILITY, Classifier, fit_classifier
 from caseloom.learning.learners import INDEXED, TARGET_ENCODED, Learner
 from caseloom.operators.folds import FOLD, fold_split, stratified_group_folds
 from caseloom.plans import validation
+from caseloom.plans.out_of_time import validate_out_of_time
 from caseloom.plans.scoring import score_cases
 from caseloom.plans.training_table import TrainingTable, build_training_table
+from caseloom.plans.tuning import tune_boosting
 from caseloom.queries.defaults import BASE, IS_NEW, IS_PAST, STATIC_TABLES
 from caseloom.sinks.workspace import fresh_folder
 from caseloom.sources.catalog import Catalog
@@ -90,7 +92,7 @@ def out_of_time_validation(
 ) -> DataFrame:
     """Weekly AUC when each half-year is scored by a model of all earlier ones."""
     folder = output or fresh_folder(spark, "out-of-time")
-    return validation.validate_out_of_time(static_training_table(spark, data_dir, folder), folder, learner)
+    return validate_out_of_time(static_training_table(spark, data_dir, folder), folder, learner)
 
 
 def tune_boosting_params(
@@ -99,7 +101,7 @@ def tune_boosting_params(
     """The fold AUCs of two tree depths and two learning rates, with the best setting marked."""
     folder = output or fresh_folder(spark, "tuning")
     table = static_training_table(spark, data_dir, folder)
-    return validation.tune_boosting(table, folder, depths=(3, 6), rates=(0.03, 0.05), learner=learner)
+    return tune_boosting(table, folder, depths=(3, 6), rates=(0.03, 0.05), learner=learner)
 
 
 def score_new_cases(

@@ -79,11 +79,16 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A table with one folder for each value of an integer column that is never null."""
+    """A table with one folder for each value of an integer column that is never null.
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
+    ``rebalance`` shuffles the rows first, so that a small partition gets one file rather than one from
+    each task, while a large one is still spread. It pays when there are many partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str, rebalance: bool = False):
         super().__init__(spark, path)
         self.column = column
+        self.rebalance = rebalance
 
     def read_partitions(self, values: Collection[int]) -> DataFrame:
         """The rows with the given values, without opening any other folder."""
@@ -103,9 +108,9 @@ class PartitionedTable(Table):
 
     def _write_files(self, frame: DataFrame) -> list[str]:
         # Partitioning by a copy keeps the column in the files, so each folder can be read alone.
-        # Rebalancing gives small partitions one file and spreads a large one over many tasks.
         folder, copy = self._record.new_folder(), f"by_{self.column}"
-        frame.withColumn(copy, F.col(self.column)).hint("rebalance", copy).write.partitionBy(copy).parquet(folder.path)
+        rows = frame.withColumn(copy, F.col(self.column))
+        (rows.hint("rebalance", copy) if self.rebalance else rows).write.partitionBy(copy).parquet(folder.path)
         if (folder / f"{copy}=_*").matches():
             raise ValueError(f"{self.column} must not be null")
         return [f"{folder.name}/{partition.name}" for partition in (folder / "*").matches()]

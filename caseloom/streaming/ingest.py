@@ -1,5 +1,8 @@
 """Storing arriving records once each, and matching cases with the replies that concern them."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ def ingest_records(records: DataFrame, folder: str, every: str | None = None) ->
     """
     spark, path = records.sparkSession, f"{folder}/table"
     key = [column for column in (CASE_ID, *ORDINALS) if column in records.columns]
-    writer = records.dropDuplicates(key).writeStream.format("parquet").option("path", path)
+    writer = _without_nearby_copies(records, key).dropDuplicates(key).writeStream.format("parquet").option("path", path)
     return StreamRun(start(spark, writer, folder, every), lambda: spark.read.schema(records.schema).parquet(path))
 
 
@@ -42,3 +45,18 @@ def match_replies(cases: DataFrame, replies: DataFrame, folder: str, every: str
         *[f"reply.{quote(column)} AS {quote(name)}" for column, name in zip(reply_columns, names)],
     )
     return upsert_changes(merged, folder, every)
+
+
+def _without_nearby_copies(records: DataFrame, key: list[str]) -> DataFrame:
+    """Drop copies inside each Arrow batch.
+
+    A stream's deduplication combines nothing before its shuffle, so a record that a faulty feed
+    repeats endlessly would otherwise arrive in one task every time.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", pa.array(range(len(batch)), pa.int64()))
+            yield batch.take(numbered.group_by(key).aggregate([("row", "min")])["row_min"].combine_chunks())
+
+    return records.mapInArrow(first_of_each, records.schema)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.cli import main
+from caseloom.conventions import ORDINALS
 from caseloom.learning import classifier
 from caseloom.learning.learners import INDEXED
 from caseloom.operators.columns import categorical_columns
@@ -21,9 +22,10 @@ from caseloom.plans.feature_table import (
     build_feature_table,
 )
 from caseloom.plans.incremental import IncrementalRollup
+from caseloom.plans.out_of_time import validate_out_of_time
 from caseloom.plans.quarantine import ingest_with_quarantine
 from caseloom.plans.training_table import build_training_table
-from caseloom.plans.validation import cross_validate, validate_out_of_time
+from caseloom.plans.validation import cross_validate
 from caseloom.sinks.records import Record
 from caseloom.sinks.tables import Table
 from caseloom.sources.catalog import Catalog
@@ -163,6 +165,15 @@ def test_the_command_line_builds_validates_and_scores(spark, catalog, data_dir,
     assert_rows(Table(spark, f"{tmp_path}/scores").read().select("case_id", "n_models"), [(9, 4), (10, 4), (11, 4)])
 
 
+def test_a_full_export_of_seventeen_tables_builds_from_its_configuration(spark, tmp_path):
+    config = str(Path(__file__).parents[1] / "examples" / "full_export.yml")
+    for table in Catalog.from_config(spark, config).tables:
+        columns = {"case_id": [1, 2], f"{table.name}_A": [1, 2], **dict.fromkeys(ORDINALS[: table.depth or 0], [0, 0])}
+        write_parquet(tmp_path / "export" / table.pattern.replace("*", "0"), **columns)
+    main(["features", "--config", config, "--data", f"{tmp_path}/export", "--output", f"{tmp_path}/out"])
+    assert_rows(Table(spark, f"{tmp_path}/out").read(), [(case, *[float(case)] * (3 + 14 * 3)) for case in (1, 2)])
+
+
 def test_a_quarantine_keeps_the_original_text_and_a_rerun_adds_nothing(frame, tmp_path):
     # The malformed values are made up for the test.
     faulty = [

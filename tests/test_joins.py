@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.operators.joins import hot_keys, merge_tables, spread_join
-from tests.helpers import assert_rows
+from caseloom.sources.catalog import Catalog
+from tests.helpers import assert_rows, physical_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -31,6 +32,12 @@ def test_a_table_of_keys_alone_adds_no_column(frame):
     assert_rows(merge_tables(base, {"keys": base}), [(1,)])
 
 
+def test_unused_columns_of_merged_tables_arent_read(spark, data_dir):
+    tables = Catalog.at(data_dir, "case_base", "static_0").read(spark)
+    plan = physical_plan(merge_tables(tables.pop("case_base"), tables).select("target", "rate_L"))
+    assert "ReadSchema: struct<case_id:bigint,rate_L:double>" in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spreading_keys_changes_no_row(frame, how):
     left = frame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")], "case_id long, l string")

@@ -7,7 +7,7 @@ import pytest
 
 from caseloom.frames import local_frame
 from caseloom.learning.classifier import Classifier, fit_classifier
-from caseloom.learning.features import FeatureRoles, feature_vector
+from caseloom.learning.features import FeatureRoles, feature_vector, training_frame
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
 from caseloom.learning.trees import CHANCES, VECTOR, auc_by_size, first_trees, grow_trees
 from tests.helpers import INF, NAN, assert_rows, auc_by_pairs
@@ -62,6 +62,12 @@ def test_only_a_learner_with_patience_starts_small():
     assert TARGET_ENCODED.limited(2000, patience=5).attempts() == [2000]
 
 
+def test_roles_lay_features_out_in_a_saved_order(spark, frame, tmp_path):
+    table = frame([("a", 7, True, 3, 1, NAN)], "t string, case_id long, b boolean, WEEK_NUM long, target int, x double")
+    FeatureRoles.of(table).save(spark, str(tmp_path))
+    assert_rows(training_frame(table, FeatureRoles.load(spark, str(tmp_path))), [(7, 1, 3, [1.0, NAN], ["a"])])
+
+
 def test_the_planted_signal_is_found_and_the_best_size_kept(model, valid):
     auc = auc_by_pairs(model.predict(valid, keep=["target"]).collect())
     assert auc > 0.8
