@@ -77,6 +77,7 @@ def rank_by_auc(frame: DataFrame, features: Sequence[str], label: str = LABEL) -
     found = auc_of_columns(frame, features, label, rounded=True).selectExpr(
         "score_name AS feature", "n_scored AS n_cases", "n_positive", "auc"
     )
+    # By now there is one row per feature, so a single window is small.
     strongest_first = Window.orderBy(F.expr("round(abs(auc - 0.5), 9)").desc_nulls_last(), "feature")
     return found.withColumn("strength_rank", F.row_number().over(strongest_first))
 
