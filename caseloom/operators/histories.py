@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.conventions import CASE_ID, DECISION_DATE, ORDINALS
@@ -22,7 +22,7 @@ def roll_up_as_of(cases: DataFrame, history: DataFrame, dated_by: str) -> DataFr
     rollup = Rollup(history)
     known = f"{quote(dated_by)} <= {DECISION_DATE}"
     # Blanked rows add nothing to any summary, so one aggregation can both count and ignore them.
-    rows = join_history(decisions, history).selectExpr(
+    rows = _with_deadline(history, decisions, F.col(quote(dated_by))).selectExpr(
         CASE_ID,
         f"{known} AS _known",
         *[f"IF({known}, {quote(column)}, NULL) AS {quote(column)}" for column in rollup.inputs],
@@ -48,3 +48,14 @@ def roll_up_two_stage(
     rollup = Rollup(joined, per_case)
     states = rollup.states(joined, F.count("_details").alias("n_reported"))
     return rollup.features(states, ROW_COUNT, "n_reported").withColumnRenamed(ROW_COUNT, "n_records")
+
+
+def _with_deadline(history: DataFrame, decisions: DataFrame, day: Column) -> DataFrame:
+    """Give each history row a decision date to compare its ``day`` with.
+
+    Most of a history lies before the earliest decision of all. That date does for those rows as
+    well as their own case's would, so only the recent rows are shuffled for a join.
+    """
+    earliest = F.lit(decisions.agg(F.min(DECISION_DATE).cast("string")).first()[0]).cast("date")
+    settled = history.where(day.isNull() | (day <= earliest)).withColumn(DECISION_DATE, earliest)
+    return settled.unionByName(join_history(decisions, history.where(day > earliest)))

@@ -77,7 +77,8 @@ def test_rows_are_combined_before_the_only_shuffle(frame):
 
 
 def test_as_of_uses_only_what_was_due_by_the_decision(frame):
-    cases = frame([(case, date(2020, 1, 10)) for case in (1, 2, 3)], "case_id long, date_decision date")
+    decisions = [(1, date(2020, 1, 10)), (2, date(2020, 1, 5)), (3, date(2020, 1, 1))]
+    cases = frame(decisions, "case_id long, date_decision date")
     rows = [
         (1, 0, 1.0, date(2020, 1, 1)),
         (1, 1, 3.0, date(2020, 1, 10)),
