@@ -1,7 +1,8 @@
 """Training, validating and applying the boosted classifiers.
 
-So that they answer in seconds, these queries boost only briefly unless they are given other
-learners. Pass ``caseloom.learning.learners.LEARNERS`` or its members for the full schedule.
+These queries are trial runs: they boost only briefly unless they are given other learners. Pass
+``caseloom.learning.learners.LEARNERS`` or its members for the full schedule of up to 2,000 trees,
+which the jobs in ``caseloom.plans`` and the command line use by default.
 """
 
 from collections.abc import Sequence
@@ -23,8 +24,8 @@ from caseloom.queries.defaults import BASE, IS_NEW, IS_PAST, STATIC_TABLES
 from caseloom.sinks.workspace import fresh_folder
 from caseloom.sources.catalog import Catalog
 
-BRIEF_TARGET_ENCODED = TARGET_ENCODED.limited(10)
-BRIEF_INDEXED = INDEXED.limited(10, patience=4)
+BRIEF_TARGET_ENCODED = TARGET_ENCODED.limited(6)
+BRIEF_INDEXED = INDEXED.limited(6, patience=3)
 BRIEF_LEARNERS = (BRIEF_TARGET_ENCODED, BRIEF_INDEXED)
 
 
