@@ -24,8 +24,9 @@ from caseloom.plans.feature_table import (
 from caseloom.plans.incremental import IncrementalRollup
 from caseloom.plans.out_of_time import validate_out_of_time
 from caseloom.plans.quarantine import ingest_with_quarantine
+from caseloom.plans.scoring import Ensemble, model_path
 from caseloom.plans.training_table import build_training_table
-from caseloom.plans.validation import cross_validate
+from caseloom.plans.validation import cross_validate, fit_single_model
 from caseloom.sinks.records import Record
 from caseloom.sinks.tables import Table
 from caseloom.sources.catalog import Catalog
@@ -124,13 +125,13 @@ def test_a_training_table_records_roles_and_losses_and_is_reused_while_current(s
 def test_a_restarted_cross_validation_fits_only_the_unfinished_models(spark, catalog, tmp_path, monkeypatch):
     fits, fit = [], classifier.fit_classifier
 
-    def stop_once(*arguments):
+    def stop_the_second(*arguments):
         fits.append(arguments)
-        if arguments is fits[0]:
+        if len(fits) > 1 and arguments is fits[1]:
             raise InterruptedError
         return fit(*arguments)
 
-    monkeypatch.setattr(classifier, "fit_classifier", stop_once)
+    monkeypatch.setattr(classifier, "fit_classifier", stop_the_second)
     with pytest.raises(InterruptedError):
         cross_validate(spark, catalog, f"{tmp_path}/out", [STUMP], n_folds=2)
     assert len(fits) == 2
@@ -141,6 +142,13 @@ def test_a_restarted_cross_validation_fits_only_the_unfinished_models(spark, cat
     assert len(fits) == 5
 
 
+def test_an_ensemble_keeps_its_models_while_a_later_run_is_under_way(spark, catalog, tmp_path):
+    table = build_training_table(spark, catalog, f"{tmp_path}/table", prune=False)
+    (model,) = fit_single_model(table, str(tmp_path), STUMP).models[STUMP.name]
+    replace(model, n_train=99).save(spark, model_path(str(tmp_path), STUMP.name, 0))
+    assert Ensemble.load(spark, str(tmp_path)).models[STUMP.name][0].n_train == len(IDS)
+
+
 def test_later_labels_dont_influence_out_of_time_scores(spark, catalog, tmp_path):
     table = build_training_table(spark, catalog, f"{tmp_path}/table", prune=False)
     flipped = replace(table, frame=table.frame.withColumn("target", F.expr("IF(WEEK_NUM < 2, target, 1 - target)")))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caseloom.operators.joins import hot_keys, merge_tables, spread_join
+from caseloom.operators.joins import ROWS_PER_SLICE, hot_keys, merge_tables, spread_join
 from caseloom.sources.catalog import Catalog
 from tests.helpers import assert_rows, physical_plan
 
@@ -57,3 +57,12 @@ def test_a_dominant_key_is_shared_among_tasks(spark, configured):
         loads = [count for _, count in tasks.groupBy("task").count().collect()]
     assert sum(loads) == 30_000
     assert max(loads) < 6000
+
+
+def test_merging_finds_and_spreads_a_hot_key_by_itself(spark, frame):
+    many = 2 * ROWS_PER_SLICE
+    hot = spark.range(many).selectExpr("1L AS case_id", "'same' AS a")
+    plain = frame([(1, 7), (2, 8)], "case_id long, b int")
+    merged = merge_tables(spark.range(1, 4).toDF("case_id"), {"hot": hot, "plain": plain}, repeated_keys=True)
+    assert "_slice" in physical_plan(merged)
+    assert_rows(merged.groupBy(merged.columns).count(), [(1, "same", 7, many), (2, None, 8, 1), (3, None, None, 1)])

@@ -6,6 +6,7 @@ import pytest
 
 from caseloom.functions.dates import mean_date
 from caseloom.operators.histories import roll_up_as_of, roll_up_two_stage
+from caseloom.operators.joins import ROWS_PER_SLICE
 from caseloom.operators.rollup import Rollup, Summary, ordinal_summaries, roll_up
 from tests.helpers import INF, NAN, assert_rows, physical_plan
 from tests.payments import EPOCH, PAYMENTS, random_payments, rolled_by_hand
@@ -91,6 +92,15 @@ def test_as_of_uses_only_what_was_due_by_the_decision(frame):
     assert_rows(rolled, [(1, 2, 1, 1, 3.0, 3.0, 2.0, 0, 0, -4), (2, 0, 1, 0, *[None] * 6), (3, 0, 0, 0, *[None] * 6)])
 
 
+def test_as_of_spreads_a_dominant_case(spark, frame):
+    many = 2 * ROWS_PER_SLICE
+    cases = frame([(1, date(2020, 1, 10)), (2, date(2019, 1, 1))], "case_id long, date_decision date")
+    history = spark.range(many).selectExpr("1L case_id", "id num_group1", "DATE '2020-01-08' + int(id % 4) AS due_D")
+    rolled = roll_up_as_of(cases, history, "due_D")
+    assert "_slice" in physical_plan(rolled)
+    assert_rows(rolled, [(1, many * 3 // 4, many // 4, 0, 0, 0, -1), (2, 0, 0, 0, None, None, None)])
+
+
 def test_two_stages_weigh_each_record_once(frame):
     records = frame([(1, 0), (1, 0), (1, 1), (1, 2)], "case_id long, num_group1 long")
     details = frame([(1, 0, 1.0), (1, 0, 3.0), (1, 1, 8.0), (1, 7, 99.0)], "case_id long, num_group1 long, x_A double")
