@@ -47,9 +47,7 @@ def near_duplicate_classes(
     unsettled = stored(_where_groups_meet(_regrouped(others, components), "bucket"), "unsettled")
     if not unsettled.isEmpty():
         tiles = _tiles(unsettled, _contenders(unsettled, suspects, minhash), block_shingles)
-        links = tiles.groupBy("bucket", "tile").applyInArrow(
-            lambda tile: minhash.link_groups(tile), "one long, other long"
-        )
+        links = tiles.groupBy("tile").applyInArrow(lambda tile: minhash.link_groups(tile), "one long, other long")
         classes = _regrouped(classes, connected_components(links))
     return classes.selectExpr("doc_id", "n_shingles", "`group` AS component_id", "doc_id <=> `group` AS kept")
 
@@ -148,4 +146,6 @@ def _tiles(unsettled: DataFrame, contenders: DataFrame, block_shingles: int) ->
     partners = F.sequence(F.lit(0), F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks) - 1)
     dealt = members.join(buckets.where(other_blocks > 0), "bucket").withColumn("block", block)
     paired = dealt.withColumn("partner", F.explode(partners)).where("partner != block")
-    return paired.select("bucket", F.sort_array(F.array("block", "partner")).alias("tile"), *contenders.columns)
+    # Were the bucket a key of its own, Spark would keep the join's partitioning and all its tiles in one task.
+    tile = F.array("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    return paired.select(tile.alias("tile"), *contenders.columns)
