@@ -7,6 +7,7 @@ from caseloom.sinks.workspace import fresh_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_ROWS = 500_000
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def whole_text() -> Column:
@@ -14,9 +15,20 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Make the frame's session hand rows to Python in small batches, unless it has chosen their size itself.
+
+    Both sides hold several copies of a batch outside the heap. At Spark's default size, batches of long
+    texts take hundreds of megabytes per core.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id``, as a long, and ``text``, never null."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    """What Python tasks get of a corpus: ``doc_id``, as a long, and ``text``, never null."""
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from caseloom.llm.arrays import text_slices
 from caseloom.llm.bm25 import Bm25Index
-from caseloom.llm.corpus import whole_text
+from caseloom.llm.corpus import in_small_batches, whole_text
 from caseloom.llm.words import Words, sequence_hashes
 
 WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
@@ -59,13 +59,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     a term proves nothing and is never found. Repeated items count once. Ids of both tables are only
     carried along, so they may be null or repeated. An empty corpus gives an empty result.
     """
-    found = docs.select("doc_id", _leaks(whole_text(), items, rules).alias("leaks"))
+    found = in_small_batches(docs).select("doc_id", _leaks(whole_text(), items, rules).alias("leaks"))
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    return docs.where(F.size(_leaks(whole_text(), items, rules)) == 0)
+    return in_small_batches(docs).where(F.size(_leaks(whole_text(), items, rules)) == 0)
 
 
 def _leaks(text: Column, items: DataFrame, rules: LeakRules) -> Column:

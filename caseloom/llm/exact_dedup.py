@@ -20,7 +20,7 @@ from caseloom.llm.arrays import CHUNK_BYTES, CHUNK_ROWS, text_chunks
 from caseloom.llm.corpus import broadcast_if_small, ids_and_texts, stored, whole_text
 from caseloom.llm.patricia import Entry, PatriciaTrie
 
-TRIE_BYTES = 48 << 20
+TRIE_BYTES = 16 << 20
 ENTRY_SCHEMA = "text binary, owner long, n_rows long"
 
 Keep = Literal["smallest", "largest"]

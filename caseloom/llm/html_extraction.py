@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.corpus import bounded_sample
+from caseloom.llm.corpus import bounded_sample, in_small_batches
 from caseloom.llm.html_blocks import ARTICLE, HEADING_TAGS, UNMARKED, Block, read_blocks
 from caseloom.llm.min_cut import source_side
 
@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
     def main_texts(html: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py() or "", weights) for page in html), pa.string(), size=len(html))
 
-    return pages.select("page_id", "url", main_texts(F.col("html").cast("string")).alias("text"))
+    return in_small_batches(pages).select("page_id", "url", main_texts(F.col("html").cast("string")).alias("text"))
 
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import mix, owners, run_offsets, text_chunks, text_slices
-from caseloom.llm.corpus import whole_text
+from caseloom.llm.corpus import in_small_batches, whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -98,7 +98,9 @@ def learn_languages(docs: DataFrame, encoder: TrigramEncoder = TrigramEncoder())
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    partial = labelled.mapInArrow(lambda batches: _bundle_languages(batches, encoder), "lang string, sums array<long>")
+    partial = in_small_batches(labelled).mapInArrow(
+        lambda batches: _bundle_languages(batches, encoder), "lang string, sums array<long>"
+    )
     cells = partial.select("lang", F.posexplode("sums")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     table = cells.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
     sums = table["total"].to_numpy().reshape(-1, encoder.dimensions).astype(np.float64)
@@ -112,7 +114,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     negative cosine counts as 0, and a tie goes to the language that sorts first. Ids are only carried
     along, so they may be null or repeated. An empty table gives an empty result.
     """
-    return docs.select("doc_id", profiles.predict(whole_text()).alias("nearest")).select("doc_id", "nearest.*")
+    nearest = profiles.predict(whole_text()).alias("nearest")
+    return in_small_batches(docs).select("doc_id", nearest).select("doc_id", "nearest.*")
 
 
 def keep_languages(
@@ -125,7 +128,7 @@ def keep_languages(
     """
     nearest = profiles.predict(whole_text())
     languages = list(profiles.languages if wanted is None else wanted)
-    return docs.where(nearest["lang_pred"].isin(languages) & (nearest["score"] >= min_score))
+    return in_small_batches(docs).where(nearest["lang_pred"].isin(languages) & (nearest["score"] >= min_score))
 
 
 def _letter_codes(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -157,7 +157,7 @@ def _count_words(texts: DataFrame, max_frequent: int) -> WordCounts:
     """Exact counts. The frequent words are those of the highest powers of two that fit into the limit."""
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
+        for chunk in text_chunks(batches, CHUNK_BYTES):
             words = Words.of(pc.ascii_lower(chunk["text"])).values
             yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
             yield pa.record_batch({"word": [END], "n": [len(chunk)]})

@@ -90,11 +90,6 @@ class MinHash:
                 }
             )
 
-    def agreements(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """The number of equal places in each pair of signatures."""
-        one, other = (np.frombuffer(b"".join(side.to_pylist()), np.uint8) for side in (left, right))
-        return (one == other).reshape(-1, self.hash_functions).sum(axis=1)
-
     def are_linked(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Whether each pair of texts reaches the threshold on its full sets."""
         pairs = zip(self.shingle_sets(left), self.shingle_sets(right))

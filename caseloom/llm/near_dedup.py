@@ -78,10 +78,6 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 def _pivot_links(members: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links between members and their pivots."""
 
-    @F.arrow_udf("long")
-    def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(minhash.agreements(left, right))
-
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(minhash.are_linked(left, right))
@@ -93,7 +89,8 @@ def _pivot_links(members: DataFrame, originals: DataFrame, texts: DataFrame, min
 
     candidates = members.where("doc_id != pivot").select("doc_id", "pivot").distinct()
     signatures = with_both(candidates, originals.select("doc_id", "signature"))
-    plausible = signatures.where(agreement("own", "pivots") >= minhash.least_agreement)
+    agreeing = F.expr(f"filter(sequence(1, {minhash.hash_functions}), i -> substr(own, i, 1) = substr(pivots, i, 1))")
+    plausible = signatures.where(F.size(agreeing) >= minhash.least_agreement)
     return with_both(plausible, texts).where(linked("own", "pivots")).select("doc_id", "pivot")
 
 

@@ -87,8 +87,8 @@ def test_components_of_a_long_path_a_hub_and_odd_links(frame):
 def test_signatures_agree_as_often_as_sets_overlap():
     minhash, words = MinHash(hash_functions=2000), prose(0, 304)
     batch = pa.record_batch({"doc_id": [1, 2], "text": [" ".join(words[:204]), " ".join(words[100:])]})
-    signatures = next(minhash.sign([batch]))["signature"]
-    assert minhash.agreements(signatures[:1], signatures[1:])[0] / 2000 == pytest.approx(1 / 3, abs=0.04)
+    one, other = next(minhash.sign([batch]))["signature"].to_pylist()
+    assert sum(a == b for a, b in zip(one, other)) / 2000 == pytest.approx(1 / 3, abs=0.04)
 
 
 def test_bands_follow_from_the_threshold():
