@@ -28,6 +28,7 @@ SMOOTHING = 0.1
 END = ""
 # Larger chunks repeat more of their words, which are then counted and spelled only once.
 CHUNK_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 # Changes are summed as integers of this many parts, so that the order of summing can't matter.
 FIXED_POINT = 2**32
 
@@ -62,7 +63,7 @@ def train_language_model(
     rank_file: str,
     shape: Architecture = Architecture(),
     epochs: int = 1,
-    shard_bytes: int = CHUNK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
     max_frequent_words: int = 500_000,
 ) -> LanguageModel:
     """Count the words of all whole texts, with A-Z lower-cased, and train the network on their subwords.
