@@ -65,8 +65,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, counters_per_key
     # Both joins keep all texts, so that they can share one shuffle of them.
     suspects = texts.join(runs, DOCUMENT, "left").withColumn("text", F.when(F.col("runs").isNotNull(), F.col("text")))
     windows = suspects.mapInArrow(lambda batches: _hash_windows(batches, window, shards), WINDOW_SCHEMA)
-    repeats = windows.groupBy("shard").applyInArrow(_repeated_windows, "doc_id long, version int, start array<int>")
-    starts = repeats.groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("start")).alias("starts"))
+    repeats = windows.groupBy("shard").applyInArrow(_repeated_windows, "doc_id long, version int, start int")
+    starts = repeats.groupBy(*DOCUMENT).agg(F.collect_list("start").alias("starts"))
     return texts.join(starts, DOCUMENT, "left").mapInArrow(lambda batches: _cut(batches, window), RESULT_SCHEMA)
 
 
@@ -124,7 +124,7 @@ def _hash_windows(batches: Iterable[pa.RecordBatch], window: int, shards: int) -
 def _repeated_windows(shard: pa.Table) -> pa.Table:
     high, low, repeated, ids, versions, starts = flattened(shard, "high", "low", "settled", *DOCUMENT, "start")
     repeated = repeated | _seen_earlier(high, low, ids)
-    return pa.table(nested({"doc_id": ids[repeated], "version": versions[repeated]}, {"start": starts[repeated]}))
+    return pa.table({"doc_id": ids, "version": versions, "start": starts}).filter(repeated)
 
 
 def _seen_earlier(high: np.ndarray, low: np.ndarray, ids: np.ndarray) -> np.ndarray:
