@@ -36,9 +36,9 @@ def correlated_pairs(
 ) -> DataFrame:
     """The pairs whose ``r`` exceeds the limit. The test is signed, so opposites are no pair.
 
-    ``approximate`` multiplies in single precision, which halves the cost that grows with the square
-    of the width and keeps ``r`` within 0.01. It still reads every row, because a single outlier can
-    decide a correlation and no sample could promise a margin.
+    ``approximate`` multiplies in single precision, which keeps ``r`` within 0.01. It still reads
+    every row, because a single outlier can decide a correlation and no sample could promise a margin.
+    Reading is most of the cost, so at a few dozen columns this saves no time.
     """
     found = _combine(_partials(frame, columns, F.lit(0), "float32" if approximate else "float64"))
     return _named(found.where(F.col("r") > rules.max_correlation), columns)

@@ -1,13 +1,13 @@
 """Attaching tables to the cases."""
 
 from collections.abc import Collection, Sequence
-from functools import partial
+from math import prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.conventions import CASE_ID
-from caseloom.frames import Tables, concurrently, local_frame
+from caseloom.frames import Tables, local_frame, union_all
 from caseloom.functions.sql import quote
 
 CLASH_SUFFIX = "_right"
@@ -45,7 +45,7 @@ def merge_tables(
     """Left-join the tables onto ``base`` in order, keeping one key column.
 
     Null keys match nothing, and a key that a table repeats multiplies rows. Set ``repeated_keys``
-    where that is expected, so that very frequent keys are looked for and spread.
+    where that is expected, so that keys with very many combinations are looked for and spread.
     """
     output, blocks = {column: quote(column) for column in base.columns}, []
     for position, (table, rows) in enumerate(tables.items()):
@@ -55,11 +55,16 @@ def merge_tables(
         names = attached_names(output, columns, table, prefix)
         output.update({name: f"{block}.{quote(column)}" for name, column in zip(names, columns)})
 
-    hot = concurrently(base.sparkSession, partial(hot_keys, key=key), blocks) if repeated_keys else [{}] * len(blocks)
-    # Tables with hot keys go last, so that no later join gathers the rows that have been spread.
+    hot = _hot_products([base, *blocks], key) if repeated_keys else {}
     merged = base
-    for rows, its_hot_keys in sorted(zip(blocks, hot), key=lambda pair: sum(pair[1].values())):
-        merged = spread_join(merged, rows, key, "left", its_hot_keys)
+    for position, rows in enumerate(blocks, 1):
+        # Each join spreads a hot key by its larger side, so that none gathers what an earlier one has multiplied.
+        by_left, by_right = {}, {}
+        for value, counts in hot.items():
+            left, right = prod(max(count, 1) for count in counts[:position]), counts[position]
+            if (slices := _slices(left * max(right, 1), ROWS_PER_SLICE)) > 1:
+                (by_left if left > right else by_right)[value] = slices
+        merged = spread_join(merged, rows, key, "left", by_right, by_left)
     return merged.selectExpr(*[f"{value} AS {quote(name)}" for name, value in output.items()])
 
 
@@ -73,6 +78,12 @@ def of_cases(rows: DataFrame, cases: DataFrame, key: str = CASE_ID) -> DataFrame
     return rows.join(cases.select(key), key, "left_semi")
 
 
+def key_range(cases: DataFrame, key: str = CASE_ID) -> Column:
+    """A condition that all the given cases meet. Unlike a join it reaches the scans, which then skip other ranges."""
+    lowest, highest = cases.agg(F.min(key), F.max(key)).first()
+    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
+
+
 def join_history(cases: DataFrame, history: DataFrame, key: str = CASE_ID) -> DataFrame:
     """Give each history row the columns of its case, without sending a dominant case to one task."""
     return spread_join(cases, history, key, "inner", hot_keys(history, key))
@@ -82,24 +93,44 @@ def hot_keys(rows: DataFrame, key: str = CASE_ID, rows_per_slice: int = ROWS_PER
     """The keys that have too many rows for one task, each with the number of slices it needs."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_slice)
     hottest = counts.orderBy(F.desc("count"), key).limit(MAX_SPREAD).collect()
-    return {value: min(-(-count // rows_per_slice), MAX_SPREAD) for value, count in hottest}
+    return {value: _slices(count, rows_per_slice) for value, count in hottest}
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: dict) -> DataFrame:
-    """An inner or left join in which the ``hot`` keys of ``right`` are salted.
+def spread_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, hot: dict, hot_on_left: dict | None = None
+) -> DataFrame:
+    """An inner or left join in which the ``hot`` keys of ``right``, and others of ``left``, are salted.
 
     Spark's own skew handling can't split the right side of a left join, and declines to split any
     join whose partitioning the next step reuses, as a rollup by the same key does.
     """
-    if not hot:
+    plan = [(*entry, side) for side, keys in [("right", hot), ("left", hot_on_left or {})] for entry in keys.items()]
+    if not plan:
         return left.join(right, key, how)
-    schema = f"{quote(key)} {dict(right.dtypes)[key]}, _slices int"
-    slices = F.broadcast(local_frame(left.sparkSession, hot.items(), schema))
-    # The partition number spreads exact copies too, and a retried task computes the same salt.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(quote, right.columns)), "_slices")
-    salt = F.when(F.col("_slices").isNull(), 0).otherwise(salt)
-    salted = right.join(slices, key, "left").withColumns({"_slice": salt, "_matched": F.lit(True)}).drop("_slices")
-    copies = left.join(slices, key, "left").withColumn("_slice", F.expr("explode(sequence(0, nvl(_slices, 1) - 1))"))
-    joined = copies.join(salted, [key, "_slice"], how)
-    # A hot key has matches, so a slice of it that received none must not add a row of nulls.
-    return joined.where("_slices IS NULL OR _matched").drop("_slices", "_slice", "_matched")
+    schema = f"{quote(key)} {dict(right.dtypes)[key]}, _slices int, _salted string"
+    slices = F.broadcast(local_frame(left.sparkSession, plan, schema))
+
+    def sliced(rows: DataFrame, side: str) -> DataFrame:
+        # The partition number spreads exact copies too, and a retried task computes the same salt.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *map(quote, rows.columns)), "_slices")
+        salted = rows.join(slices, key, "left").withColumn("_slice", F.when(F.col("_salted") == side, salt))
+        own_or_all = F.expr("sequence(nvl(_slice, 0), coalesce(_slice, _slices - 1, 0))")
+        return salted.withColumn("_slice", F.explode(own_or_all))
+
+    matches = sliced(right, "right").drop("_slices", "_salted").withColumn("_matched", F.lit(True))
+    joined = sliced(left, "left").join(matches, [key, "_slice"], how)
+    # A key that is hot on the right has matches, so a slice of it that received none must not add a row of nulls.
+    return joined.where("NOT _salted <=> 'right' OR _matched").drop("_slices", "_salted", "_slice", "_matched")
+
+
+def _hot_products(frames: Sequence[DataFrame], key: str) -> dict[object, list[int]]:
+    """The keys of the first frame whose rows multiply to too many for one task, with their count in each frame."""
+    keys = union_all(frame.select(key, F.lit(position).alias("_frame")) for position, frame in enumerate(frames))
+    counts = F.array(*(F.count_if(F.col("_frame") == position) for position in range(len(frames))))
+    counted = keys.where(F.col(key).isNotNull()).groupBy(key).agg(counts.alias("_counts")).where("_counts[0] > 0")
+    product = F.expr("aggregate(_counts, 1D, (product, n) -> product * greatest(n, 1))")
+    return dict(counted.where(product > ROWS_PER_SLICE).orderBy(product.desc(), key).limit(MAX_SPREAD).collect())
+
+
+def _slices(n_rows: int, rows_per_slice: int) -> int:
+    return min(-(-n_rows // rows_per_slice), MAX_SPREAD)

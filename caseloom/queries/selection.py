@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.frames import Tables, cached, local_frame, per_table
+from caseloom.functions.sql import quote
 from caseloom.operators import columns, correlation, joins, pruning, screening
 from caseloom.operators.folds import FOLD, stratified_group_folds
 from caseloom.operators.profiles import category_frequencies
@@ -48,7 +49,7 @@ def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheaper screen of the static features for correlated pairs, in which NaN and infinity count as missing."""
+    """The static features' correlated pairs in single precision, where NaN and infinity count as missing."""
     features = _static_features(Catalog.at(data_dir, BASE, *STATIC_TABLES).read(spark))
     candidates = pruning.pruning_candidates(features)
     pairs = correlation.correlated_pairs(columns.finite_numbers(features, candidates), candidates, approximate=True)
@@ -95,8 +96,10 @@ def prune_correlated_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications' pruned numeric block beside their untouched categorical block."""
-    numeric, categorical = columns.split_by_type(columns.mark_categoricals(read_table(spark, data_dir, "static_0")))
-    return joins.combine_feature_blocks(pruning.prune_correlated(numeric).apply(numeric), categorical)
+    applications = columns.mark_categoricals(read_table(spark, data_dir, "static_0"))
+    numeric, _ = columns.split_by_type(applications)
+    kept = pruning.prune_correlated(numeric).apply(numeric).columns
+    return applications.select(*map(quote, [*kept, *columns.categorical_columns(applications)]))
 
 
 def _static_features(tables: Tables) -> DataFrame:

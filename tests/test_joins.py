@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseloom.operators.joins import ROWS_PER_SLICE, hot_keys, merge_tables, spread_join
+from caseloom.queries import selection
 from caseloom.sources.catalog import Catalog
 from tests.helpers import assert_rows, physical_plan
 
@@ -66,3 +67,21 @@ def test_merging_finds_and_spreads_a_hot_key_by_itself(spark, frame):
     merged = merge_tables(spark.range(1, 4).toDF("case_id"), {"hot": hot, "plain": plain}, repeated_keys=True)
     assert "_slice" in physical_plan(merged)
     assert_rows(merged.groupBy(merged.columns).count(), [(1, "same", 7, many), (2, None, 8, 1), (3, None, None, 1)])
+
+
+def test_a_key_whose_rows_multiply_is_shared_among_tasks_through_all_joins(spark, configured):
+    repeating = {name: spark.range(3000).selectExpr("1L AS case_id", f"id AS {name}") for name in "ab"}
+    plain = spark.range(5).selectExpr("id AS case_id", "id AS c")
+    with configured(NO_BROADCAST):
+        merged = merge_tables(spark.range(9).toDF("case_id"), {**repeating, "c": plain}, repeated_keys=True)
+        tasks = merged.select(F.spark_partition_id().alias("task"))
+        loads = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert sum(loads) == 3000 * 3000 + 8
+    assert max(loads) < sum(loads) / 3
+
+
+def test_blocks_of_one_table_are_combined_without_a_shuffle(spark, data_dir):
+    combined = selection.combine_feature_blocks(spark, data_dir)
+    is_text = [dtype == "string" for _, dtype in combined.dtypes]
+    assert is_text == sorted(is_text) and any(is_text)
+    assert "Exchange" not in physical_plan(combined)
