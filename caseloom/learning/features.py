@@ -13,8 +13,9 @@ from caseloom.functions.sql import NUMBER_LIKE, TEXT, array_of, columns_of, quot
 from caseloom.sinks.records import Record
 
 # MLlib's trees take finite numbers only, so values are clamped to this magnitude. A missing value
-# goes to the lower end, where a split can set it apart from real ones, seen in training or not.
+# goes below all of them, where a split can set it apart from real ones, even from minus infinity.
 LARGEST = 1e300
+MISSING = -1.5e300
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,8 @@ def training_frame(frame: DataFrame, roles: FeatureRoles) -> DataFrame:
 
 def feature_vector(columns: Sequence[str], n_categories: Mapping[str, int], name: str) -> Column:
     """The columns as one vector; those in ``n_categories`` are declared to hold unordered codes."""
-    finite = [f"least(greatest({nan_as_null(quote(column))}, -{LARGEST}D), {LARGEST}D)" for column in columns]
+    numbers = [nan_as_null(quote(column)) for column in columns]
+    finite = [f"IF({x} IS NULL, {MISSING}D, least(greatest({x}, -{LARGEST}D), {LARGEST}D))" for x in numbers]
     attributes = {}
     for index, column in enumerate(columns):
         if column in n_categories:

@@ -9,7 +9,7 @@ from caseloom.frames import local_frame
 from caseloom.learning.classifier import Classifier, fit_classifier
 from caseloom.learning.features import FeatureRoles, feature_vector, training_frame
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
-from caseloom.learning.trees import CHANCES, VECTOR, auc_by_size, first_trees, grow_trees
+from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees
 from tests.helpers import INF, NAN, assert_rows, auc_by_pairs
 
 CASES = "case_id long, target int, amount double, flag boolean, nothing double, kind string"
@@ -58,7 +58,7 @@ def test_early_stopping_needs_a_strict_improvement(aucs, patience, length, best)
 
 
 def test_only_a_learner_with_patience_starts_small():
-    assert INDEXED.attempts() == [500, 2000]
+    assert INDEXED.attempts() == [125, 500, 2000]
     assert TARGET_ENCODED.limited(2000, patience=5).attempts() == [2000]
 
 
@@ -81,7 +81,7 @@ def test_the_curve_is_the_auc_of_each_cut_model_however_many_sizes_a_job_ranks(s
     rows = train.select("case_id", "target", feature_vector(["amount", "flag"], {}, VECTOR))
     trees = grow_trees(rows, "target", replace(INDEXED, max_depth=3, min_leaf_cases=5, rate=0.5), 3)
     scored = [first_trees(spark, trees, size).transform(rows).collect() for size in (1, 2, 3)]
-    expected = [auc_by_pairs((row.target, row[CHANCES][1]) for row in cases) for cases in scored]
+    expected = [auc_by_pairs((row.target, row[MARGINS][1]) for row in cases) for cases in scored]
     assert len(set(expected)) == 3
     assert list(auc_by_size(trees, rows, ROLES, sizes_per_job=2)) == pytest.approx(expected, abs=1e-12)
 
@@ -112,6 +112,25 @@ def test_one_class_and_no_categories_still_give_a_model(train, learner):
     assert model.predict(train).first().probability < 0.5
 
 
+def test_a_signal_in_the_rarest_of_200_categories_is_learned(frame):
+    kinds = [f"common {n}" for n in range(40)] * 20 + [f"rare {n}" for n in range(160)] * 3
+    rows = [(n, int("rare" in kind and kind[-1] in "0369"), None, None, None, kind) for n, kind in enumerate(kinds)]
+    model = fit_classifier(frame(rows, CASES), FeatureRoles([], ["kind"]), INDEXED.limited(1))
+    assert auc_by_pairs(model.predict(frame(rows, CASES), keep=["target"]).collect()) == 1
+
+
+def test_minus_infinity_is_told_from_a_missing_value(frame):
+    cases = frame([(n, n % 2, -INF if n % 2 else None, None, None, None) for n in range(200)], CASES)
+    model = fit_classifier(cases, FeatureRoles(["amount"], []), INDEXED.limited(1))
+    assert auc_by_pairs(model.predict(cases, keep=["target"]).collect()) == 1
+
+
+def test_probabilities_average_to_the_training_rate(model, train):
+    rate, chance = model.predict(train).selectExpr("avg(target)", "avg(probability)").first()
+    # Target statistics are ordered in training and whole in scoring, so there the two agree less closely.
+    assert chance == pytest.approx(rate, abs=1e-4 if model.learner.encoding == "codes" else 0.01)
+
+
 def test_training_needs_cases(train):
     with pytest.raises(ValueError, match="at least one training case"):
         fit_classifier(train.limit(0), ROLES, INDEXED)
