@@ -14,6 +14,9 @@ from caseloom.functions.sql import FLOATING, INTEGRAL, array_of, constant, liter
 # A HyperLogLog sketch of 2**14 buckets takes 8 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# The tasks' sketches are merged in this many lanes first, so that no reducer gets them all.
+SKETCH_LANES = 1024
+
 # Between them, these types hold any value without loss, and numbers and dates without formatting.
 SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
 
@@ -85,15 +88,20 @@ def approx_cardinality_profile(frame: DataFrame, bits: int = SKETCH_BITS) -> Dat
 
     Values are hashed first, which makes null, NaN and empty text count as one value each.
     """
-    return per_column(
-        frame,
-        frame.columns,
-        lambda column: {
-            "n_rows": "count(1)",
-            "has_null": f"count({quote(column)}) < count(1)",
-            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quote(column)}), {bits}))",
-        },
+
+    def measures(column: str) -> dict[str, str]:
+        return {**null_counts(column), "sketch": f"hll_sketch_agg(xxhash64({quote(column)}), {bits})"}
+
+    in_lanes = frame.withColumn("_lane", F.spark_partition_id() % SKETCH_LANES)
+    sketches = per_column(in_lanes, frame.columns, measures, by=["_lane"]).drop("_lane")
+    # Sketches of no rows give every column a result even if the frame is empty.
+    merged = sketches.union(per_column(frame.limit(0), frame.columns, measures)).groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("n_null") > 0).alias("has_null"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
     )
+    place = F.expr(f"array_position({array_of(map(literal, frame.columns), 'string')}, column_name)")
+    return merged.repartition(1).sortWithinPartitions(place)
 
 
 def approx_percentiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:

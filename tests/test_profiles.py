@@ -159,3 +159,11 @@ def test_audits_report_empty_tables_too(tables):
         ("empty_1", 1, 1, 0, 0, None, 0.0),
     ]
     assert_rows(audits.coverage_by_week(cases, histories), coverage)
+
+
+def test_gaps_and_weekly_null_ratios_of_a_small_table(frame):
+    cases = frame([(1, 0), (2, 0), (3, 1), (4, 1)], "case_id long, WEEK_NUM long")
+    tables = {"t": frame([(1, NAN), (2, 1.0), (3, None), (9, 2.0)], "case_id long, x double")}
+    assert_rows(audits.gaps_after_join(cases, tables), [("x", "t", 4, 1, 2, 1, 0.5, False)])
+    weekly = audits.null_drift(cases, tables).select("WEEK_NUM", "n_rows", "null_ratio", "flips")
+    assert_rows(weekly, [(0, 2, 0.0, False), (1, 1, 1.0, True)])
