@@ -152,6 +152,10 @@ class KeyedTable(Table):
         if len(layers) > self.max_layers:
             self.write(self.read(), notes)
 
+    def _write_files(self, frame: DataFrame) -> list[str]:
+        # In key order, Parquet's statistics let a read of some keys skip the pages of all others.
+        return super()._write_files(frame.sortWithinPartitions(*self.key))
+
 
 def write_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
     """Store several tables side by side, each under its name, and return them as stored."""

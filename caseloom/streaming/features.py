@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from caseloom.conventions import CASE_ID
-from caseloom.frames import local_frame
+from caseloom.frames import cached, local_frame
 from caseloom.operators.columns import relative_days
+from caseloom.operators.joins import key_range
 from caseloom.operators.rollup import ROW_COUNT, roll_up
 from caseloom.sinks.tables import KeyedTable
-from caseloom.streaming.runs import StreamRun, upsert_changes
+from caseloom.streaming.runs import StreamRun, start, upsert_changes
 
 
 def maintain_rollup(history: DataFrame, folder: str, every: str | None = None) -> StreamRun:
@@ -22,7 +23,8 @@ def maintain_rollup(history: DataFrame, folder: str, every: str | None = None) -
 def maintain_case_features(cases: DataFrame, history: DataFrame, folder: str, every: str | None = None) -> StreamRun:
     """Keep a model-ready table of the fixed ``cases`` current, with dates as days from the decision.
 
-    It starts with null features for every case. Rows of unknown cases add nothing.
+    It starts with null features for every case. Rows of unknown cases add nothing. A batch reads only
+    the range of cases that it changes.
     """
     spark = history.sparkSession
     rollups = roll_up(history, with_count=True)
@@ -30,4 +32,10 @@ def maintain_case_features(cases: DataFrame, history: DataFrame, folder: str, ev
     if not table.exists():
         blank = cases.join(local_frame(spark, [], rollups.schema), CASE_ID, "left").fillna(0, [ROW_COUNT])
         table.write(relative_days(blank))
-    return upsert_changes(relative_days(cases.join(rollups, CASE_ID)), folder, every)
+
+    def publish(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            table.upsert(relative_days(cases.where(key_range(changed)).join(changed, CASE_ID)))
+
+    writer = rollups.writeStream.outputMode("update").foreachBatch(publish)
+    return StreamRun(start(spark, writer, folder, every), table.read)

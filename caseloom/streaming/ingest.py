@@ -12,14 +12,16 @@ from caseloom.operators.joins import attached_names
 from caseloom.streaming.runs import StreamRun, start, upsert_changes
 
 
-def ingest_records(records: DataFrame, folder: str, every: str | None = None) -> StreamRun:
+def ingest_records(records: DataFrame, folder: str, every: str | None = None, many_copies: bool = False) -> StreamRun:
     """Append each record to a Parquet table once, however often or late it is delivered.
 
-    A record is identified by its case and record numbers; only those are kept as state.
+    A record is identified by its case and record numbers; only those are kept as state. Set
+    ``many_copies`` for a feed that repeats single records massively; it costs a pass through Python.
     """
     spark, path = records.sparkSession, f"{folder}/table"
     key = [column for column in (CASE_ID, *ORDINALS) if column in records.columns]
-    writer = _without_nearby_copies(records, key).dropDuplicates(key).writeStream.format("parquet").option("path", path)
+    thinned = _without_nearby_copies(records, key) if many_copies else records
+    writer = thinned.dropDuplicates(key).writeStream.format("parquet").option("path", path)
     return StreamRun(start(spark, writer, folder, every), lambda: spark.read.schema(records.schema).parquet(path))
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from caseloom.conventions import CASE_ID
 from caseloom.frames import Tables, local_frame
-from caseloom.operators.joins import of_cases
+from caseloom.operators.joins import key_range, of_cases
 from caseloom.plans.scoring import Ensemble
 from caseloom.sinks.tables import KeyedTable
-from caseloom.sinks.workspace import checkpointed
+from caseloom.sinks.workspace import fresh_folder
 from caseloom.streaming.runs import StreamRun, start
 
 
@@ -19,14 +19,15 @@ def score_arrivals(cases: DataFrame, sources: Tables, models: str, folder: str,
     """
     spark = cases.sparkSession
     ensemble = Ensemble.load(spark, models)
-    per_case = {
-        name: frame if frame is sources[name] else checkpointed(frame)
-        for name, frame in ensemble.spec.roll_up(sources).items()
-    }
+    per_case = dict(ensemble.spec.roll_up(sources))
+    for name, frame in per_case.items():
+        if frame is not sources[name]:
+            per_case[name] = KeyedTable(spark, fresh_folder(spark, "rollup"), [CASE_ID]).write(frame)
 
     def scores_of(batch: DataFrame) -> DataFrame:
+        nearby = key_range(batch)
         # Spark can broadcast a small batch's ids to these semi-joins, but not to a left join from the batch.
-        needed = {name: of_cases(frame, batch) for name, frame in per_case.items()}
+        needed = {name: of_cases(frame.where(nearby), batch) for name, frame in per_case.items()}
         return ensemble.predict(ensemble.spec.attach(batch.dropDuplicates([CASE_ID]), needed))
 
     table = KeyedTable(spark, f"{folder}/table", [CASE_ID])

@@ -49,7 +49,9 @@ def test_records_are_stored_once_however_late_they_come_again(deliver, folder):
     first = ingest_records(deliver([(1, 0, "2020-01-02")] * 2 + [(1, 1, None)], schema), folder)
     first.finish()
     assert any("rocksdb" in metric for metric in first.query.lastProgress.stateOperators[0].customMetrics)
-    stored = ingest_records(deliver([(1, 1, None), (2, 0, None)], schema, written_at=10**9), folder).finish()
+    assert "Arrow" not in first.query._jsq.explainInternal(False)
+    late = deliver([(1, 1, None), (2, 0, None), (2, 0, None)], schema, written_at=10**9)
+    stored = ingest_records(late, folder, many_copies=True).finish()
     assert_rows(stored, [(1, 0, date(2020, 1, 2)), (1, 1, None), (2, 0, None)])
     with pytest.raises(Exception, match="x_D .* no date: soon"):
         ingest_records(deliver([(3, 0, "soon")], schema), folder).finish()
