@@ -6,11 +6,14 @@ import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseloom.conventions import ORDINALS
 from caseloom.frames import concurrently
+from caseloom.functions.sql import quote
+from caseloom.sinks.tables import Table
 from caseloom.sources.files import Location
-from caseloom.sources.scan import Shards
+from caseloom.sources.scan import ROW_ORDER, Shards
 
 # The tables of a standard export, in the order in which their features are attached.
 STANDARD_TABLES = (
@@ -27,18 +30,24 @@ STANDARD_TABLES = (
     "applprev_2",
 )
 
+WHOLE_OR_SHARDS = "{,.parquet,_[0-9]*}"
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """One input table.
 
     ``pattern`` is a glob below the catalog's root. ``depth`` is ``None`` for the base table, 0 for
-    at most one row per case, 1 for many rows per case and 2 for many per depth-1 record.
+    at most one row per case, 1 for many rows per case and 2 for many per depth-1 record. With
+    ``stored``, ``pattern`` is instead the full path of a :class:`Table`, whose current rows are read.
+    ``order_by`` names the columns that decide which row is last where record numbers can tie.
     """
 
     name: str
     pattern: str
     depth: int | None
+    stored: bool = False
+    order_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.depth not in (None, 0, 1, 2):
@@ -48,14 +57,31 @@ class TableSpec:
     def named(cls, name: str, **given) -> "TableSpec":
         """Fill in what a name implies: the depth it ends in, and one file or numbered shards."""
         digit = re.search(r"_([012])\Z", name)
-        implied = {"pattern": name + "{,.parquet,_[0-9]*}", "depth": int(digit[1]) if digit else None}
-        return cls(name, **{**implied, **given})
+        implied = {"pattern": name + WHOLE_OR_SHARDS, "depth": int(digit[1]) if digit else None}
+        return cls(name, **{**implied, **given, "order_by": tuple(given.get("order_by", ()))})
 
     @property
     def is_history(self) -> bool:
         """Whether a case can have many rows here."""
         return bool(self.depth)
 
+    def locations(self, spark: SparkSession, root: str) -> list[Location]:
+        """The files and folders that hold the table; having none is an error.
+
+        The default pattern takes one whole file or shards named ``<name>_<digits>``, but not both.
+        """
+        if self.stored:
+            return [Location(spark, folder) for folder in Table(spark, self.pattern).folders()]
+        glob = Location(spark, root) / self.pattern
+        found = glob.matches()
+        if self.pattern == self.name + WHOLE_OR_SHARDS:
+            found = [match for match in found if re.fullmatch(r"(_\d+)?(\.parquet)?", match.name[len(self.name) :])]
+            if len(found) > 1 and any(match.name.removesuffix(".parquet") == self.name for match in found):
+                raise ValueError(f"table {self.name} is there more than once: {[match.name for match in found]}")
+        if not found:
+            raise FileNotFoundError(f"table {self.name}: no file matches {glob.path}")
+        return found
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -88,6 +114,11 @@ class Catalog:
         """Write this catalog to a new JSON configuration file."""
         Location(spark, path).publish_text(json.dumps(asdict(self), indent=2))
 
+    def with_table(self, table: TableSpec, after: str) -> "Catalog":
+        """This catalog with one more table, attached directly after the named one."""
+        place = [listed.name for listed in self.tables].index(after) + 1
+        return Catalog(self.root, (*self.tables[:place], table, *self.tables[place:]))
+
     @property
     def base(self) -> TableSpec:
         """The table that defines the cases."""
@@ -112,10 +143,7 @@ class Catalog:
         """Find every table's files; a table without any is reported by name."""
 
         def shards_of(table: TableSpec) -> tuple[str, Shards]:
-            try:
-                return table.name, Shards.find(spark, self._glob(spark, table).path)
-            except FileNotFoundError as error:
-                raise FileNotFoundError(f"table {table.name}: {error}") from None
+            return table.name, Shards.at(spark, [match.path for match in table.locations(spark, self.root)])
 
         return dict(concurrently(spark, shards_of, self.tables))
 
@@ -139,16 +167,15 @@ class Catalog:
             shards = found[table.name]
             numbered = all(ORDINALS[0] in scan.columns for scan in shards.scans)
             tables[table.name] = shards.typed(with_row_order=table.is_history and (by_file or not numbered))
+            if table.order_by and not by_file:
+                tables[table.name] = tables[table.name].withColumn(ROW_ORDER, F.struct(*map(quote, table.order_by)))
         return tables
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A digest that changes when a table is listed differently or its files change."""
-        files = [(match.path, match.stamp()) for table in self.tables for match in self._glob(spark, table).matches()]
+        files = [(match.path, match.stamp()) for table in self.tables for match in table.locations(spark, self.root)]
         return hashlib.sha256(json.dumps([asdict(self), files]).encode()).hexdigest()
 
-    def _glob(self, spark: SparkSession, table: TableSpec) -> Location:
-        return Location(spark, self.root) / table.pattern
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One named table of a folder, typed by column name."""

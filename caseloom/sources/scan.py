@@ -32,6 +32,11 @@ class Shards:
         paths = [match.path for match in Location(spark, pattern).matches()]
         if not paths:
             raise FileNotFoundError(f"no file matches {pattern}")
+        return cls.at(spark, paths)
+
+    @classmethod
+    def at(cls, spark: SparkSession, paths: list[str]) -> "Shards":
+        """The shards at some paths of equal folder depth."""
         return cls(tuple(paths), tuple(_scans_by_schema(spark, paths)))
 
     def stored(self) -> DataFrame:

@@ -91,3 +91,13 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     assert catalog.fingerprint(spark) == before
     write_parquet(tmp_path / "a_1_1.parquet", case_id=[2])
     assert catalog.fingerprint(spark) != before
+
+
+def test_stray_files_are_left_out_and_a_whole_file_beside_shards_is_refused(spark, tmp_path):
+    for name in ("a_0", "a_0_2023_backup"):
+        write_parquet(tmp_path / f"{name}.parquet", case_id=[1])
+    catalog = Catalog.at(str(tmp_path), "a_0")
+    assert_rows(catalog.read(spark)["a_0"], [(1,)])
+    write_parquet(tmp_path / "a_0_7.parquet", case_id=[1])
+    with pytest.raises(ValueError, match="more than once"):
+        catalog.read(spark)
