@@ -1,6 +1,6 @@
 """The outcome of feature selection, kept so that later cases get exactly the same columns."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from caseloom.operators.rollup import Summary, roll_up
 from caseloom.operators.screening import CORRELATED, KEPT
 from caseloom.sinks.records import Record
 
+UNPAIRED = "unpaired"
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -66,11 +68,12 @@ class FeatureSpec:
         """The table that each kept feature comes from."""
         return {feature.name: feature.table for feature in self.kept}
 
-    def pruned(self, lost_to: Mapping[str, str]) -> "FeatureSpec":
-        """This choice without the features that lost to a correlated one."""
+    def pruned(self, lost_to: Mapping[str, str], unpaired: Collection[str] = ()) -> "FeatureSpec":
+        """This choice without the features that lost to a correlated one, or that go for having no such partner."""
+        fates = dict.fromkeys(unpaired, UNPAIRED) | dict.fromkeys(lost_to, CORRELATED)
         features = (
-            replace(feature, fate=CORRELATED, lost_to=lost_to[feature.name]) if feature.name in lost_to else feature
-            for feature in self.features
+            replace(old, fate=fates[old.name], lost_to=lost_to.get(old.name)) if old.name in fates else old
+            for old in self.features
         )
         return replace(self, features=tuple(features))
 

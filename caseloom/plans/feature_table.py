@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from caseloom.conventions import CASE_ID
 from caseloom.frames import Tables, cached, concurrently
 from caseloom.operators.columns import relative_days
-from caseloom.operators.joins import attached_names, of_cases
+from caseloom.operators.joins import attached_names, key_range, of_cases
 from caseloom.operators.rollup import Summary, family_summaries, ordinal_summaries, roll_up
 from caseloom.operators.screening import DEFAULT_RULES, KEPT, ColumnRules, column_fates
 from caseloom.plans.feature_spec import Feature, FeatureSpec
 from caseloom.sinks.tables import Table
 from caseloom.sources.catalog import Catalog
 
+PRUNING_RULES = ("none", "most_distinct", "first", "only_correlated")
+
 
 @dataclass(frozen=True)
 class BuildOptions:
@@ -27,13 +29,19 @@ class BuildOptions:
 
     ``ordinals`` adds each history's highest and last record numbers. ``prefix_tables`` names
     features ``<table>__<column>``. ``file_order`` takes last values from the physically last row
-    even where there are record numbers.
+    even where there are record numbers. ``pruning`` says which of two correlated columns a training
+    table keeps: both, the more varied, or the first; ``only_correlated`` also drops those in no pair.
     """
 
     rules: ColumnRules = DEFAULT_RULES
     ordinals: bool = False
     prefix_tables: bool = False
     file_order: bool = False
+    pruning: str = "most_distinct"
+
+    def __post_init__(self) -> None:
+        if self.pruning not in PRUNING_RULES:
+            raise ValueError(f"pruning must be one of {PRUNING_RULES}, not {self.pruning!r}")
 
 
 DEFAULT_OPTIONS = BuildOptions()
@@ -154,8 +162,13 @@ def apply_feature_spec(
 ) -> FeatureTable:
     """The features that an earlier build chose, for a catalog's cases or those that meet ``only``.
 
-    Nothing is measured here, so one case's data can't affect another's row.
+    Nothing is measured here, so one case's data can't affect another's row. Of all tables, only the
+    chosen cases' range of ids is read.
     """
     tables = catalog.read_ordered(spark, spec.file_order)
     cases = tables[catalog.base.name]
-    return FeatureTable(spec.attach(cases if only is None else cases.where(only), spec.roll_up(tables)), spec)
+    if only is not None:
+        cases = cases.where(only)
+        nearby = key_range(cases)
+        tables = {name: frame.where(nearby) for name, frame in tables.items()}
+    return FeatureTable(spec.attach(cases, spec.roll_up(tables)), spec)

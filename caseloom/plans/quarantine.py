@@ -30,6 +30,12 @@ class Admission:
         accepted = self.accepted.withColumn(STATUS, F.lit(ACCEPTED))
         return accepted.unionByName(cast_by_convention(self.quarantined, strict=False))
 
+    def counts_by_case(self) -> DataFrame:
+        """Each case's ``n_accepted`` and ``n_quarantined`` rows."""
+        accepted = F.col(STATUS) == ACCEPTED
+        counts = F.count_if(accepted).alias("n_accepted"), F.count_if(~accepted).alias("n_quarantined")
+        return self.ledger().groupBy(CASE_ID).agg(*counts)
+
 
 def row_status(feed: DataFrame) -> Column:
     """Why a row of the feed can't be admitted, or ``accepted``."""

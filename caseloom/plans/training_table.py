@@ -49,8 +49,25 @@ def selected_features(
             yield FeatureTable(candidates, features.spec)
             return
         with cached(candidates):
-            pruning = prune_correlated(candidates, rules=options.rules)
-            yield FeatureTable(pruning.apply(candidates), features.spec.pruned(pruning.lost_to))
+            yield pruned(FeatureTable(candidates, features.spec), options)
+
+
+def pruned(features: FeatureTable, options: BuildOptions) -> FeatureTable:
+    """Features with relative dates, without those that the options' pruning rule drops."""
+    if options.pruning == "none":
+        return features
+    keep = "most_distinct" if options.pruning == "most_distinct" else "first"
+    choice = prune_correlated(features.frame, rules=options.rules, keep=keep)
+    frame = choice.apply(features.frame, only_correlated=options.pruning == "only_correlated")
+    return FeatureTable(frame, features.spec.pruned(choice.lost_to, set(choice.kept()) - set(frame.columns)))
+
+
+def store_training_table(features: FeatureTable, path: str, recipe: dict | None = None) -> TrainingTable:
+    """Store selected features with their roles and fates, and with the ``recipe`` by which they can be recognized."""
+    spark, roles = features.frame.sparkSession, FeatureRoles.of(features.frame)
+    notes = {"roles": asdict(roles), "spec": features.spec.to_dict(), "recipe": recipe}
+    Table(spark, path).write(features.frame, notes)
+    return TrainingTable.load(spark, path)
 
 
 def build_training_table(
@@ -74,6 +91,4 @@ def build_training_table(
         if table.notes().get("recipe") == recipe:
             return TrainingTable.load(spark, path)
     with selected_features(spark, catalog, options, only, prune) as features:
-        roles = FeatureRoles.of(features.frame)
-        table.write(features.frame, {"roles": asdict(roles), "spec": features.spec.to_dict(), "recipe": recipe})
-    return TrainingTable.load(spark, path)
+        return store_training_table(features, path, recipe)

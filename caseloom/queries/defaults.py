@@ -3,6 +3,10 @@
 BASE = "case_base"
 STATIC_TABLES = ("static_cb_0", "static_0")
 
+# A feed outside the catalog. Its record numbers repeat, so further columns decide which row is last.
+UNCHECKED_FEED = "tax_registry_c_1"
+FEED_ORDER = ("num_group1", "levied_D", "levy_A", "levypayer_M")
+
 # Cases from this week on stand for applications that arrive after columns and models were chosen.
 FIRST_NEW_WEEK = 78
 IS_PAST = f"WEEK_NUM < {FIRST_NEW_WEEK}"

@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.conventions import CASE_ID
 from caseloom.frames import local_frame, settled
 from caseloom.functions.sql import NUMBER_LIKE, TEMPORAL, TEXT, array_of, is_one_of, quote
 from caseloom.learning import features as learner_input
@@ -12,14 +13,16 @@ from caseloom.operators import correlation
 from caseloom.operators.auc import rank_by_auc
 from caseloom.operators.audits import gaps_after_join
 from caseloom.operators.columns import relative_days
+from caseloom.operators.drift import population_stability
 from caseloom.operators.pruning import prune_correlated, pruning_candidates
 from caseloom.operators.screening import KEPT
 from caseloom.plans import feature_table, training_table
 from caseloom.plans.feature_spec import FeatureSpec
-from caseloom.plans.feature_table import FeatureBuild
-from caseloom.queries.defaults import BASE, IS_NEW, IS_PAST, STATIC_TABLES
+from caseloom.plans.feature_table import BuildOptions, FeatureBuild
+from caseloom.plans.quarantine import ingest_with_quarantine
+from caseloom.queries.defaults import BASE, FEED_ORDER, IS_NEW, IS_PAST, STATIC_TABLES, UNCHECKED_FEED
 from caseloom.sinks.workspace import fresh_folder
-from caseloom.sources.catalog import Catalog
+from caseloom.sources.catalog import Catalog, TableSpec
 
 CREDIT_HISTORY = (BASE, "static_0", "applprev_1", "credit_bureau_a_1", "credit_bureau_a_2")
 
@@ -39,6 +42,24 @@ def build_feature_table(spark: SparkSession, data_dir: str, output: str | None =
     return as_lists(table.frame, table.spec, FEATURE_LISTS)
 
 
+def build_feature_table_file_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the wide table with every last value taken from the case's physically last row."""
+    path, options = output or fresh_folder(spark, "features"), BuildOptions(file_order=True)
+    table = feature_table.build_feature_table(spark, Catalog.at(data_dir), path, options)
+    return as_lists(table.frame, table.spec, FEATURE_LISTS)
+
+
+def build_with_quarantined_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the wide table with the unchecked tax feed's good rows as a twelfth source; count its rows by case."""
+    folder = output or fresh_folder(spark, "features-with-feed")
+    admission = ingest_with_quarantine(Catalog.at(data_dir, UNCHECKED_FEED).read_stored(spark)[UNCHECKED_FEED], folder)
+    feed = TableSpec.named(UNCHECKED_FEED, pattern=f"{folder}/accepted", stored=True, order_by=FEED_ORDER)
+    catalog = Catalog.at(data_dir).with_table(feed, after="tax_registry_b_1")
+    table = feature_table.build_feature_table(spark, catalog, f"{folder}/features")
+    counts = admission.counts_by_case()
+    return as_lists(table.frame.join(counts, CASE_ID, "left").fillna(0, counts.columns[1:]), table.spec, FEATURE_LISTS)
+
+
 def build_feature_table_from_config(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a configuration file that lists the credit-history tables, and store the features that it asks for."""
     config = f"{fresh_folder(spark, 'config')}/credit_history.json"
@@ -125,6 +146,17 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         return settled(rank_by_auc(numbers, pruning_candidates(numbers)))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved between past and new cases."""
+    with FeatureBuild(spark, Catalog.at(data_dir)).assembled() as table:
+        features = relative_days(table.frame)
+        roles = learner_input.FeatureRoles.of(features)
+        rows = population_stability(features, roles.numeric, roles.categorical, F.expr(IS_NEW)).collect()
+    source = table.spec.source_tables()
+    schema = "feature string, source_table string, n_bins int, psi double"
+    return local_frame(spark, [(name, source[name], n_bins, psi) for name, n_bins, psi in rows], schema)
+
+
 def as_lists(frame: DataFrame, spec: FeatureSpec, layout: Mapping[str, tuple[str, Collection[str]]]) -> DataFrame:
     """A wide table's case columns, then all candidate features in lists, with null for each dropped one."""
     kept = {feature.name for feature in spec.kept}

@@ -17,6 +17,8 @@ _IS_PAST = "case_id IN (SELECT case_id FROM case_base WHERE WEEK_NUM < 78)"
 
 FEATURE_TABLE = f"WITH {feature_cells(SOURCES)} {_AS_LISTS} GROUP BY ALL"
 
+FEATURE_TABLE_IN_FILE_ORDER = f"WITH {feature_cells(SOURCES, file_order=True)} {_AS_LISTS} GROUP BY ALL"
+
 CREDIT_HISTORY_FEATURES = f"""
     WITH {feature_cells(["static_0", "applprev_1", "credit_bureau_a_1", "credit_bureau_a_2"])}
     {_AS_LISTS} GROUP BY ALL"""
@@ -76,3 +78,24 @@ FEATURE_AUC_RANKING = f"""
     SELECT feature, n_cases, n_positive, auc,
         (row_number() OVER (ORDER BY round(abs(auc - 0.5), 9) DESC NULLS LAST, feature))::INT AS strength_rank
     FROM ({auc(f"SELECT feature, target, round(x, 6) AS score FROM ({_KEPT_NUMBERS})", "feature")})"""
+
+FEATURE_DRIFT = f"""
+    WITH {feature_cells(SOURCES)},
+    kept AS MATERIALIZED (
+        SELECT feature, source_table, WEEK_NUM >= 78 AS is_new, round(x, 6) AS x, as_text
+        FROM wide WHERE fate = 'kept'),
+    sorted AS (SELECT feature, list(x ORDER BY x) AS xs FROM kept WHERE NOT is_new AND NOT isnan(x) GROUP BY 1),
+    deciles AS (SELECT feature, [xs[(len(xs) * k + 9) // 10] FOR k IN range(1, 10)] AS borders FROM sorted),
+    bins AS (
+        SELECT feature, source_table, count(*) FILTER (NOT is_new) AS n_past, count(*) FILTER (is_new) AS n_new
+        FROM (
+            SELECT *, CASE WHEN isnan(x) THEN -1
+                WHEN x IS NOT NULL THEN coalesce(len([b FOR b IN borders IF b < x]), 0) END AS bin
+            FROM kept LEFT JOIN deciles USING (feature))
+        GROUP BY feature, source_table, as_text, bin),
+    shares AS (
+        SELECT *, (n_past + 0.5) / sum(n_past + 0.5) OVER own AS p, (n_new + 0.5) / sum(n_new + 0.5) OVER own AS q
+        FROM bins WINDOW own AS (PARTITION BY feature))
+    SELECT feature, source_table, count(*)::INT AS n_bins,
+        IF(sum(n_past) > 0 AND sum(n_new) > 0, sum((q - p) * ln(q / p)), NULL) AS psi
+    FROM shares GROUP BY ALL"""

@@ -10,11 +10,10 @@ from caseloom.operators.audits import table_extents
 from caseloom.operators.profiles import cast_failures, text_to_convert
 from caseloom.operators.rollup import family_summaries, roll_up
 from caseloom.plans import quarantine
-from caseloom.queries.defaults import BASE
+from caseloom.queries.defaults import BASE, UNCHECKED_FEED
 from caseloom.sinks.workspace import fresh_folder
 from caseloom.sources.catalog import Catalog, read_table
 
-UNCHECKED_FEED = "tax_registry_c_1"
 
 # The tables whose suppliers deliver some numbers or dates as text.
 TEXT_SUPPLIERS = (

@@ -1,8 +1,7 @@
 """Training, validating and applying the boosted classifiers.
 
-These queries are trial runs: they boost only briefly unless they are given other learners. Pass
-``caseloom.learning.learners.LEARNERS`` or its members for the full schedule of up to 2,000 trees,
-which the jobs in ``caseloom.plans`` and the command line use by default.
+Models grow up to 2,000 trees, and the indexed learner stops 100 trees after its best. For a quick
+trial, pass learners with a shorter schedule, such as ``INDEXED.limited(20, patience=5)``.
 """
 
 from collections.abc import Sequence
@@ -13,24 +12,23 @@ from pyspark.sql import functions as F
 from caseloom.conventions import CASE_ID, LABEL
 from caseloom.frames import local_frame
 from caseloom.learning.classifier import PROBABILITY, Classifier, fit_classifier
-from caseloom.learning.learners import INDEXED, TARGET_ENCODED, Learner
+from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, Learner
+from caseloom.operators.auc import roc_auc
 from caseloom.operators.folds import FOLD, fold_split, stratified_group_folds
 from caseloom.plans import validation
+from caseloom.plans.calibration import calibration_by_category
 from caseloom.plans.out_of_time import validate_out_of_time
-from caseloom.plans.scoring import score_cases
+from caseloom.plans.scoring import Ensemble, score_cases
 from caseloom.plans.training_table import TrainingTable, build_training_table
-from caseloom.plans.tuning import tune_boosting
+from caseloom.plans.tuning import compare_pruning, tune_boosting
 from caseloom.queries.defaults import BASE, IS_NEW, IS_PAST, STATIC_TABLES
+from caseloom.sinks.tables import Table
 from caseloom.sinks.workspace import fresh_folder
 from caseloom.sources.catalog import Catalog
 
-BRIEF_TARGET_ENCODED = TARGET_ENCODED.limited(6)
-BRIEF_INDEXED = INDEXED.limited(6, patience=3)
-BRIEF_LEARNERS = (BRIEF_TARGET_ENCODED, BRIEF_INDEXED)
-
 
 def cross_validate(
-    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = BRIEF_LEARNERS
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = LEARNERS
 ) -> DataFrame:
     """From the raw tables to each learner's AUC on five week-grouped folds, keeping all models."""
     folder = output or fresh_folder(spark, "cross-validation")
@@ -38,7 +36,7 @@ def cross_validate(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = BRIEF_LEARNERS
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = LEARNERS
 ) -> DataFrame:
     """Features and source tables, ranked by how much the cross-validated models rely on them.
 
@@ -50,24 +48,25 @@ def feature_importance(
 
 
 def train_boosted_indexed(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = BRIEF_INDEXED
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = INDEXED
 ) -> DataFrame:
     """Each case's held-out default probability from trees that split on the static features' categories."""
     return _held_out_probabilities(spark, data_dir, output or fresh_folder(spark, "indexed"), learner)
 
 
 def train_boosted_target_encoded(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = BRIEF_TARGET_ENCODED
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = TARGET_ENCODED
 ) -> DataFrame:
     """Each case's held-out default probability from trees that see categories as label statistics."""
     return _held_out_probabilities(spark, data_dir, output or fresh_folder(spark, "target-encoded"), learner)
 
 
 def best_iteration(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = BRIEF_INDEXED
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = INDEXED
 ) -> DataFrame:
     """The first fold's AUC after each tree until the early stop. The model is saved at its best size."""
-    _, model = _first_fold_model(spark, data_dir, output or fresh_folder(spark, "early-stop"), learner)
+    folder = output or fresh_folder(spark, "early-stop")
+    _, model = _first_fold_model(static_training_table(spark, data_dir, folder), folder, learner)
     return local_frame(
         spark,
         [
@@ -79,17 +78,50 @@ def best_iteration(
 
 
 def predict_probability(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = BRIEF_INDEXED
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = INDEXED
 ) -> DataFrame:
     """Every case's default probability from a model that was saved and loaded, beside that from before saving."""
     folder = output or fresh_folder(spark, "saved-model")
-    cases, model = _first_fold_model(spark, data_dir, folder, learner)
+    cases, model = _first_fold_model(static_training_table(spark, data_dir, folder), folder, learner)
     scored = Classifier.load(spark, f"{folder}/model").predict(cases.withColumn("held_out", F.col(FOLD) == 0))
     return model.predict(scored, keep=[CASE_ID, LABEL, "held_out", PROBABILITY], output="probability_before")
 
 
+def train_full_length(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = INDEXED
+) -> DataFrame:
+    """From the raw tables to one saved model whose size the first fold chooses, and every case's probability."""
+    folder = output or fresh_folder(spark, "full-length")
+    cases, model = _first_fold_model(validation.training_table_in(spark, Catalog.at(data_dir), folder), folder, learner)
+    Table(spark, f"{folder}/curve").write(local_frame(spark, enumerate(model.curve, 1), "boost_round int, auc double"))
+    saved = Classifier.load(spark, f"{folder}/model")
+    scored = saved.predict(cases.withColumn("held_out", F.col(FOLD) == 0), keep=[CASE_ID, LABEL, "held_out"])
+    stored = Table(spark, f"{folder}/probabilities").write(scored)
+    auc = F.lit(roc_auc(stored.where("held_out"), PROBABILITY).first().auc).cast("double")
+    return stored.withColumns({"best_round": F.lit(saved.best_round), "n_rounds": F.lit(len(saved.curve)), "auc": auc})
+
+
+def category_calibration_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = LEARNERS
+) -> DataFrame:
+    """Predicted beside actual default rates in every category, and how many saved models have a code for it."""
+    folder = output or fresh_folder(spark, "cross-validation")
+    table = validation.training_table_in(spark, Catalog.at(data_dir), folder)
+    probabilities = validation.cross_validate_table(table, folder, learners).probabilities
+    return calibration_by_category(table, validation.CrossValidation(Ensemble.load(spark, folder), probabilities))
+
+
+def compare_pruning_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = INDEXED
+) -> DataFrame:
+    """What each rule for correlated columns keeps, and the fold AUCs of models that use just that."""
+    folder = output or fresh_folder(spark, "pruning-rules")
+    unpruned = build_training_table(spark, Catalog.at(data_dir), f"{folder}/unpruned", prune=False)
+    return compare_pruning(unpruned, folder, learner)
+
+
 def out_of_time_validation(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = BRIEF_INDEXED
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = INDEXED
 ) -> DataFrame:
     """Weekly AUC when each half-year is scored by a model of all earlier ones."""
     folder = output or fresh_folder(spark, "out-of-time")
@@ -97,7 +129,7 @@ def out_of_time_validation(
 
 
 def tune_boosting_params(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = BRIEF_INDEXED
+    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = INDEXED
 ) -> DataFrame:
     """The fold AUCs of two tree depths and two learning rates, with the best setting marked."""
     folder = output or fresh_folder(spark, "tuning")
@@ -106,7 +138,7 @@ def tune_boosting_params(
 
 
 def score_new_cases(
-    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = BRIEF_LEARNERS
+    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = LEARNERS
 ) -> DataFrame:
     """Save both learners' fold models of the past cases, and store the new cases' mean probability from them."""
     folder = output or fresh_folder(spark, "new-scores")
@@ -125,12 +157,9 @@ def _held_out_probabilities(spark: SparkSession, data_dir: str, folder: str, lea
     return result.probabilities.select(CASE_ID, FOLD, LABEL, PROBABILITY)
 
 
-def _first_fold_model(
-    spark: SparkSession, data_dir: str, folder: str, learner: Learner
-) -> tuple[DataFrame, Classifier]:
-    table = static_training_table(spark, data_dir, folder)
+def _first_fold_model(table: TrainingTable, folder: str, learner: Learner) -> tuple[DataFrame, Classifier]:
     cases = stratified_group_folds(table.frame)
     train, valid = fold_split(cases, 0)
     model = fit_classifier(train, table.roles, learner, valid)
-    model.save(spark, f"{folder}/model")
+    model.save(cases.sparkSession, f"{folder}/model")
     return cases, model

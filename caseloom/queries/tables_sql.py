@@ -59,13 +59,13 @@ def stacked(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
-def typed(table: str) -> str:
-    """A subquery of the table, typed by column name."""
+def typed(table: str, *extras: str) -> str:
+    """A subquery of the table, typed by column name, with any further expressions."""
     by_suffix = {"A": "DOUBLE", "P": "DOUBLE", "M": "VARCHAR", "D": "DATE"}
     by_name = {**dict.fromkeys(INTEGERS, "BIGINT"), "date_decision": "DATE"}
     types = {name: by_name.get(name) or by_suffix.get(name[-1]) for name in columns(table)}
     casts = (f"{name}::{dtype} AS {name}" if dtype else f'"{name}"' for name, dtype in types.items())
-    return f"(SELECT {listed(casts)} FROM {table})"
+    return f"(SELECT {listed([*casts, *extras])} FROM {table})"
 
 
 def highest(value: str) -> str:
@@ -73,9 +73,9 @@ def highest(value: str) -> str:
     return f"coalesce(max({value}) FILTER (NOT isnan({value}::DOUBLE)), max({value}))"
 
 
-def summaries(table: str, families: Iterable[str] = ("AP", "D", "M", "TL")) -> dict[str, str]:
+def summaries(table: str, families: Iterable[str] = ("AP", "D", "M", "TL"), order: str = "") -> dict[str, str]:
     """A history's aggregates by output name, in column order."""
-    order = listed(columns(table, "12"))
+    order = order or listed(columns(table, "12"))
     aggregates = {}
     for family in families:
         names = columns(table, family)
@@ -94,8 +94,10 @@ def rolled(rows: str, aggregates: dict[str, str]) -> str:
     return f"SELECT case_id, {listed(f'{sql} AS {name}' for name, sql in aggregates.items())} FROM {rows} GROUP BY 1"
 
 
-def per_case(table: str) -> str:
+def per_case(table: str, file_order: bool = False) -> str:
     """A subquery of a static table, or of a history's rollup."""
+    if file_order and table in HISTORIES:
+        return f"({rolled(typed(table, 'row_number() OVER () AS stored'), summaries(table, order='stored'))})"
     return f"({rolled(typed(table), summaries(table))})" if table in HISTORIES else typed(table)
 
 
@@ -114,7 +116,7 @@ def with_relative_dates(names: Iterable[str]) -> str:
     return listed(f"{days(name)} AS {name}" if kind(name) == "date" else name for name in names)
 
 
-def feature_cells(tables: Iterable[str], judged: str = "true") -> str:
+def feature_cells(tables: Iterable[str], judged: str = "true", file_order: bool = False) -> str:
     """Common table expressions for a build, with one row per case and feature instead of wide rows.
 
     ``cells`` holds each table's own values, ``fates`` each feature's verdict on the ``judged``
@@ -128,7 +130,8 @@ def feature_cells(tables: Iterable[str], judged: str = "true") -> str:
         return f"{{'feature': '{name}', {listed(values)}}}"
 
     cells = (
-        f"SELECT case_id, unnest([{listed(map(cell, feature_names(table)))}], recursive := true) FROM {per_case(table)}"
+        f"SELECT case_id, unnest([{listed(map(cell, feature_names(table)))}], recursive := true)"
+        f" FROM {per_case(table, file_order)}"
         for table in tables
     )
     listing = (f"({place}, '{name}', '{table}', '{kind(name)}')" for place, (table, name) in enumerate(features, 1))

@@ -26,11 +26,13 @@ from caseloom.plans.out_of_time import validate_out_of_time
 from caseloom.plans.quarantine import ingest_with_quarantine
 from caseloom.plans.scoring import Ensemble, model_path
 from caseloom.plans.training_table import build_training_table
+from caseloom.plans.tuning import compare_pruning
 from caseloom.plans.validation import cross_validate, fit_single_model
+from caseloom.queries import features, loading_sql, selection
 from caseloom.sinks.records import Record
 from caseloom.sinks.tables import Table
-from caseloom.sources.catalog import Catalog
-from tests.helpers import assert_rows, physical_plan, write_parquet
+from caseloom.sources.catalog import Catalog, TableSpec
+from tests.helpers import assert_rows, physical_plan, sql_rows, write_parquet
 from tests.payments import PAYMENTS, random_payments, rolled_by_hand
 
 IDS = list(range(12))
@@ -229,3 +231,57 @@ def test_a_backfill_replaces_only_its_weeks_and_can_be_repeated(spark, frame, tm
         result = stored.rebuild(weeks, cases, history, revision=2).drop("max_x_M")
         assert_rows(result, [(1, 0, 1, 1, "0"), (3, 0, 1, 1, "0"), (2, 1, 2, 2, "1"), (4, 1, 2, 0, None)])
     assert stored.table.read_partitions([0]).inputFiles() == untouched
+
+
+def test_features_of_one_week_read_only_its_range_of_cases(spark, catalog):
+    spec = FeatureBuild(spark, catalog).judge()
+    plan = physical_plan(apply_feature_spec(spark, catalog, spec, F.expr("WEEK_NUM = 1")).frame)
+    scans = [line for line in plan.splitlines() if "struct<case_id:bigint" in line and "WEEK_NUM" not in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(case_id,3), LessThanOrEqual(case_id,5)" in s for s in scans)
+
+
+def test_each_pruning_rule_stores_and_validates_its_own_features(spark, catalog, tmp_path):
+    unpruned = build_training_table(spark, catalog, f"{tmp_path}/all", prune=False)
+    report = compare_pruning(unpruned, f"{tmp_path}/rules", STUMP, n_folds=2).collect()
+    rest = ["kind_M", "born_D", "max_owed_A", "last_owed_A", "mean_owed_A"]
+    kept = {"none": ["band_A", "total_A", *rest], "most_distinct": ["total_A", *rest], "first": ["band_A", *rest]}
+    kept["only_correlated"] = ["band_A", "kind_M"]
+    assert_rows([row[:4] for row in report], [(rule, fold, kept[rule], 6) for rule in kept for fold in (0, 1)])
+    for rule, names in kept.items():
+        stored = Table(spark, f"{tmp_path}/rules/{rule}/training_table").read()
+        assert stored.columns == ["case_id", "WEEK_NUM", "target", *names]
+
+
+def test_a_build_reads_the_accepted_rows_of_the_latest_admission_only(spark, frame, catalog, tmp_path):
+    rows = [(0, "1", "5", "2020-01-01"), (0, "1", "2", "2020-01-02"), (0, "2", "99", "soon")]
+    delivered = frame(rows, "case_id long, num_group1 string, x_A string, x_D string")
+    for _ in range(2):
+        ingest_with_quarantine(delivered, f"{tmp_path}/tax")
+    feed = TableSpec.named("tax_1", pattern=f"{tmp_path}/tax/accepted", stored=True, order_by=["num_group1", "x_D"])
+    built = build_feature_table(spark, catalog.with_table(feed, after="static_0"), f"{tmp_path}/out").frame
+    assert_rows(built.where("case_id = 0").select(built.columns[9:12]), [(5.0, 2.0, 3.5)])
+    assert Catalog("/anywhere", (feed,)).read(spark)["tax_1"].count() == 2
+
+
+def test_the_build_with_the_tax_feed_accounts_for_each_cases_rows(spark, exports, tmp_path):
+    data_dir = str(exports / "sf0.001")
+    built = features.build_with_quarantined_feed(spark, data_dir, str(tmp_path))
+    counts = f"""SELECT case_id, count(*) FILTER (status = 'accepted'), count(*) FILTER (status <> 'accepted')
+        FROM case_base LEFT JOIN ({loading_sql.FEED_STATUSES}) USING (case_id) GROUP BY 1"""
+    assert_rows(built.select("case_id", *built.columns[5:7]), sql_rows(counts, data_dir))
+    tables = list(FeatureTable.load(spark, f"{tmp_path}/features").spec.kept_by_table())
+    assert tables[4:7] == ["tax_registry_b_1", "tax_registry_c_1", "credit_bureau_a_1"]
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "dropped"),
+    [
+        (selection.drop_sparse_columns, "/static_0", {"arrears_A"}),
+        (selection.drop_degenerate_strings, "/static_0", {"currency_M"}),
+        (selection.prune_correlated, "", {"principal_A", "disbursed_A"}),
+    ],
+)
+def test_selection_queries_store_the_table_without_what_they_drop(spark, data_dir, tmp_path, query, table, dropped):
+    query(spark, data_dir, str(tmp_path))
+    stored = Table(spark, f"{tmp_path}{table}").read()
+    assert stored.count() == 3000 and "product_L" in stored.columns and not dropped <= set(stored.columns)

@@ -1,5 +1,6 @@
 """The model queries on a sample export: what they report follows from what they store, and beats chance."""
 
+from inspect import signature
 from statistics import mean
 
 import pytest
@@ -12,7 +13,7 @@ from tests.helpers import assert_rows, auc_by_pairs, run_sql
 # Chance is 0.5, and anything near 1 would mean that labels had leaked into the features.
 LOWEST_AUC, HIGHEST_AUC = 0.65, 0.95
 
-LEARNERS = TARGET_ENCODED, INDEXED = [learner.limited(4, patience=2) for learner in models.BRIEF_LEARNERS]
+LEARNERS = TARGET_ENCODED, INDEXED = [learner.limited(4, patience=2) for learner in models.LEARNERS]
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,18 @@ def test_cross_validation_and_the_importance_of_its_features(spark, data_dir, ca
     assert sum({row.source_table: row.table_importance for row in ranking}.values()) == pytest.approx(1)
     assert {"riskscore_T", "appscore_L"} & {row.feature for row in ranking[:3]}
 
+    categories = models.category_calibration_report(spark, data_dir, str(tmp_path), LEARNERS).collect()
+    table = Table(spark, f"{tmp_path}/training_table").read().toArrow().to_pylist()
+    chances = {row.case_id: row.probability for row in stored if row.learner == "indexed"}
+    branches = sorted((row for row in categories if row.feature == "branch_M"), key=lambda row: row.category_number)
+    assert [row.category for row in branches] == [None, *sorted({case["branch_M"] for case in table} - {None})]
+    for row in categories:
+        members = [case["case_id"] for case in table if case[row.feature] == row.category]
+        folds = {cases[key]["fold"] for key in members}
+        assert (row.n_cases, row.n_folds_known) == (len(members), 4 if len(folds) == 1 else 5)
+        assert row.default_rate == pytest.approx(mean(cases[key]["target"] for key in members))
+        assert row.p_indexed == pytest.approx(mean(chances[key] for key in members))
+
 
 @pytest.mark.parametrize(
     ("query", "learner"),
@@ -59,21 +72,22 @@ def test_every_case_gets_one_held_out_probability(spark, data_dir, cases, query,
 
 
 def test_the_best_size_is_saved_and_scores_as_the_curve_says(spark, data_dir, cases, tmp_path):
-    curve = models.best_iteration(spark, data_dir, str(tmp_path)).collect()
+    curve = models.best_iteration(spark, data_dir, str(tmp_path), INDEXED.limited(6, patience=3)).collect()
     (best,) = [row for row in curve if row.is_best]
     last = min(best.boost_round + best.patience, best.round_limit)
     assert [row.boost_round for row in curve] == list(range(1, last + 1))
     assert best == max(curve, key=lambda row: row.auc)
     assert Classifier.load(spark, f"{tmp_path}/model").best_round == best.boost_round
 
-    rows = models.predict_probability(spark, data_dir).collect()
+    rows = models.predict_probability(spark, data_dir, learner=INDEXED.limited(6, patience=3)).collect()
     assert_rows([row[:3] for row in rows], [(key, case["target"], case["fold"] == 0) for key, case in cases.items()])
     assert all(row.probability == row.probability_before for row in rows)
     assert auc_of(rows, held_out=True) == pytest.approx(best.auc)
 
 
 def test_each_period_is_scored_by_a_model_of_the_earlier_ones(spark, data_dir, cases, tmp_path):
-    report = models.out_of_time_validation(spark, data_dir, str(tmp_path), INDEXED).collect()
+    # On a few hundred cases the first trees fit the noise of 200 branches, so this takes more than four.
+    report = models.out_of_time_validation(spark, data_dir, str(tmp_path), INDEXED.limited(20)).collect()
     stored = Table(spark, f"{tmp_path}/probabilities").read().collect()
     weeks = [case["WEEK_NUM"] for case in cases.values()]
     assert sorted(row.WEEK_NUM for row in report) == sorted({week for week in weeks if week >= 26})
@@ -86,7 +100,7 @@ def test_each_period_is_scored_by_a_model_of_the_earlier_ones(spark, data_dir, c
 
 
 def test_tuning_chooses_the_best_mean(spark, data_dir):
-    report = models.tune_boosting_params(spark, data_dir, learner=models.BRIEF_INDEXED.limited(2)).collect()
+    report = models.tune_boosting_params(spark, data_dir, learner=INDEXED.limited(2)).collect()
     settings = {(row.setting, row.max_depth, row.rate) for row in report}
     assert settings == {(1, 3, 0.03), (2, 3, 0.05), (3, 6, 0.03), (4, 6, 0.05)}
     best = max(report, key=lambda row: (row.mean_auc, -row.setting))
@@ -101,3 +115,30 @@ def test_new_cases_get_the_mean_of_ten_models(spark, data_dir, cases):
     assert_rows([row[:3] for row in rows], new)
     assert all(row.probability == (row.p_target_encoded + row.p_indexed) / 2 for row in rows)
     assert LOWEST_AUC < auc_by_pairs((cases[row.case_id]["target"], row.probability) for row in rows) < HIGHEST_AUC
+
+
+def test_the_default_schedule_is_the_full_one():
+    learners = signature(models.cross_validate).parameters["learners"].default
+    assert [learner.round_limit for learner in learners] == [2000, 2000]
+    for query in (models.best_iteration, models.train_boosted_indexed, models.train_full_length):
+        learner = signature(query).parameters["learner"].default
+        assert (learner.round_limit, learner.patience) == (2000, 100)
+
+
+def test_held_out_auc_ends_a_long_schedule_early(spark, data_dir, tmp_path):
+    rows = models.train_full_length(spark, data_dir, str(tmp_path), INDEXED.limited(2000, patience=3)).collect()
+    curve = dict(Table(spark, f"{tmp_path}/curve").read().collect())
+    ((best_round, n_rounds, auc),) = {row[-3:] for row in rows}
+    assert n_rounds == len(curve) == best_round + 3 < 2000
+    assert [auc_of(rows, held_out=True), max(curve.values()), curve[best_round]] == pytest.approx([auc] * 3)
+
+
+def test_on_30000_cases_probabilities_are_true_and_independent_of_settings(spark, exports, configured):
+    runs = []
+    for partitions in ("1", "4"):
+        with configured({"spark.sql.shuffle.partitions": partitions}):
+            scored = models.predict_probability(spark, str(exports / "sf0.1"), learner=INDEXED)
+            runs.append(scored.where("held_out").collect())
+    assert_rows(*runs)
+    assert mean(row.probability for row in runs[0]) == pytest.approx(mean(row.target for row in runs[0]), abs=0.01)
+    assert 0.70 <= auc_of(runs[0]) < HIGHEST_AUC

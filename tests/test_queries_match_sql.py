@@ -21,6 +21,8 @@ from tests.helpers import assert_matches_sql
 STATED_IN_SQL = [
     (features.build_feature_table, features_sql.FEATURE_TABLE),
     (features.build_feature_table_from_config, features_sql.CREDIT_HISTORY_FEATURES),
+    (features.build_feature_table_file_order, features_sql.FEATURE_TABLE_IN_FILE_ORDER),
+    (features.feature_drift_report, features_sql.FEATURE_DRIFT),
     (features.apply_feature_spec, features_sql.NEW_CASE_FEATURES),
     (features.build_training_table, features_sql.TRAINING_TABLE),
     (features.training_frame, features_sql.TRAINING_FRAME),
