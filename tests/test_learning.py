@@ -58,7 +58,7 @@ def test_early_stopping_needs_a_strict_improvement(aucs, patience, length, best)
 
 
 def test_only_a_learner_with_patience_starts_small():
-    assert INDEXED.attempts() == [125, 500, 2000]
+    assert INDEXED.attempts() == [125, 250, 500, 1000, 2000]
     assert TARGET_ENCODED.limited(2000, patience=5).attempts() == [2000]
 
 
