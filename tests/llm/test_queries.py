@@ -1,10 +1,14 @@
 """The ready-made text queries on the sample tables."""
 
 import html
+import math
 import re
+from collections import Counter
+from zlib import crc32
 
 from caseloom.llm import queries, queries_sql
 from tests.helpers import assert_matches_sql, assert_rows, sql_rows
+from tests.llm.texts import lower_words_of
 
 
 def test_exact_copies(spark, data_dir):
@@ -50,9 +54,16 @@ def test_held_out_languages_are_recognized(spark, data_dir):
     assert sum(row.lang_pred == languages[row.doc_id] for row in rows) / len(rows) > 0.97
 
 
-def test_the_language_model_prefers_documents_labelled_as_good(spark, data_dir):
-    labels = queries.read_table(spark, data_dir, "labels")
-    scores = queries.language_model_scores(spark, data_dir).join(labels, "doc_id")
-    totals = scores.groupBy("quality").sum("score", "n_tokens").orderBy("quality").collect()
-    junk, good = (score / n_tokens for _, score, n_tokens in totals)
-    assert junk < good
+def test_language_model_scores_have_the_exact_baseline_and_carry_over_to_held_out_texts(spark, data_dir):
+    tokens = {key: [*lower_words_of(text), None] for key, text, *_ in sql_rows("FROM documents", data_dir)}
+    held_out = {key for key in tokens if crc32(str(key).encode()) % 10 == 0}
+    counts = Counter(token for key in tokens.keys() - held_out for token in tokens[key])
+    total, expected = counts.total(), []
+    for key, own in tokens.items():
+        base = sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own)
+        expected.append((key, key in held_out, len(own), sum(token in counts for token in own), total, base))
+    rows = queries.language_model_scores(spark, data_dir).collect()
+    assert_rows([row[:6] for row in rows], expected)
+    # The network has to spell out every word, whereas the baseline gives all unknown ones a single probability.
+    unseen = [row for row in rows if row.held_out]
+    assert sum(row.score for row in unseen) > 1.15 * sum(row.base_score for row in unseen)
