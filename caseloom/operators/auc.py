@@ -5,18 +5,23 @@ are cut into ranges, and each range counts the pairs inside it. Pairs across ran
 the ranges' totals.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.conventions import LABEL
+from caseloom.frames import shuffle_partitions
 from caseloom.functions.numbers import nan_as_null, six_decimals
 from caseloom.functions.sql import constant, quote
-from caseloom.operators.profiles import cells, name_at, per_column
+from caseloom.operators.profiles import cells, name_at, quantile_points
 
 COUNTS = ("n_positive", "n_negative", "n_unscored", "n_unscored_positive")
 
+# Scores are cut into about four ranges per shuffle partition, and at most 2**12. Any number gives the same AUC.
+MAX_RANGE_BITS = 12
+
 
 def roc_auc(scored: DataFrame, score: str, label: str = LABEL, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc`` of each group, ties counting half; it is null without both classes.
@@ -46,8 +51,7 @@ def auc_of_histogram(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "IF(score IS NULL, positives, 0) AS n_unscored_positive",
         "IF(score IS NULL, 0, double(positives) * negatives / 2) AS wins",
     )
-    ranges = runs.repartitionByRange(*by, "score").withColumn("_range", F.spark_partition_id())
-    return _join_runs(_join_runs(ranges, [*by, "_range"]), by).selectExpr(
+    return _join_runs(_join_runs(_in_ranges(runs), [*by, "_range"]), by).selectExpr(
         *map(quote, by),
         "n_positive",
         "n_negative",
@@ -100,23 +104,14 @@ def approx_auc_of_columns(
 ) -> DataFrame:
     """Each column's AUC within ``max_error``, from one pass that shuffles only sketches.
 
-    Each class is replaced by evenly spaced quantiles. For either class, the spacing and the sketch
-    each move the distribution function by at most a quarter of ``max_error``, and the AUC can't move
-    by more than these four together, whatever the ties or tails.
+    Each class is replaced by evenly spaced quantiles. That moves its distribution function by at most
+    half of ``max_error``, and the AUC can't move by more than both together, whatever the ties or tails.
     """
-    n_points, accuracy = round(2 / max_error), round(4 / max_error)
-    shares = constant([(point + 0.5) / n_points for point in range(n_points)], "array<double>")
-
-    def measures(score: str) -> dict[str, str]:
-        number = nan_as_null(quote(score))
-        return {"n": f"count({number})", "points": f"percentile_approx({number}, {shares}, {accuracy})"}
-
-    # A scoreless row gives every column a result even if the frame is empty.
-    padded = frame.unionByName(frame.sparkSession.range(1).select(F.lit(0).alias(label)), allowMissingColumns=True)
-    points = per_column(padded, scores, measures, by=[label]).withColumn("score", F.explode_outer("points"))
-    runs = points.groupBy(F.col("column_name").alias("score_name"), "score").agg(
-        F.expr(f"sum(IF(int({quote(label)}) = 1, n, 0)) AS n_positive"),
-        F.expr(f"sum(IF(int({quote(label)}) = 0, n, 0)) AS n_negative"),
+    n_points = math.ceil(2 / max_error)
+    points = quantile_points(frame, scores, n_points, by=[label])
+    runs = points.groupBy(F.col("column_name").alias("score_name"), F.col("value").alias("score")).agg(
+        F.expr(f"sum(IF(int({quote(label)}) = 1, weight, 0)) AS n_positive"),
+        F.expr(f"sum(IF(int({quote(label)}) = 0, weight, 0)) AS n_negative"),
     )
     runs = runs.selectExpr("*", "double(n_positive) * n_negative / 2 AS wins")
     return _join_runs(runs, ["score_name"]).selectExpr(
@@ -127,6 +122,19 @@ def approx_auc_of_columns(
     )
 
 
+def _in_ranges(runs: DataFrame) -> DataFrame:
+    """Add each score's ``_range``, by bisection among quantiles of all groups' distinct scores."""
+    bits = min(shuffle_partitions(runs.sparkSession).bit_length() + 1, MAX_RANGE_BITS)
+    shares = constant([border / 2**bits for border in range(2**bits)], "array<double>")
+    # Since this needs the counts too, Spark reads the borders off the histogram's own shuffle.
+    counted = runs.where("n_positive + n_negative > 0")
+    borders = counted.agg(F.expr(f"percentile_approx(score, {shares}, {2**bits})")).scalar()
+    ranges = runs.withColumns({"_borders": borders, "_range": F.lit(0)})
+    for step in (2**bit for bit in reversed(range(bits))):
+        ranges = ranges.withColumn("_range", F.expr(f"_range + IF(score >= _borders[_range + {step}], {step}, 0)"))
+    return ranges.drop("_borders")
+
+
 def _join_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join each group's runs of scores into one: a run's positives also beat all lower runs' negatives.
 

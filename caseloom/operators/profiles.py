@@ -1,8 +1,9 @@
 """Statistics of every column of a table, each in one pass however wide the table is."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.conventions import wanted_type
@@ -10,6 +11,7 @@ from caseloom.frames import Tables, local_frame, union_all
 from caseloom.functions.casts import wont_convert
 from caseloom.functions.numbers import nan_as_null
 from caseloom.functions.sql import FLOATING, INTEGRAL, array_of, constant, literal, quote
+from caseloom.operators.running import sum_before
 
 # A HyperLogLog sketch of 2**14 buckets takes 8 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -34,6 +36,30 @@ def per_column(
     return frame.groupBy(*by).agg(rows).select(*by, F.inline("_rows"))
 
 
+def per_lane(
+    frame: DataFrame, columns: Sequence[str], measures: Callable[[str], dict[str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`per_column` for each lane of input tasks, and once for no rows, so that an empty frame has results too."""
+    in_lanes = frame.withColumn("_lane", F.spark_partition_id() % SKETCH_LANES)
+    lanes = per_column(in_lanes, columns, measures, [*by, "_lane"]).drop("_lane")
+    return lanes.unionByName(per_column(frame.limit(0), columns, measures), allowMissingColumns=True)
+
+
+def quantile_points(frame: DataFrame, columns: Sequence[str], n_points: int, by: Sequence[str] = ()) -> DataFrame:
+    """Some real ``value`` of each column, with a ``weight`` of ``n_points`` for every number that it stands for.
+
+    Each lane gives evenly spaced quantiles. The spacing and the sketch each move the distribution
+    function by at most half of ``1 / n_points``. A lane without numbers gives a null of weight 0.
+    """
+    shares = constant([(point + 0.5) / n_points for point in range(n_points)], "array<double>")
+
+    def measures(column: str) -> dict[str, str]:
+        number = nan_as_null(quote(column))
+        return {"weight": f"count({number})", "points": f"percentile_approx({number}, {shares}, {2 * n_points})"}
+
+    return per_lane(frame, columns, measures, by).withColumn("value", F.explode_outer("points")).drop("points")
+
+
 def cells(frame: DataFrame, columns: Sequence[str], dtype: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and column: the ``keep`` columns, the column's ``position`` and its ``value``."""
     values = array_of(map(quote, columns), dtype)
@@ -92,10 +118,7 @@ def approx_cardinality_profile(frame: DataFrame, bits: int = SKETCH_BITS) -> Dat
     def measures(column: str) -> dict[str, str]:
         return {**null_counts(column), "sketch": f"hll_sketch_agg(xxhash64({quote(column)}), {bits})"}
 
-    in_lanes = frame.withColumn("_lane", F.spark_partition_id() % SKETCH_LANES)
-    sketches = per_column(in_lanes, frame.columns, measures, by=["_lane"]).drop("_lane")
-    # Sketches of no rows give every column a result even if the frame is empty.
-    merged = sketches.union(per_column(frame.limit(0), frame.columns, measures)).groupBy("column_name").agg(
+    merged = per_lane(frame, frame.columns, measures).groupBy("column_name").agg(
         F.sum("n_rows").alias("n_rows"),
         (F.sum("n_null") > 0).alias("has_null"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
@@ -106,17 +129,23 @@ def approx_cardinality_profile(frame: DataFrame, bits: int = SKETCH_BITS) -> Dat
 
 def approx_percentiles(frame: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Percentiles 1 to 99 of each column's numbers; each is a real value within ``rank_error`` of its rank."""
-    shares = constant([percent / 100 for percent in range(1, 100)], "array<double>")
-    accuracy = round(1 / rank_error)
-
-    def measures(column: str) -> dict[str, str]:
-        number = nan_as_null(quote(column))
-        return {"n_values": f"count({number})", "found": f"percentile_approx({number}, {shares}, {accuracy})"}
-
-    return (
-        per_column(frame, columns, measures)
-        .withColumn("percentile", F.expr("explode(sequence(1, 99))"))
-        .selectExpr("column_name", "percentile", "n_values", "element_at(found, percentile) AS approx_value")
+    points_per_percent = math.ceil(1 / rank_error / 100)
+    points = quantile_points(frame, columns, 100 * points_per_percent)
+    column = Window.partitionBy("column_name")
+    ranked = points.groupBy("column_name", "value").agg(F.sum("weight").alias("weight")).withColumns(
+        {"before": sum_before("weight", column.orderBy("value")), "total": F.sum("weight").over(column)}
+    )
+    # A value answers for the percentiles that its weight spans; the null of a column without numbers for all.
+    spans = ranked.selectExpr(
+        "*",
+        "IF(total = 0, 1, before div (total div 100) + 1) AS lowest",
+        "IF(total = 0, 99, least((before + weight) div (total div 100), 99)) AS highest",
+    )
+    return spans.where("lowest <= highest").selectExpr(
+        "column_name",
+        "explode(sequence(int(lowest), int(highest))) AS percentile",
+        f"total div {100 * points_per_percent} AS n_values",
+        "value AS approx_value",
     )
 
 

@@ -1,6 +1,7 @@
 """Exact and approximate AUC."""
 
 import random
+import re
 
 import pytest
 
@@ -13,7 +14,7 @@ from caseloom.operators.auc import (
     with_auc_trend,
 )
 from caseloom.queries import validation, validation_sql
-from tests.helpers import INF, NAN, assert_rows, auc_by_pairs, sql_rows
+from tests.helpers import INF, NAN, assert_rows, auc_by_pairs, physical_plan, sql_rows
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -39,6 +40,13 @@ def test_auc_over_many_ranges_equals_counting_every_pair(frame, configured):
         assert_rows(found.select("g", "auc"), expected)
 
 
+def test_cases_are_read_once_and_the_histogram_is_shuffled_once(spark):
+    found = roc_auc(spark.range(5000).selectExpr("int(id % 2) AS target", "double(id) AS score"), "score")
+    assert found.collect()[0].auc == pytest.approx(0.5002)
+    plan = physical_plan(found)
+    assert "rangepartitioning" not in plan and "ReusedExchange" in plan
+
+
 def test_more_pairs_than_64_bits_hold_are_counted(frame):
     many = 10**11
     counts = [(0.1, 0, many), (0.4, many, many), (0.8, many, 0)]
@@ -79,6 +87,11 @@ def test_approximate_auc_keeps_its_margin_with_ties_and_long_tails(spark):
     assert not exact
 
 
+def test_the_tasks_sketches_are_merged_in_lanes(spark):
+    cases = spark.range(100).selectExpr("int(id % 2) AS target", "double(id) AS x")
+    assert re.search(r"hashpartitioning\(target#\d+, _lane#", physical_plan(approx_auc_of_columns(cases, ["x"])))
+
+
 def test_approximate_auc_of_no_rows_is_null(frame):
     assert_rows(approx_auc_of_columns(frame([], "target int, x double"), ["x"]), [("x", 0, 0, None)])
 

@@ -16,7 +16,7 @@ from caseloom.operators.profiles import (
 from caseloom.operators.screening import ColumnRules, column_fates, drop_degenerate_strings, drop_sparse_columns
 from caseloom.queries import quality, quality_sql
 from caseloom.queries.tables_sql import typed
-from tests.helpers import INF, NAN, assert_rows, run_sql, sql_rows
+from tests.helpers import INF, NAN, assert_rows, physical_plan, run_sql, sql_rows
 
 
 @pytest.fixture
@@ -110,6 +110,13 @@ def test_percentiles_skip_null_and_nan_and_keep_their_rank(frame, size):
     assert [(row.n_values, row.approx_value) for row in found if row.column_name == "nothing"] == [(0, None)] * 99
 
 
+def test_percentiles_of_unlike_lanes_are_merged_by_weight(spark):
+    table = spark.range(0, 60_000, numPartitions=6).where("id < 10000 OR id % 7 = 0").selectExpr("double(id) AS x")
+    found = approx_percentiles(table, ["x"])
+    assert "hashpartitioning(_lane" in physical_plan(found)
+    assert_percentiles(table.toArrow()["x"].to_numpy(), found.collect())
+
+
 def test_the_amounts_percentiles_keep_their_rank(spark, compared_dir):
     found = quality.approx_feature_quantiles(spark, compared_dir).collect()
     for table, column in {row[:2] for row in found}:
