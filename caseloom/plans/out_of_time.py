@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.frames import concurrently
-from caseloom.learning.classifier import PROBABILITY, fit_or_resume, fits_at_once
+from caseloom.learning.classifier import PROBABILITY, Split, fit_or_resume, fits_at_once
 from caseloom.learning.learners import INDEXED, Learner
 from caseloom.operators.auc import roc_auc
 from caseloom.plans.scoring import model_path
@@ -41,7 +41,7 @@ def _scores_by_period(table: TrainingTable, folder: str, learner: Learner, weeks
 
     def scored(period: int) -> DataFrame:
         path, data = model_path(folder, learner.name, period), f"{table.version}, before {period * weeks_per_period}"
-        model = fit_or_resume(path, data, cases.where(F.col(PERIOD) < period), roles, learner)
+        model = fit_or_resume({learner: path}, data, Split(cases.where(F.col(PERIOD) < period), roles))[learner]
         scores = model.predict(cases.where(F.col(PERIOD) == period), keep=shown)
         return scores.withColumn("n_train", F.lit(model.n_train).cast("bigint"))
 

@@ -125,7 +125,7 @@ def test_a_training_table_records_roles_and_losses_and_is_reused_while_current(s
 
 
 def test_a_restarted_cross_validation_fits_only_the_unfinished_models(spark, catalog, tmp_path, monkeypatch):
-    fits, fit = [], classifier.fit_classifier
+    fits, fit = [], classifier.EncodedSplit.fit
 
     def stop_the_second(*arguments):
         fits.append(arguments)
@@ -133,7 +133,7 @@ def test_a_restarted_cross_validation_fits_only_the_unfinished_models(spark, cat
             raise InterruptedError
         return fit(*arguments)
 
-    monkeypatch.setattr(classifier, "fit_classifier", stop_the_second)
+    monkeypatch.setattr(classifier.EncodedSplit, "fit", stop_the_second)
     with pytest.raises(InterruptedError):
         cross_validate(spark, catalog, f"{tmp_path}/out", [STUMP], n_folds=2)
     assert len(fits) == 2

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from caseloom.frames import local_frame
-from caseloom.learning.classifier import Classifier, fit_classifier
+from caseloom.learning.classifier import Classifier, Split, fit_classifier, fit_or_resume
 from caseloom.learning.features import FeatureRoles, feature_vector, training_frame
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
 from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees
@@ -58,7 +58,7 @@ def test_early_stopping_needs_a_strict_improvement(aucs, patience, length, best)
 
 
 def test_only_a_learner_with_patience_starts_small():
-    assert INDEXED.attempts() == [125, 250, 500, 1000, 2000]
+    assert INDEXED.attempts() == [250, 500, 1000, 2000]
     assert TARGET_ENCODED.limited(2000, patience=5).attempts() == [2000]
 
 
@@ -100,6 +100,18 @@ def test_held_out_labels_choose_nothing_but_the_size(model, train, valid):
     assert_rows(blind.predict(valid, keep=["case_id"]), model.predict(valid, keep=["case_id"]))
 
 
+def test_settings_share_one_encoding_and_saved_models_need_none(train, valid, tmp_path, monkeypatch):
+    encode, encoded = Split.encoded_for, []
+    monkeypatch.setattr(Split, "encoded_for", lambda split, learner: encoded.append(learner) or encode(split, learner))
+    paths = {replace(INDEXED.limited(1), max_depth=depth): str(tmp_path / str(depth)) for depth in (1, 2)}
+    for _ in range(2):
+        models = fit_or_resume(paths, "planted", Split(train, ROLES, valid), at_once=2)
+        assert [model.trees.trees[0].depth for model in models.values()] == [1, 2]
+        assert len(encoded) == 1
+    with pytest.raises(ValueError, match="same encoding"):
+        fit_or_resume(dict.fromkeys(LEARNERS, str(tmp_path)), "planted", Split(train, ROLES))
+
+
 def test_an_early_stop_spares_the_later_attempts(train, valid):
     learner = replace(INDEXED.limited(2048, patience=1), max_depth=2)
     model = fit_classifier(train, ROLES, learner, valid.where("target = 0"))
