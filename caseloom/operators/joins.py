@@ -19,6 +19,9 @@ ROWS_PER_SLICE = 100_000
 # collected and broadcast. Any other key holds under 1/4096 of the rows and is joined plainly.
 MAX_SPREAD = 4096
 
+# A scan is told about at most this many ranges of keys, which between them hold all wanted keys.
+MAX_KEY_RANGES = 32
+
 
 def attached_names(taken: Collection[str], columns: Sequence[str], table: str, prefix: bool = False) -> list[str]:
     """The names that a table's columns get beside the ``taken`` ones, which Spark compares without case.
@@ -78,10 +81,21 @@ def of_cases(rows: DataFrame, cases: DataFrame, key: str = CASE_ID) -> DataFrame
     return rows.join(cases.select(key), key, "left_semi")
 
 
-def key_range(cases: DataFrame, key: str = CASE_ID) -> Column:
-    """A condition that all the given cases meet. Unlike a join it reaches the scans, which then skip other ranges."""
+def key_ranges(cases: DataFrame, key: str = CASE_ID) -> Column:
+    """A condition that every non-null integer ``key`` of the cases meets, and few others if they come in clusters.
+
+    Unlike a join it reaches the scans. They then skip the gaps, such as that between one late case and today's.
+    """
     lowest, highest = cases.agg(F.min(key), F.max(key)).first()
-    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
+    if lowest is None:
+        return F.lit(False)
+    width = (highest - lowest) // (MAX_KEY_RANGES - 1) + 1
+    stretches = cases.dropna(subset=[key]).groupBy(F.expr(f"{quote(key)} div {width}L"))
+    ranges = []
+    for _, low, high in sorted(stretches.agg(F.min(key), F.max(key)).collect()):
+        adjoins = ranges and ranges[-1][1] + 1 == low
+        ranges.append((ranges.pop()[0] if adjoins else low, high))
+    return F.expr(" OR ".join(f"({quote(key)} >= {low} AND {quote(key)} <= {high})" for low, high in ranges))
 
 
 def join_history(cases: DataFrame, history: DataFrame, key: str = CASE_ID) -> DataFrame:

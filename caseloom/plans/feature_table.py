@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from caseloom.conventions import CASE_ID
 from caseloom.frames import Tables, cached, concurrently
 from caseloom.operators.columns import relative_days
-from caseloom.operators.joins import attached_names, key_range, of_cases
+from caseloom.operators.joins import attached_names, key_ranges, of_cases
 from caseloom.operators.rollup import Summary, family_summaries, ordinal_summaries, roll_up
 from caseloom.operators.screening import DEFAULT_RULES, KEPT, ColumnRules, column_fates
 from caseloom.plans.feature_spec import Feature, FeatureSpec
@@ -163,12 +163,12 @@ def apply_feature_spec(
     """The features that an earlier build chose, for a catalog's cases or those that meet ``only``.
 
     Nothing is measured here, so one case's data can't affect another's row. Of all tables, only the
-    chosen cases' range of ids is read.
+    chosen cases' ranges of ids are read.
     """
     tables = catalog.read_ordered(spark, spec.file_order)
     cases = tables[catalog.base.name]
     if only is not None:
         cases = cases.where(only)
-        nearby = key_range(cases)
+        nearby = key_ranges(cases)
         tables = {name: frame.where(nearby) for name, frame in tables.items()}
     return FeatureTable(spec.attach(cases, spec.roll_up(tables)), spec)

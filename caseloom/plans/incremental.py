@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from caseloom.conventions import CASE_ID
 from caseloom.frames import local_frame
-from caseloom.operators.joins import key_range, of_cases
+from caseloom.operators.joins import key_ranges, of_cases
 from caseloom.operators.rollup import ROW_COUNT, Rollup
 from caseloom.sinks.tables import KeyedTable
 
@@ -35,7 +35,7 @@ class IncrementalRollup:
         rollup = Rollup(rows)
         states = rollup.states(rows).withColumn(LAST_DELIVERY, F.lit(delivery))
         if merged:
-            known = of_cases(self._states.read().where(key_range(rows)), rows.select(CASE_ID).distinct())
+            known = of_cases(self._states.read(key_ranges(rows)), rows.select(CASE_ID).distinct())
             states = rollup.merge(states.unionByName(known), F.max(LAST_DELIVERY).alias(LAST_DELIVERY))
         self._states.upsert(states, {"deliveries": [*merged, delivery], "rows": rows.schema.jsonValue()})
         return True

@@ -18,11 +18,16 @@ class Record:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
+        self._seen = 0
 
     def version(self) -> int:
-        """The number of the last commit, or 0 if there was none."""
-        newest = (self.root / "_versions/*.json").last_match()
-        return int(newest.name.removesuffix(".json")) if newest else 0
+        """The number of the last commit, or 0 if there was none. Commits are listed once, and then followed."""
+        if not self._seen:
+            newest = (self.root / "_versions/*.json").last_match()
+            self._seen = int(newest.name.removesuffix(".json")) if newest else 0
+        while self._file(self._seen + 1).exists():
+            self._seen += 1
+        return self._seen
 
     def latest(self) -> dict | None:
         """The content last committed, or ``None``."""

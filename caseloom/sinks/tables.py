@@ -6,12 +6,13 @@ Nothing is overwritten or removed, so running readers are never disturbed.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseloom.frames import Tables, concurrently, local_frame, union_all
 from caseloom.sinks.records import Record
+from caseloom.sinks.workspace import fresh_folder
 
 
 class Table:
@@ -123,8 +124,9 @@ class PartitionedTable(Table):
 class KeyedTable(Table):
     """A table with one row per key, whose updates cost what they change.
 
-    An upsert writes only its own rows, and a read takes each key's newest row. After
-    ``max_layers`` upserts the table is rewritten as one folder, which bounds the cost of reading.
+    An upsert writes only its own rows as a new layer, and a read takes each key's newest row. Beyond
+    ``max_layers``, the newest layers are merged. An older one is rewritten with them only once they
+    have reached half its size, so small updates leave the bulk of the table alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = 16):
@@ -132,15 +134,10 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_layers = max_layers
 
-    def read(self) -> DataFrame:
-        """Each key's newest row."""
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """Each key's newest row. ``keys`` is a condition on the key columns, which reaches every layer's scan."""
         state = self._record.load()
-        if len(state["folders"]) < 2:
-            return self._scan(state, state["folders"])
-        layers = [self._scan(state, [name]) for name in state["folders"]]
-        rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_layer", "_age")
+        return self._newest_rows(state, state["folders"], keys)
 
     def upsert(self, changes: DataFrame, notes: dict | None = None) -> None:
         """Insert or replace rows; ``changes`` holds each key at most once."""
@@ -150,13 +147,43 @@ class KeyedTable(Table):
         layers = (state["folders"] if state else []) + self._write_files(changes)
         self._commit(changes, layers, notes)
         if len(layers) > self.max_layers:
-            self.write(self.read(), notes)
+            self._merge_newest_layers()
+
+    def _merge_newest_layers(self) -> None:
+        state = self._record.load()
+        layers = state["folders"]
+        sizes = [(self._record.root / name).size() for name in layers]
+        first = max(len(layers) - 2, 0)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = self._newest_rows(state, layers[first:]).repartitionByRange(*self.key)
+        self._commit(merged, layers[:first] + self._write_files(merged), state["notes"])
+
+    def _newest_rows(self, state: dict, folders: Sequence[str], keys: Column | None = None) -> DataFrame:
+        """The oldest layer, usually the largest, only meets the others' keys, which Spark broadcasts if few."""
+        wanted = F.lit(True) if keys is None else keys
+        oldest = self._scan(state, folders[:1]).where(wanted)
+        if len(folders) < 2:
+            return oldest
+        layers = [self._scan(state, [name]).where(wanted) for name in folders[1:]]
+        rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
+        # As fields of a struct, null keys equal each other.
+        key = F.struct(*self.key)
+        untouched = oldest.join(rows.select(key.alias("_changed")), key == F.col("_changed"), "left_anti")
+        return untouched.unionByName(rows.withColumn("_age", age).where("_age = 1").drop("_layer", "_age"))
 
     def _write_files(self, frame: DataFrame) -> list[str]:
         # In key order, Parquet's statistics let a read of some keys skip the pages of all others.
         return super()._write_files(frame.sortWithinPartitions(*self.key))
 
 
+def in_key_order(frame: DataFrame, key: str) -> DataFrame:
+    """A copy in the shared folder whose files and pages each hold a narrow range of keys, for many small reads."""
+    spark = frame.sparkSession
+    return Table(spark, fresh_folder(spark, "in-key-order")).write(frame.orderBy(key))
+
+
 def write_tables(spark: SparkSession, tables: Tables, folder: str) -> Tables:
     """Store several tables side by side, each under its name, and return them as stored."""
     stored = concurrently(spark, lambda name: Table(spark, f"{folder}/{name}").write(tables[name]), tables)

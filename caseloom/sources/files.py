@@ -39,10 +39,15 @@ class Location:
         statuses = system.globStatus(pattern)
         return Location(self.spark, statuses[-1].getPath().toString()) if statuses else None
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
     def stamp(self) -> tuple[int, int]:
         """Total size and modification time, which change when the content is replaced."""
         system, path = self._open()
-        return system.getContentSummary(path).getLength(), system.getFileStatus(path).getModificationTime()
+        return self.size(), system.getFileStatus(path).getModificationTime()
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

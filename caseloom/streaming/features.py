@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from caseloom.conventions import CASE_ID
 from caseloom.frames import local_frame
 from caseloom.operators.columns import relative_days
+from caseloom.operators.joins import key_ranges
 from caseloom.operators.rollup import ROW_COUNT, roll_up
-from caseloom.sinks.tables import KeyedTable
-from caseloom.streaming.runs import StreamRun, upsert_changes
+from caseloom.sinks.tables import KeyedTable, Table, in_key_order
+from caseloom.streaming.runs import StreamRun, start, upsert_changes
 
 
 def maintain_rollup(history: DataFrame, folder: str, every: str | None = None) -> StreamRun:
@@ -22,12 +23,21 @@ def maintain_rollup(history: DataFrame, folder: str, every: str | None = None) -
 def maintain_case_features(cases: DataFrame, history: DataFrame, folder: str, every: str | None = None) -> StreamRun:
     """Keep a model-ready table of the fixed ``cases`` current, with dates as days from the decision.
 
-    It starts with null features for every case. Rows of unknown cases add nothing.
+    It starts with null features for every case. Rows of unknown cases add nothing. The cases are laid
+    out by id at the start, and a batch reads only the ranges that it changes.
     """
     spark = history.sparkSession
-    rollups = roll_up(history, with_count=True)
+    cases, rollups = in_key_order(cases, CASE_ID), roll_up(history, with_count=True)
     table = KeyedTable(spark, f"{folder}/table", [CASE_ID])
     if not table.exists():
         blank = cases.join(local_frame(spark, [], rollups.schema), CASE_ID, "left").fillna(0, [ROW_COUNT])
         table.write(relative_days(blank))
-    return upsert_changes(relative_days(cases.join(rollups, CASE_ID)), folder, every)
+    changes = Table(spark, f"{folder}/changes")
+
+    def publish(batch: DataFrame, _: int) -> None:
+        # Every use of the batch itself would update the stream's state again.
+        changed = changes.write(batch)
+        table.upsert(relative_days(cases.where(key_ranges(changed)).join(changed, CASE_ID)))
+
+    writer = rollups.writeStream.outputMode("update").foreachBatch(publish)
+    return StreamRun(start(spark, writer, folder, every), table.read)

@@ -1,13 +1,15 @@
 """Column decisions and weekly AUC, kept up to date as cases arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caseloom.conventions import CASE_ID, LABEL, WEEK
-from caseloom.frames import cached
+from caseloom.frames import cached, local_frame
 from caseloom.functions.sql import quote
 from caseloom.operators.auc import auc_of_histogram, score_histogram
+from caseloom.operators.joins import key_ranges, of_cases
 from caseloom.operators.screening import DEFAULT_RULES, ColumnRules, column_fates
-from caseloom.sinks.tables import KeyedTable, Table
+from caseloom.sinks.tables import KeyedTable, Table, in_key_order
 from caseloom.streaming.runs import StreamRun, start
 
 
@@ -30,24 +32,37 @@ def monitor_weekly_auc(
 ) -> StreamRun:
     """Keep each week's class balance and the exact AUC of a column of the fixed ``scores`` current.
 
-    The state counts cases by week and score, from which pairs across batches follow. Only the weeks
-    that a batch touches are computed again.
+    A table counts cases by week and score, from which pairs across batches follow. It is committed with
+    the batch's number, so a replayed batch adds nothing. A batch reads only its own ranges of scores,
+    and only the weeks that it touches are computed again.
     """
     spark = cases.sparkSession
-    scored = cases.select(CASE_ID, WEEK, LABEL).join(scores.select(CASE_ID, quote(score)), CASE_ID, "left")
-    counts = score_histogram(scored, score, by=[WEEK])
+    cases, scores = cases.select(CASE_ID, WEEK, LABEL), in_key_order(scores.select(CASE_ID, quote(score)), CASE_ID)
+
+    def counts_of(batch: DataFrame) -> DataFrame:
+        scored = batch.join(of_cases(scores.where(key_ranges(batch)), batch), CASE_ID, "left")
+        return score_histogram(scored, score, by=[WEEK])
+
     histogram = KeyedTable(spark, f"{folder}/histogram", [WEEK, "score"])
-    histogram.create_if_missing(counts)
+    histogram.create_if_missing(counts_of(local_frame(spark, [], cases.schema)))
     weeks = KeyedTable(spark, f"{folder}/table", [WEEK])
     weeks.create_if_missing(_weekly(histogram.read()))
 
-    def publish(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            histogram.upsert(changed)
-            weeks.upsert(_weekly(histogram.read().join(changed.select(WEEK).distinct(), WEEK, "left_semi")))
+    def publish(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            touched = key_ranges(batch, WEEK)
+            if number > histogram.notes().get("batch", -1):
+                histogram.upsert(_raised(histogram.read(touched), counts_of(batch)), {"batch": number})
+            weeks.upsert(_weekly(histogram.read(touched)))
+
+    return StreamRun(start(spark, cases.writeStream.foreachBatch(publish), folder, every), weeks.read)
+
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return StreamRun(start(spark, writer, folder, every), weeks.read)
+def _raised(known: DataFrame, added: DataFrame) -> DataFrame:
+    """The new totals of those weeks and scores that ``added`` has."""
+    both = added.withColumn("_added", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    totals = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    return both.groupBy(WEEK, "score").agg(*totals, F.bool_or("_added").alias("_added")).where("_added").drop("_added")
 
 
 def _weekly(histogram: DataFrame) -> DataFrame:

@@ -4,28 +4,24 @@ from pyspark.sql import DataFrame
 
 from caseloom.conventions import CASE_ID
 from caseloom.frames import Tables, local_frame
-from caseloom.operators.joins import key_range, of_cases
+from caseloom.operators.joins import key_ranges, of_cases
 from caseloom.plans.scoring import Ensemble
-from caseloom.sinks.tables import KeyedTable
-from caseloom.sinks.workspace import fresh_folder
+from caseloom.sinks.tables import KeyedTable, in_key_order
 from caseloom.streaming.runs import StreamRun, start
 
 
 def score_arrivals(cases: DataFrame, sources: Tables, models: str, folder: str, every: str | None = None) -> StreamRun:
     """Store one score per arriving case, as a batch run with the ensemble under ``models`` would give it.
 
-    ``sources`` are the fixed, typed tables that the features come from. Histories among them are
-    rolled up once, at the start.
+    ``sources`` are the fixed, typed tables that the features come from. At the start they are rolled
+    up and laid out by case, so that a batch reads only its own ranges of cases.
     """
     spark = cases.sparkSession
     ensemble = Ensemble.load(spark, models)
-    per_case = dict(ensemble.spec.roll_up(sources))
-    for name, frame in per_case.items():
-        if frame is not sources[name]:
-            per_case[name] = KeyedTable(spark, fresh_folder(spark, "rollup"), [CASE_ID]).write(frame)
+    per_case = {name: in_key_order(frame, CASE_ID) for name, frame in ensemble.spec.roll_up(sources).items()}
 
     def scores_of(batch: DataFrame) -> DataFrame:
-        nearby = key_range(batch)
+        nearby = key_ranges(batch)
         # Spark can broadcast a small batch's ids to these semi-joins, but not to a left join from the batch.
         needed = {name: of_cases(frame.where(nearby), batch) for name, frame in per_case.items()}
         return ensemble.predict(ensemble.spec.attach(batch.dropDuplicates([CASE_ID]), needed))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caseloom.operators.joins import ROWS_PER_SLICE, hot_keys, merge_tables, spread_join
+from caseloom.operators.joins import ROWS_PER_SLICE, hot_keys, key_ranges, merge_tables, spread_join
 from caseloom.queries import selection
 from caseloom.sources.catalog import Catalog
 from tests.helpers import assert_rows, physical_plan
@@ -85,3 +85,10 @@ def test_blocks_of_one_table_are_combined_without_a_shuffle(spark, data_dir):
     is_text = [dtype == "string" for _, dtype in combined.dtypes]
     assert is_text == sorted(is_text) and any(is_text)
     assert "Exchange" not in physical_plan(combined)
+
+
+@pytest.mark.parametrize("keys", [[], [None], [-3, 9000, 9001, None], [-(2**63), 5, 2**63 - 1]])
+def test_key_ranges_hold_every_key_and_leave_out_wide_gaps(spark, frame, keys):
+    cases = frame([(key,) for key in keys], "case_id long")
+    candidates = spark.range(-10, 10_000).toDF("case_id").union(cases).distinct()
+    assert_rows(candidates.where(key_ranges(cases)), cases.dropna())

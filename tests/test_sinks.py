@@ -4,10 +4,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseloom.sinks.tables import KeyedTable, PartitionedTable, Table
 from caseloom.sinks.workspace import fresh_folder, shared_folder
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 
 SCHEMA = "k int, v string"
 
@@ -65,6 +66,28 @@ def test_upserts_keep_each_keys_newest_row_through_compaction(spark, frame, tmp_
         assert len(table.folders()) <= 2
 
 
+def test_small_upserts_neither_rewrite_nor_shuffle_the_bulk(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_layers=2)
+    table.write(spark.range(5000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    bulk = table.folders()[0]
+    for number in range(3):
+        table.upsert(frame([(number, "new"), (7, str(number))], SCHEMA), {"run": number})
+    assert (table.folders()[0], len(table.folders()), table.notes()) == (bulk, 2, {"run": 2})
+    assert table.read().count() == 5000
+    some = table.read(F.col("k").isin(1, 7))
+    plan = physical_plan(some)
+    assert plan.count("PushedFilters: [In(k") == plan.count("FileScan") and "SortMergeJoin" not in plan
+    assert_rows(some, [(1, "new"), (7, "2")])
+
+
+def test_a_reader_follows_later_commits(spark, frame, tmp_path):
+    reader = Table(spark, str(tmp_path))
+    for values in ("a", "bc"):
+        for value in values:
+            Table(spark, str(tmp_path)).write(frame([(1, value)], SCHEMA))
+        assert_rows(reader.read(), [(1, values[-1])])
+
+
 def test_a_stored_table_can_be_moved(spark, frame, tmp_path):
     Table(spark, str(tmp_path / "here")).write(frame([(1, "a")], SCHEMA))
     (tmp_path / "here").rename(tmp_path / "there")

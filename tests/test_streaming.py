@@ -19,7 +19,7 @@ from caseloom.streaming.ingest import ingest_records, match_replies
 from caseloom.streaming.monitors import monitor_column_fates, monitor_weekly_auc
 from caseloom.streaming.runs import read_arrivals
 from caseloom.streaming.scoring import score_arrivals
-from tests.helpers import NAN, assert_rows, write_parquet
+from tests.helpers import NAN, assert_rows, physical_plan, write_parquet
 from tests.payments import PAYMENTS, random_payments, rolled_by_hand
 
 
@@ -109,6 +109,36 @@ def test_weekly_auc_counts_pairs_across_batches(frame, deliver, folder):
     assert_rows(result, [(0, 6, 3, 4, 0.875), (1, 1, 0, 1, None)])
 
 
+def test_weekly_auc_counts_a_replayed_batch_once(frame, deliver, folder, monkeypatch):
+    scores, upsert = frame([(1, 0.1), (2, 0.4)], "case_id long, points double"), KeyedTable.upsert
+    cases = deliver([(1, 0, 0), (2, 0, 1)], "case_id long, WEEK_NUM int, target int")
+
+    def count_then_stop(table, changes, notes):
+        upsert(table, changes, notes)
+        raise InterruptedError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", count_then_stop)
+        monitor_weekly_auc(cases, scores, "points", folder).finish()
+    assert_rows(monitor_weekly_auc(cases, scores, "points", folder).finish(), [(0, 2, 1, 2, 1.0)])
+
+
+def test_a_batch_of_one_case_asks_the_fixed_table_for_that_case_alone(spark, deliver, folder, monkeypatch):
+    fixed = spark.range(100).selectExpr("id AS case_id", "date'2020-01-10' AS date_decision", "id / 100 AS points")
+    plans, upsert = [], KeyedTable.upsert
+
+    def note_plan(table, changes, notes=None):
+        plans.append(physical_plan(changes))
+        upsert(table, changes, notes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_plan)
+    cases = deliver([(7, 0, 1)], "case_id long, WEEK_NUM int, target int", "cases")
+    monitor_weekly_auc(cases, fixed, "points", f"{folder}/auc").finish()
+    history = deliver([(7, 0, 1.0)], "case_id long, num_group1 long, x_A double", "history")
+    maintain_case_features(fixed, history, f"{folder}/features").finish()
+    assert sum("GreaterThanOrEqual(case_id,7), LessThanOrEqual(case_id,7)" in plan for plan in plans) == 2
+
+
 def test_a_stream_that_keeps_running_publishes_as_files_arrive(deliver, folder):
     schema = "case_id long, num_group1 long, x_M string"
     run = maintain_rollup(deliver([(1, 0, "b")], schema), folder, every="100 milliseconds")
