@@ -130,9 +130,9 @@ class Network:
         return slopes
 
     def train(
-        self, tree: HuffmanTree, ids: np.ndarray, lengths: np.ndarray, seed: int
+        self, tree: HuffmanTree, ids: np.ndarray, lengths: np.ndarray, seed: int, passes: int = 1
     ) -> tuple[np.ndarray, np.ndarray]:
-        """One pass of Adam over every id of some texts. Returns the rows of ``weights`` it touched and their changes.
+        """Passes of Adam over every id of some texts. Returns the rows of ``weights`` it touched and their changes.
 
         Each target trains one decision on its way, drawn at random and weighted by the way's length,
         which estimates the whole way's gradient without bias.
@@ -145,8 +145,8 @@ class Network:
         rows = np.concatenate([np.arange(self.n_dense), self.n_dense + used_ids, self.n_dense + n_ids + used_nodes])
         local = Network(self.shape, self.weights[rows], len(used_ids))
 
-        size = self.shape.batch_windows
-        batches = np.split(random.permutation(len(inputs)), range(size, len(inputs), size))
+        size, order = self.shape.batch_windows, np.concatenate([random.permutation(len(inputs)) for _ in range(passes)])
+        batches = np.split(order, range(size, len(order), size))
         optimizer = _Adam(local.weights, self.shape.learning_rate, len(batches))
         for batch in batches:
             # Padding stands for the last id, with a weight of zero.

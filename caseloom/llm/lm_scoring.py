@@ -2,8 +2,8 @@
 
 Training is local descent with averaging. Texts are dealt by hash into shards of a fixed size. In each
 wave, tasks train copies of the network on one shard each, and Spark averages their changes. The first
-wave is one shard, which brings all copies to a common start; the last takes most of the corpus. Every
-text is trained on once per epoch, and no result depends on how the input is partitioned.
+wave goes over one shard several times, which brings all copies to a common start; the last takes most of
+the corpus. Every text is trained on in each epoch, and no result depends on how the input is partitioned.
 """
 
 import math
@@ -65,11 +65,15 @@ def train_language_model(
     epochs: int = 1,
     shard_bytes: int = SHARD_BYTES,
     max_frequent_words: int = 500_000,
+    warmup_passes: int = 6,
 ) -> LanguageModel:
     """Count the words of all whole texts, with A-Z lower-cased, and train the network on their subwords.
 
     ``rank_file`` is a ``.tiktoken`` vocabulary that this process can open. A null or blank text adds only
     its end. Repeated rows count again, and ids may be null. An empty table gives a uniform model.
+
+    Averaged copies move no further than one of them, so the ``warmup_passes`` over the very first shard
+    provide the many consecutive steps that random weights need. Their cost doesn't grow with the corpus.
     """
     texts, subwords = ids_and_texts(docs), Subwords(rank_file)
     counts = _count_words(texts, max_frequent_words)
@@ -84,7 +88,8 @@ def train_language_model(
         dealt = texts.select(ticket.alias("ticket"), "text").withColumn("shard", F.pmod("ticket", F.lit(shards)))
         for first, stop in zip(borders, borders[1:]):
             wave = dealt.where(F.col("shard").between(first, stop - 1))
-            network = _train_wave(wave, stop - first, network, subwords, tree)
+            passes = warmup_passes if epoch == first == 0 else 1
+            network = _train_wave(wave, stop - first, passes, network, subwords, tree)
     return LanguageModel(counts, subwords, tree, network)
 
 
@@ -190,13 +195,15 @@ def _count_subwords(counts: WordCounts, subwords: Subwords) -> np.ndarray:
     return totals
 
 
-def _train_wave(dealt: DataFrame, shards: int, network: Network, subwords: Subwords, tree: HuffmanTree) -> Network:
+def _train_wave(
+    dealt: DataFrame, shards: int, passes: int, network: Network, subwords: Subwords, tree: HuffmanTree
+) -> Network:
     """Train one copy per shard, and move each row of weights by the mean change of the copies that touched it."""
     width = network.shape.width
 
     def train(shard: pa.Table) -> pa.Table:
         ids, lengths = subwords.encode(*_coded_words(shard.sort_by("ticket")["text"].combine_chunks()))
-        rows, changes = network.train(tree, ids, lengths, seed=abs(pc.min(shard["ticket"]).as_py()))
+        rows, changes = network.train(tree, ids, lengths, seed=abs(pc.min(shard["ticket"]).as_py()), passes=passes)
         parts = np.rint(changes.ravel().astype(float) * FIXED_POINT).astype(np.int64)
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * width
         return pa.table({"row": rows, "change": pa.ListArray.from_arrays(offsets, parts)})

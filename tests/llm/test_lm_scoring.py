@@ -104,6 +104,16 @@ def test_held_out_text_beats_the_baseline_and_its_own_words_shuffled(frame, mode
     assert fluent.score > fluent.base_score / 2 > shuffled.score
 
 
+def test_warming_up_improves_held_out_scores(frame, rank_file):
+    held_out = frame([(1, " ".join(random.Random(999).choices(SENTENCES, k=40)))], DOCS)
+
+    def score_after(passes: int) -> float:
+        model = train_language_model(frame(TRAINING, DOCS), rank_file, warmup_passes=passes)
+        return score_texts(held_out, model).first().score
+
+    assert score_after(6) > score_after(1)
+
+
 def test_partitioning_changes_no_weight(frame, configured, model, rank_file):
     with configured({"spark.sql.shuffle.partitions": "3"}):
         again = train_language_model(frame(TRAINING[::-1], DOCS).repartition(2), rank_file, **SETTINGS)
