@@ -1,5 +1,6 @@
 """Renders canonical turns as training text with a loss mask, and reads both back, with DataFrame functions only."""
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -48,8 +49,17 @@ class ChatTemplate:
 
     def read_trained(self, formatted: Column, loss_mask: Column) -> Column:
         """The unescaped texts under a loss mask."""
-        bodies = F.transform(loss_mask, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
-        return F.transform(bodies, self._unescaped)
+
+        def bodies(wide: Column) -> Column:
+            def body(span: Column) -> Column:
+                points = F.substring(wide, span["start"] * 4 + 1, span["length"] * 4)
+                # The decoder drops a leading byte order mark, which must not be the text's own.
+                return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), points), "UTF-32")
+
+            return F.transform(loss_mask, body)
+
+        # At four bytes per code point, a span is found without walking through all the text before it.
+        return F.transform(F.transform(F.array(F.encode(formatted, "UTF-32")), bodies)[0], self._unescaped)
 
     def _escaped(self, text: Column, *more: str) -> Column:
         text = F.coalesce(text, F.lit(""))
@@ -72,15 +82,23 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     tail = f"{template.closing}\n"
 
-    def state(position: Column, spans: Column) -> Column:
-        return F.struct(position.alias("position"), spans.alias("spans"))
-
-    def advance(before: Column, piece: Column) -> Column:
-        start, length = before["position"] + F.length(piece["head"]), F.length(piece["body"])
-        grown = F.array_append(before["spans"], F.struct(start.alias("start"), length.alias("length")))
-        return state(start + length + len(tail), F.when(piece["trained"], grown).otherwise(before["spans"]))
+    def span(piece: Column, end: Column) -> Column:
+        length = F.length(piece["body"])
+        return F.when(piece["trained"], F.struct((end - len(tail) - length).alias("start"), length.alias("length")))
 
     written = F.transform("pieces", lambda piece: F.concat(piece["head"], piece["body"], F.lit(tail)))
-    mask = F.aggregate("pieces", state(F.lit(0), F.array().cast("array<struct<start: int, length: int>>")), advance)
+    lengths = F.transform("pieces", lambda piece: F.length(piece["head"]) + F.length(piece["body"]) + len(tail))
+    mask = F.array_compact(F.zip_with("pieces", _running_sums(lengths, F.size("pieces")), span))
     rendered = chats.select("conv_id", template.render(F.col("turns")).alias("pieces"))
-    return rendered.select("conv_id", F.array_join(written, "").alias("formatted"), mask["spans"].alias("loss_mask"))
+    return rendered.select("conv_id", F.array_join(written, "").alias("formatted"), mask.alias("loss_mask"))
+
+
+def _running_sums(numbers: Column, size: Column) -> Column:
+    """By adding shifted copies at doubling distances. Appending sum after sum would copy the array each time."""
+
+    def add_shifted(sums: Column, bit: Column) -> Column:
+        distance = F.pow(F.lit(2), bit).cast("int")
+        shifted = F.slice(F.concat(F.array_repeat(F.lit(0), distance), sums), 1, size)
+        return F.zip_with(sums, shifted, lambda own, earlier: own + earlier)
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.greatest(size - 1, F.lit(1)))) - 1), numbers, add_shifted)

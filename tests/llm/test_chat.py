@@ -71,6 +71,13 @@ def test_hostile_texts_come_back_unchanged(frame, template):
     assert_rows(found, zip(range(len(chats)), chats, trained))
 
 
+def test_a_conversation_of_very_many_turns_is_masked_and_read_back(spark):
+    turn = "n -> struct(IF(n % 2 = 0, 'assistant', 'user') AS role, concat('\ufeffé', n) AS text)"
+    chats = spark.range(1).selectExpr("id AS conv_id", f"transform(sequence(id + 1, 200000), {turn}) AS turns")
+    trained = ChatTemplate().read_trained(F.col("formatted"), F.col("loss_mask"))
+    assert format_chats(chats).select(trained).first()[0] == [f"\ufeffé{n}" for n in range(2, 200_001, 2)]
+
+
 def test_rows_are_gathered_in_a_defined_order(frame):
     rows = [(1, None, "user", "last"), (1, 2, "b", None), (1, 2, "a", "z"), (1, 0, None, "x"), (1, 0, None, "x")]
     table = frame([*rows, (None, 0, "user", "q")], "conv_id long, turn long, role string, text string")
