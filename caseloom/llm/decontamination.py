@@ -1,7 +1,8 @@
 """Finds benchmark items in training text: BM25 retrieval for every passage, then a check of the words.
 
 The test items are indexed and sent to the tasks, so the corpus is only scanned, never shuffled. A
-benchmark beyond the size of one index is dealt over several, and every passage queries each of them.
+benchmark beyond the size of one index is dealt over several. Each gets a scan of its own, whose findings
+are stored and joined back by the text's digest, so that no process holds more than one index at a time.
 """
 
 import math
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from caseloom.frames import union_all
 from caseloom.llm.arrays import text_slices
 from caseloom.llm.bm25 import Bm25Index
-from caseloom.llm.corpus import in_small_batches, whole_text
+from caseloom.llm.corpus import in_small_batches, stored, whole_text
 from caseloom.llm.words import Words, sequence_hashes
 
 WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
@@ -59,23 +61,39 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     a term proves nothing and is never found. Repeated items count once. Ids of both tables are only
     carried along, so they may be null or repeated. An empty corpus gives an empty result.
     """
-    found = in_small_batches(docs).select("doc_id", _leaks(whole_text(), items, rules).alias("leaks"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    found = _with_leaks(docs, F.col("doc_id"), items, rules)
+    return found.select(F.col("row").alias("doc_id"), (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    return in_small_batches(docs).where(F.size(_leaks(whole_text(), items, rules)) == 0)
+    return _with_leaks(docs, F.struct("*"), items, rules).where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks(text: Column, items: DataFrame, rules: LeakRules) -> Column:
+def _with_leaks(docs: DataFrame, carried: Column, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per document, ``carried`` as ``row``, and its ``leaks``."""
+    docs, shards = in_small_batches(docs), _item_shards(items, rules.index_bytes)
+
+    def leaks_of(shard: DataFrame) -> Column:
+        return _LeakFinder(shard.toArrow(), rules).leaks(whole_text())
+
+    if len(shards) == 1:
+        return docs.select(carried.alias("row"), F.sort_array(leaks_of(shards[0])).alias("leaks"))
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    scans = (stored(docs.select(digest, F.explode(leaks_of(shard)).alias("leak")), "leaks") for shard in shards)
+    found = stored(union_all(scans).groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks")), "leaks")
+    joined = docs.select(carried.alias("row"), digest).join(found, "digest", "left")
+    return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
+
+
+def _item_shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt by hash into parts of about the size of one index."""
     parts = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("question", "answer")]
     items = items.select("item_id", *parts)
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
-    shards = math.ceil(size / rules.index_bytes)
+    shards = math.ceil(size / index_bytes)
     shard = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
-    finders = (_LeakFinder(items.where(shard == number).distinct().toArrow(), rules) for number in range(shards))
-    return F.sort_array(F.concat(*(finder.leaks(text) for finder in finders)))
+    return [items.where(shard == number).distinct() for number in range(shards)]
 
 
 class _LeakFinder:
