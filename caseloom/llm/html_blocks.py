@@ -22,10 +22,11 @@ SIBLING_TAGS["tr"] = {"td", "th", "tr"}
 
 # Words in an element's id, class or role.
 BOILERPLATE_HINTS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments complementary "
-    "consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright disqus "
+    "footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice notices pagination "
+    "popup promo related replies reply respond share sharing sidebar sidebars signup social sponsor sponsored "
+    "subscribe toolbar topbar widget widgets".split()
 )
 ARTICLE_HINTS = frozenset("article entry main post story".split())
 # Classes such as "has-sidebar" or "tag-social" describe the content, not the element's purpose.
@@ -83,6 +84,9 @@ class _BlockReader(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("br", "p") and not self._open_tags[tag]:
+            # Browsers break the line at these even if nothing is open.
+            self.handle_data(" ")
         remaining = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > remaining:
             element = self._open[-1]

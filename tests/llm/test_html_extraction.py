@@ -43,8 +43,10 @@ def test_the_cut_is_the_cheapest_labelling_with_the_least_content(pulls, edges):
         (f"<div>{MENU}</div><div><div>{STORY}</div><div>{STORY}</div></div><div>Imprint</div>", f"{STORY} {STORY}"),
         ("</div></p><![odd]><article>" + "<div>" * 5000 + "deep", "deep"),
         (MENU, ""),
+        ("<article><p>a<div>b</div>c</p>d</br>e</article>", "a b c d e"),
+        (f'<article><p>A</p><div role="alert"><p>{STORY}</div><div class="notices">{STORY}</div><p>B', "A B"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_main_text(html, expected):
     assert main_text(html) == expected
