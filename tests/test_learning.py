@@ -9,7 +9,7 @@ from caseloom.frames import local_frame
 from caseloom.learning.classifier import Classifier, Split, fit_classifier, fit_or_resume
 from caseloom.learning.features import FeatureRoles, feature_vector, training_frame
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
-from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees
+from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees, steepest_slope
 from tests.helpers import INF, NAN, assert_rows, auc_by_pairs
 
 CASES = "case_id long, target int, amount double, flag boolean, nothing double, kind string"
@@ -143,6 +143,19 @@ def test_probabilities_average_to_the_training_rate(model, train):
     assert chance == pytest.approx(rate, abs=1e-4 if model.learner.encoding == "codes" else 0.01)
 
 
+def test_the_steepest_slope_goes_from_a_regression_trees_to_that_of_the_loss():
+    assert steepest_slope([1.0], 0.1) == pytest.approx(1 / (2 * 0.1 * 0.9))
+    assert steepest_slope([1.0] + [0.05] * 1999, 0.1) == pytest.approx(2)
+
+
+def test_memorized_noise_doesnt_make_later_cases_certain(frame):
+    draw = random.Random(3)
+    noise = frame([(n, draw.randint(0, 1), draw.random(), None, draw.random(), None) for n in range(300)], CASES)
+    learner = replace(INDEXED.limited(5), max_depth=12, min_leaf_cases=1)
+    model = fit_classifier(noise.where("case_id < 100"), FeatureRoles(["amount", "nothing"], []), learner)
+    assert all(0.02 < row.probability < 0.98 for row in model.predict(noise.where("case_id >= 100")).collect())
+
+
 def test_training_needs_cases(train):
     with pytest.raises(ValueError, match="at least one training case"):
         fit_classifier(train.limit(0), ROLES, INDEXED)
