@@ -7,7 +7,14 @@ from caseloom.sinks.workspace import fresh_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_ROWS = 500_000
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+LONG_TEXT_SETTINGS = {
+    # The JVM and Python each hold several copies of a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # A scan keeps the texts of one batch in a single array, which grows by doubling.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # On mounted file systems, every thread that has served a vectored read keeps a native buffer of that size.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 def whole_text() -> Column:
@@ -16,13 +23,15 @@ def whole_text() -> Column:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Make the frame's session hand rows to Python in small batches, unless it has chosen their size itself.
+    """Make the frame's session read texts, and hand them to Python, in small pieces.
 
-    Both sides hold several copies of a batch outside the heap. At Spark's default size, batches of long
-    texts take hundreds of megabytes per core.
+    Spark's defaults suit short rows; with long texts they take hundreds of megabytes per core. Each of
+    ``LONG_TEXT_SETTINGS`` applies unless the session has its own value. None of them changes a result.
     """
-    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    conf = docs.sparkSession.conf
+    for name, value in LONG_TEXT_SETTINGS.items():
+        if conf.get(name, None) is None and conf.get(f"spark.hadoop.{name}", None) is None:
+            conf.set(name, value)
     return docs
 
 
