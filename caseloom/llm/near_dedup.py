@@ -116,7 +116,8 @@ def _contenders(unsettled: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
     documents = texts.join(unsettled.select("doc_id", "group").distinct(), "doc_id")
     sets = documents.select("doc_id", "group", F.hash("text").alias("version"), shingles_of("text").alias("set"))
     identity = ["doc_id", "group", "version", "n_shingles"]
-    sized = sets.withColumn("n_shingles", F.size("set").cast("long"))
+    # Unless the sets are stored, each use computes them anew, and a pushed-down filter takes a second Python worker.
+    sized = stored(sets, "shingle-sets").withColumn("n_shingles", F.size("set").cast("long"))
     shingles = sized.select(*identity, F.explode_outer("set").alias("shingle"))
     shared = _where_groups_meet(shingles, "shingle").groupBy(*identity).agg(F.collect_list("shingle").alias("shared"))
     return stored(shared.where(minhash.reaches(F.size("shared").cast("long"), F.col("n_shingles"))), "contenders")

@@ -71,6 +71,20 @@ def test_a_huge_group_with_a_stranger_makes_small_tiles_in_linear_number(frame):
     assert max(Counter(tuple(row.tile) for row in tiles).values()) < 150
 
 
+def test_the_shingles_of_contenders_are_computed_once(frame, monkeypatch):
+    plans, store = [], near_dedup.stored
+
+    def watched(rows, purpose):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows, purpose)
+
+    monkeypatch.setattr(near_dedup, "stored", watched)
+    texts = frame([(doc_id, " ".join(prose(doc_id // 2, 50))) for doc_id in range(3)], DOCS)
+    contenders = near_dedup._contenders(texts.select("doc_id", F.col("doc_id").alias("group")), texts, MinHash())
+    assert_rows(contenders.select("doc_id"), [(0,), (1,)])
+    assert sum(plan.count("EvalPython") for plan in plans) == 1
+
+
 def test_an_empty_table_has_no_classes(frame):
     result = near_duplicate_classes(frame([], DOCS))
     assert result.columns == ["doc_id", "n_shingles", "component_id", "kept"] and result.isEmpty()
