@@ -10,6 +10,7 @@ from caseloom.learning.classifier import Classifier, Split, fit_classifier, fit_
 from caseloom.learning.features import FeatureRoles, feature_vector, training_frame
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
 from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees, steepest_slope
+from caseloom.session import METHOD_LIMIT
 from tests.helpers import INF, NAN, assert_rows, auc_by_pairs
 
 CASES = "case_id long, target int, amount double, flag boolean, nothing double, kind string"
@@ -159,3 +160,13 @@ def test_memorized_noise_doesnt_make_later_cases_certain(frame):
 def test_training_needs_cases(train):
     with pytest.raises(ValueError, match="at least one training case"):
         fit_classifier(train.limit(0), ROLES, INDEXED)
+
+
+@pytest.mark.parametrize(("own", "expected"), [(None, "8000"), ("20000", "20000")])
+def test_any_session_gets_compiled_vectors_unless_it_has_its_own_limit(spark, own, expected):
+    session = spark.newSession()
+    session.conf.unset(METHOD_LIMIT)
+    if own:
+        session.conf.set(METHOD_LIMIT, own)
+    Split(local_frame(session, planted_cases(0, 20), CASES), ROLES).encoded_for(INDEXED)
+    assert session.conf.get(METHOD_LIMIT) == expected
