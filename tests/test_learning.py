@@ -178,3 +178,9 @@ def test_larger_fits_get_larger_tasks_up_to_a_bounded_size():
     assert tasks[100] == tasks[25_000] == 2
     assert 10 < tasks[2_500_000] < 30
     assert all(n_cases * 150 / n_tasks <= 20_000_000 for n_cases, n_tasks in tasks.items())
+
+
+def test_a_short_schedule_grows_its_trees_once():
+    assert INDEXED.limited(20, patience=5).attempts() == [20]
+    assert INDEXED.limited(500).attempts() == [500]
+    assert INDEXED.limited(40, patience=5).attempts() == [10, 20, 40]
