@@ -3,18 +3,22 @@
 Each audit counts a table's rows by key before it joins anything, so a dominant case is one row by then.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.conventions import CASE_ID, DECISION_DATE, LABEL, ORDINALS, WEEK, with_suffix
-from caseloom.frames import Tables, local_frame, per_table, union_all
+from caseloom.frames import ROWS_PER_TASK, Tables, local_frame, per_table, union_all
 from caseloom.functions.sql import FLOATING, array_of, columns_of, quote
 from caseloom.operators.joins import of_cases
 from caseloom.operators.profiles import cells, name_at, null_profile, per_column
 from caseloom.operators.screening import DEFAULT_RULES, ColumnRules
 
+# A case's keys are counted together in blocks of 2**8 record numbers per level.
+BLOCK_BITS = 8
+
 
 def table_extents(tables: Tables) -> DataFrame:
     """Each table's ``n_rows`` and ``n_cases``, and the ``earliest`` and ``latest`` of all its dates."""
@@ -48,7 +52,7 @@ def key_audit(tables: Tables, base: str, parents: Mapping[str, str]) -> DataFram
         strays = tables[child].groupBy(CASE_ID, record).count().join(known, [CASE_ID, record], "left_anti")
         return strays.agg(F.lit(child).alias("table_name"), F.expr("coalesce(sum(count), 0) AS n_parentless_rows"))
 
-    by_key = _keys(tables).groupBy("position", CASE_ID, *ORDINALS).count()
+    by_key = _rows_per_key(tables)
     by_case = by_key.groupBy("position", CASE_ID).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_keys"), F.expr("count_if(count > 1) AS n_repeated")
     )
@@ -204,6 +208,19 @@ def _rows_per_case(tables: Tables) -> DataFrame:
     return counts.select(name_at(list(tables)).alias("table_name"), CASE_ID, "n_rows")
 
 
+def _rows_per_key(tables: Tables) -> DataFrame:
+    """The ``count`` of each key of the table at each ``position``.
+
+    Keys are nearly unique, so the number of tasks follows the number of rows. Dealing them in blocks
+    spreads a dominant case, and keeps an ordinary one together for the sums by case that follow.
+    """
+    blocks = {f"_block_{ordinal}": F.shiftright(ordinal, BLOCK_BITS) for ordinal in ORDINALS}
+    keys = _keys(tables).withColumns(blocks)
+    n_tasks = max(keys.sparkSession.sparkContext.defaultParallelism, math.ceil(keys.count() / ROWS_PER_TASK))
+    dealt = keys.repartition(n_tasks, CASE_ID, *blocks)
+    return dealt.groupBy("position", CASE_ID, *blocks, *ORDINALS).count().drop(*blocks)
+
+
 def _keys(tables: Tables) -> DataFrame:
     """The case and record numbers of all tables' rows, each with its table's ``position``."""
     return union_all(
