@@ -1,6 +1,6 @@
 """Checks of what a build assumes silently: sound keys, steady coverage and no dates from the future.
 
-Each audit counts a table's rows by key before it joins anything, so a dominant case is one row by then.
+A dominant case is either counted down to one row before an audit joins anything, or spread over the join's tasks.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from caseloom.conventions import CASE_ID, DECISION_DATE, LABEL, ORDINALS, WEEK, with_suffix
 from caseloom.frames import ROWS_PER_TASK, Tables, local_frame, per_table, union_all
 from caseloom.functions.sql import FLOATING, array_of, columns_of, quote
-from caseloom.operators.joins import of_cases
+from caseloom.operators.joins import hot_keys, of_cases, spread_join
 from caseloom.operators.profiles import cells, name_at, null_profile, per_column
 from caseloom.operators.screening import DEFAULT_RULES, ColumnRules
 
@@ -155,17 +155,13 @@ def future_dates(cases: DataFrame, tables: Tables) -> DataFrame:
         dates = cells(frame, columns, "date", keep=[CASE_ID]).where("value IS NOT NULL")
         dated.append(dates.withColumn("position", F.col("position") + len(names)))
         names += [(table, column, position) for position, column in enumerate(columns, len(names))]
-    # Counting equal dates first leaves a case at most one row per column and calendar day.
-    days = (
-        union_all(dated)
-        .groupBy("position", CASE_ID, "value")
-        .count()
-        .join(cases.select(CASE_ID, DECISION_DATE), CASE_ID)
-        .withColumn("days", F.datediff("value", DECISION_DATE).cast("bigint"))
-    )
+    # Dates far outnumber cases, so a task holds only its cases' decisions and lets the dates stream past.
+    values, decisions = union_all(dated), cases.select(CASE_ID, DECISION_DATE)
+    joined = spread_join(decisions, values, CASE_ID, "inner", hot_keys(values), hash_left=True)
+    days = joined.withColumn("days", F.datediff("value", DECISION_DATE).cast("bigint"))
     found = days.groupBy("position").agg(
-        F.expr("sum(count) AS n_dates"),
-        F.expr("sum(IF(days > 0, count, 0)) AS n_after"),
+        F.expr("count(*) AS n_dates"),
+        F.expr("count_if(days > 0) AS n_after"),
         F.expr(f"count(DISTINCT IF(days > 0, {CASE_ID}, NULL)) AS n_cases_after"),
         F.min("days").alias("min_days"),
         F.max("days").alias("max_days"),
