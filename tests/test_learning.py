@@ -4,6 +4,8 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 
 from caseloom.frames import local_frame
 from caseloom.learning.classifier import Classifier, Split, _tasks_per_fit, fit_classifier, fit_or_resume
@@ -184,3 +186,17 @@ def test_a_short_schedule_grows_its_trees_once():
     assert INDEXED.limited(20, patience=5).attempts() == [20]
     assert INDEXED.limited(500).attempts() == [500]
     assert INDEXED.limited(40, patience=5).attempts() == [10, 20, 40]
+
+
+def watched(cases: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same cases, and a count of how many of them have been read."""
+    reads = cases.sparkSession.sparkContext.accumulator(0)
+    return cases.rdd.map(lambda row: reads.add(1) or row).toDF(cases.schema), reads
+
+
+def test_held_out_cases_are_encoded_once_for_all_curves(train, valid):
+    held_out, reads = watched(valid)
+    encoded = Split(train, ROLES, held_out).encoded_for(INDEXED)
+    for depth in (1, 2):
+        assert encoded.fit(replace(INDEXED.limited(1), max_depth=depth)).curve[0] > 0.5
+    assert reads.value == 400
