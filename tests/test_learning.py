@@ -12,7 +12,11 @@ from caseloom.learning.classifier import Classifier, Split, _tasks_per_fit, fit_
 from caseloom.learning.features import FeatureRoles, feature_vector, training_frame
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
 from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees, steepest_slope
+from caseloom.plans.feature_spec import FeatureSpec
+from caseloom.plans.training_table import TrainingTable
+from caseloom.plans.validation import cross_validate_table
 from caseloom.session import METHOD_LIMIT
+from caseloom.sinks.tables import Table
 from tests.helpers import INF, NAN, assert_rows, auc_by_pairs
 
 CASES = "case_id long, target int, amount double, flag boolean, nothing double, kind string"
@@ -200,3 +204,15 @@ def test_held_out_cases_are_encoded_once_for_all_curves(train, valid):
     for depth in (1, 2):
         assert encoded.fit(replace(INDEXED.limited(1), max_depth=depth)).curve[0] > 0.5
     assert reads.value == 400
+
+
+def test_all_settings_score_a_fold_in_one_pass(spark, train, tmp_path):
+    table = TrainingTable(train.selectExpr("*", "case_id % 2 AS WEEK_NUM"), ROLES, FeatureSpec((), False), "planted")
+    settings = [replace(INDEXED.limited(1), name=f"depth_{depth}", max_depth=depth) for depth in (1, 2)]
+    result = cross_validate_table(table, str(tmp_path), settings, n_folds=2)
+    assert len(Table(spark, f"{tmp_path}/probabilities").folders()) == 2
+    for name, models in result.ensemble.models.items():
+        for fold, model in enumerate(models):
+            stored = result.probabilities.where(f"learner = '{name}' AND fold = {fold}").drop("learner", "fold")
+            assert stored.count() == 450
+            assert_rows(stored, model.predict(train.join(stored, "case_id", "semi"), keep=["case_id", "target"]))
