@@ -12,12 +12,13 @@ from caseloom.learning.classifier import Classifier, Split, _tasks_per_fit, fit_
 from caseloom.learning.features import FeatureRoles, feature_vector, training_frame
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
 from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees, steepest_slope
+from caseloom.operators.auc import roc_auc
 from caseloom.plans.feature_spec import FeatureSpec
 from caseloom.plans.training_table import TrainingTable
 from caseloom.plans.validation import cross_validate_table
 from caseloom.session import METHOD_LIMIT
 from caseloom.sinks.tables import Table
-from tests.helpers import INF, NAN, assert_rows, auc_by_pairs
+from tests.helpers import INF, NAN, assert_rows, auc_by_pairs, physical_plan
 
 CASES = "case_id long, target int, amount double, flag boolean, nothing double, kind string"
 ROLES = FeatureRoles(["amount", "flag", "nothing"], ["kind"])
@@ -216,3 +217,11 @@ def test_all_settings_score_a_fold_in_one_pass(spark, train, tmp_path):
             stored = result.probabilities.where(f"learner = '{name}' AND fold = {fold}").drop("learner", "fold")
             assert stored.count() == 450
             assert_rows(stored, model.predict(train.join(stored, "case_id", "semi"), keep=["case_id", "target"]))
+
+
+def test_a_short_curve_counts_its_scores_once(train, valid, monkeypatch):
+    ranked = []
+    monkeypatch.setattr("caseloom.learning.trees.roc_auc", lambda *args: ranked.append(roc_auc(*args)) or ranked[-1])
+    assert len(fit_classifier(train, ROLES, replace(INDEXED.limited(2), max_depth=1), valid).curve) == 2
+    (aucs,) = ranked
+    assert "ReusedExchange" in physical_plan(aucs)
