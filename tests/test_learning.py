@@ -13,6 +13,7 @@ from caseloom.learning.features import FeatureRoles, feature_vector, training_fr
 from caseloom.learning.learners import INDEXED, LEARNERS, TARGET_ENCODED, early_stop
 from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, grow_trees, steepest_slope
 from caseloom.operators.auc import roc_auc
+from caseloom.operators.encoding import ordered_target_encoding
 from caseloom.plans.feature_spec import FeatureSpec
 from caseloom.plans.training_table import TrainingTable
 from caseloom.plans.validation import cross_validate_table
@@ -225,3 +226,19 @@ def test_a_short_curve_counts_its_scores_once(train, valid, monkeypatch):
     assert len(fit_classifier(train, ROLES, replace(INDEXED.limited(2), max_depth=1), valid).curve) == 2
     (aucs,) = ranked
     assert "ReusedExchange" in physical_plan(aucs)
+
+
+@pytest.mark.parametrize("numeric", [ROLES.numeric, []])
+def test_numbers_pass_the_ordered_encoding_as_one_column_and_unchanged(train, numeric, monkeypatch):
+    widths = []
+
+    def encode(cases: DataFrame, *args) -> DataFrame:
+        widths.append(len(cases.columns))
+        return ordered_target_encoding(cases, *args)
+
+    monkeypatch.setattr("caseloom.learning.classifier.ordered_target_encoding", encode)
+    rows = Split(train, FeatureRoles(numeric, ["kind"])).encoded_for(TARGET_ENCODED).rows
+    plain = ordered_target_encoding(train, ["kind"], "enc_")
+    expected = plain.select("case_id", "target", feature_vector([*numeric, "enc_kind"], {}, VECTOR))
+    assert sorted(rows.collect()) == sorted(expected.collect())
+    assert widths == [4]
