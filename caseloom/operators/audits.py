@@ -172,11 +172,12 @@ def future_dates(cases: DataFrame, tables: Tables) -> DataFrame:
 
 def gaps_after_join(cases: DataFrame, tables: Tables, rules: ColumnRules = DEFAULT_RULES) -> DataFrame:
     """How many cases would lack each column of one-row-per-case tables, found without the wide join."""
+    size = cases.count()
 
     def matched(frame: DataFrame) -> DataFrame:
         floating = columns_of(frame, FLOATING)
         return per_column(
-            of_cases(frame, cases),
+            of_cases(frame, cases, n_cases=size),
             [column for column in frame.columns if column != CASE_ID],
             lambda column: {
                 "n_matched": "count(1)",
@@ -185,7 +186,7 @@ def gaps_after_join(cases: DataFrame, tables: Tables, rules: ColumnRules = DEFAU
             },
         )
 
-    n_cases = F.lit(cases.count()).cast("bigint")
+    n_cases = F.lit(size).cast("bigint")
     n_null = n_cases - F.col("n_present")
     return per_table(tables, matched).select(
         F.col("column_name").alias("feature"),
