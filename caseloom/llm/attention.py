@@ -6,13 +6,14 @@ normalized at a cost that grows with the logarithm of the vocabulary.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from caseloom.llm.arrays import offsets_of, owners, ranges, run_offsets
+from caseloom.llm.arrays import offsets_of, owners, ranges
 from caseloom.llm.subwords import HuffmanTree
 
 NO_TARGET = -1
@@ -23,7 +24,8 @@ MEAN_DECAY, SQUARE_DECAY = 0.9, 0.99
 # Sizes that keep arrays in the processor's caches. They change no result.
 WINDOWS_AT_ONCE = 128
 STATES_AT_ONCE = 1 << 18
-TILE_STATES, TILES_AT_ONCE = 64, 64
+DECISIONS_AT_ONCE = 1 << 15
+DRAWN_BATCHES = 16
 PRODUCT_ROWS = 256
 
 
@@ -53,7 +55,7 @@ class Architecture:
             padded[first : first + len(own)] = own
         texts = owners(counts)
         rows = sliding_window_view(padded, self.context + 1)[offsets[texts] + stride * ranges(0, counts)]
-        return np.where(rows[:, :-1] == NO_TARGET, start, rows[:, :-1]), rows[:, self.overlap + 1 :], texts
+        return np.where(rows[:, :-1] == NO_TARGET, start, rows[:, :-1]), rows[:, self.overlap + 1 :].copy(), texts
 
 
 class Network:
@@ -66,8 +68,10 @@ class Network:
         parts = (weights[first:stop] for first, stop in pairwise([0, *accumulate(sizes), None]))
         # With one head, the query and key projections act only as their product, ``query``.
         self.positions, self.query, self.value, self.expand, self.contract, self.embeddings, self.nodes = parts
-        self._mask = np.tri(shape.context, dtype=weights.dtype)[shape.overlap :]
-        self._row_sums = np.ones((shape.context, shape.context), weights.dtype)
+        # The pairs of a target and a place that it may attend to, and each target's own pairs.
+        self._pairs = np.flatnonzero(np.tri(shape.context)[shape.overlap :])
+        self._pair_targets = self._pairs // shape.context
+        self._pair_sums = np.eye(shape.context - shape.overlap, dtype=weights.dtype)[:, self._pair_targets]
 
     def __reduce__(self) -> tuple:
         return Network, (self.shape, self.weights, len(self.embeddings))
@@ -81,52 +85,54 @@ class Network:
         network.nodes[:] = 0
         return network
 
-    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def forward(self, inputs: np.ndarray, out: np.ndarray | None = None) -> tuple[np.ndarray, tuple]:
         """One state per target of a batch of windows, and the activations that :meth:`gradient` needs."""
         seen = self.embeddings.take(inputs, axis=0)
         seen += self.positions
-        own = np.ascontiguousarray(seen[:, self.shape.overlap :])
-        keys = np.ascontiguousarray(seen.swapaxes(1, 2))
-        queries = _times(own, self.query)
-        attention = queries @ keys
-        np.exp(attention.clip(-MAX_LOGIT, MAX_LOGIT, out=attention), out=attention)
-        attention *= self._mask
-        attention /= _times(attention, self._row_sums)
-        attended = attention @ seen
+        own = seen[:, self.shape.overlap :].copy().reshape(-1, self.shape.width)
+        queries = (own @ self.query).reshape(len(seen), -1, self.shape.width)
+        attention = self._causal_softmax(queries @ seen.swapaxes(1, 2))
+        attended = (attention @ seen).reshape(own.shape)
         mixed = _times(attended, self.value, plus=own)
-        active = _times(mixed, self.expand.T)
+        # A few long rows are cheaper for BLAS to fill than many short ones.
+        active = self.expand @ mixed.T
         active.clip(0, np.inf, out=active)
-        states = _times(active, self.contract, plus=mixed).reshape(-1, self.shape.width)
-        return states, (seen, own, keys, queries, attention, attended, mixed, active)
+        states = _times(active.T, self.contract, plus=mixed, out=out)
+        return states, (seen, own, queries, attention, attended, mixed, active)
 
     def gradient(
         self, inputs: np.ndarray, nodes: np.ndarray, signs: np.ndarray, odds: np.ndarray, scale: np.ndarray
     ) -> np.ndarray:
         """The gradient of the loss of one decision per target, each weighted by ``scale``, shaped like ``weights``."""
-        states, (seen, own, keys, queries, attention, attended, mixed, active) = self.forward(inputs)
+        states, (seen, own, queries, attention, attended, mixed, active) = self.forward(inputs)
+        slopes = np.zeros_like(self.weights)
         d_states = self.nodes.take(nodes, axis=0)
         margins = np.einsum("ij,ij->i", states, d_states) * signs + odds
-        pull = (-scale * signs / (1 + np.exp(margins.clip(-MAX_LOGIT, MAX_LOGIT))))[:, None]
+        pull = _spread(-scale * signs / (1 + np.exp(margins.clip(-MAX_LOGIT, MAX_LOGIT))), states)
         d_states *= pull
         states *= pull
+        _add_rows(slopes[self.n_dense + len(self.embeddings) :], nodes, states)
 
-        d_active = _times(d_states, self.contract.T)
-        d_active *= active.reshape(d_active.shape) > 0
-        d_mixed = _times(d_active, self.expand, plus=d_states).reshape(own.shape)
-        d_attended = _times(d_mixed, self.value.T)
-        d_logits = d_attended @ keys
-        d_logits -= _times(d_logits * attention, self._row_sums)
+        # Results overwrite arrays that have served for the last time, since those are still in the processor's cache.
+        d_contract, is_active = _crossed(active.T, d_states), active > 0
+        d_active = np.matmul(self.contract, d_states.T, out=active)
+        d_active *= is_active
+        d_expand = _crossed(d_active.T, mixed)
+        d_mixed = _times(d_active.T, self.expand, plus=d_states, out=mixed)
+        d_value = _crossed(attended, d_mixed)
+        d_attended = np.matmul(d_mixed, self.value.T, out=attended).reshape(queries.shape)
+        d_logits = d_attended @ seen.swapaxes(1, 2)
+        d_logits -= _spread(_row_sums(d_logits * attention), d_logits)
         d_logits *= attention
-        d_queries = d_logits @ seen
+        d_queries = np.matmul(d_logits, seen, out=d_states.reshape(queries.shape)).reshape(own.shape)
+        d_query = _crossed(own, d_queries)
+        d_own = _times(d_queries, self.query.T, plus=d_mixed, out=own)
         d_seen = attention.swapaxes(1, 2) @ d_attended
-        d_seen += d_logits.swapaxes(1, 2) @ queries
-        d_seen[:, self.shape.overlap :] += _times(d_queries, self.query.T, plus=d_mixed)
+        d_seen += np.matmul(d_logits.swapaxes(1, 2), queries, out=seen)
+        d_seen[:, self.shape.overlap :] += d_own.reshape(queries.shape)
 
-        slopes = np.zeros_like(self.weights)
-        layers = [(own, d_queries), (attended, d_mixed), (d_active, mixed), (active, d_states)]
-        np.concatenate([d_seen.sum(axis=0), *(_crossed(*pair) for pair in layers)], out=slopes[: self.n_dense])
+        np.concatenate([d_seen.sum(axis=0), d_query, d_value, d_expand, d_contract], out=slopes[: self.n_dense])
         _add_rows(slopes[self.n_dense :], inputs.ravel(), d_seen)
-        _add_rows(slopes[self.n_dense + len(self.embeddings) :], nodes, states)
         return slopes
 
     def train(
@@ -138,24 +144,27 @@ class Network:
         which estimates the whole way's gradient without bias.
         """
         n_ids, random = len(self.embeddings), np.random.default_rng(seed)
-        inputs, targets, _ = self.shape.windows(ids, lengths, start=n_ids - 1)
-        depths = np.diff(tree.offsets)
         used_ids, id_places = _used(ids, n_ids)
-        used_nodes, node_places = _used(tree.nodes[ranges(tree.offsets[used_ids], depths[used_ids])], n_ids)
+        inputs, targets, _ = self.shape.windows(id_places.take(ids), lengths, start=id_places[-1])
+        # Copied out of the tree, the ways to these ids lie close together.
+        depths = np.diff(tree.offsets)[used_ids]
+        ways, firsts = ranges(tree.offsets[used_ids], depths), offsets_of(depths)[:-1]
+        used_nodes, node_places = _used(tree.nodes[ways], n_ids)
+        decisions = node_places[tree.nodes[ways]], tree.signs[ways].astype(np.float32), tree.odds[ways]
         rows = np.concatenate([np.arange(self.n_dense), self.n_dense + used_ids, self.n_dense + n_ids + used_nodes])
         local = Network(self.shape, self.weights[rows], len(used_ids))
 
         size, order = self.shape.batch_windows, np.concatenate([random.permutation(len(inputs)) for _ in range(passes)])
-        batches = np.split(order, range(size, len(order), size))
-        optimizer = _Adam(local.weights, self.shape.learning_rate, len(batches))
-        for batch in batches:
+        optimizer = _Adam(local.weights, self.shape.learning_rate, math.ceil(len(order) / size))
+        _map_blas_buffers()
+        for block in _slices(len(order), size * DRAWN_BATCHES):
             # Padding stands for the last id, with a weight of zero.
-            wanted = targets[batch].ravel().astype(np.intp)
-            depth = depths[wanted]
-            ways = tree.offsets[:-1][wanted] + (random.random(len(wanted)) * depth).astype(np.intp)
-            decisions = node_places.take(tree.nodes[ways]), tree.signs[ways], tree.odds[ways]
-            scale = (depth * (wanted != NO_TARGET)).astype(np.float32)
-            optimizer.descend(local.gradient(id_places.take(inputs[batch]), *decisions, scale))
+            windows, wanted = (part.take(order[block], axis=0).astype(np.intp) for part in (inputs, targets))
+            depth = depths.take(wanted)
+            drawn = firsts.take(wanted) + (random.random(wanted.shape) * depth).astype(np.intp)
+            lessons = [*(part.take(drawn) for part in decisions), (depth * (wanted != NO_TARGET)).astype(np.float32)]
+            for batch in _slices(len(windows), size):
+                optimizer.descend(local.gradient(windows[batch], *(part[batch].ravel() for part in lessons)))
         return rows, local.weights - self.weights[rows]
 
     def score(self, tree: HuffmanTree, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -164,27 +173,34 @@ class Network:
         stride, losses = targets.shape[1], np.zeros(len(lengths))
         size = min(math.ceil(STATES_AT_ONCE / stride), len(inputs))
         states = np.empty((size * stride, self.shape.width), self.weights.dtype)
-        for block in (slice(first, first + size) for first in range(0, len(inputs), size)):
-            for first in range(0, len(inputs[block]), WINDOWS_AT_ONCE):
-                batch, _ = self.forward(inputs[block][first : first + WINDOWS_AT_ONCE])
-                states[first * stride :][: len(batch)] = batch
+        _map_blas_buffers()
+        for block in _slices(len(inputs), size):
+            windows = inputs[block].astype(np.intp)
+            for batch in _slices(len(windows), WINDOWS_AT_ONCE):
+                self.forward(windows[batch], out=states[batch.start * stride : batch.stop * stride])
             per_target = self._losses(tree, states, targets[block].ravel())
             losses += np.bincount(texts[block], per_target.reshape(-1, stride) @ np.ones(stride), len(lengths))
         return -losses / np.log(10)
 
+    def _causal_softmax(self, logits: np.ndarray) -> np.ndarray:
+        """Turn logits into attention, in place. No exponential is taken for places that a target may not see."""
+        cells = logits.reshape(len(logits), -1).T
+        shares = cells[self._pairs]
+        np.exp(shares.clip(-MAX_LOGIT, MAX_LOGIT, out=shares), out=shares)
+        shares /= (self._pair_sums @ shares).take(self._pair_targets, axis=0)
+        logits.fill(0)
+        cells[self._pairs] = shares
+        return logits
+
     def _losses(self, tree: HuffmanTree, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Minus the log probability of each target. Equal targets share their way, and so one matrix product."""
-        tiles, tile_ids = _tiles_of_equals(targets, len(self.embeddings))
-        depths = np.diff(tree.offsets)[tile_ids]
         losses = np.zeros(len(targets), self.weights.dtype)
-        for depth in np.unique(depths):
-            alike = np.flatnonzero(depths == depth)
-            for batch in np.split(alike, range(TILES_AT_ONCE, len(alike), TILES_AT_ONCE)):
-                ways, places = tree.offsets[tile_ids[batch], None] + np.arange(depth), tiles[batch]
-                deciding = self.nodes.take(tree.nodes[ways], axis=0) * -tree.signs[ways, None]
-                against = deciding @ np.ascontiguousarray(states.take(places, axis=0).swapaxes(1, 2))
-                against -= tree.odds[ways, None]
-                losses[places] = np.einsum("tds->ts", _softplus(against))
+        for places, ways in _tiles_of_equals(targets, tree):
+            deciding = self.nodes.take(tree.nodes.take(ways), axis=0)
+            deciding *= _spread(-tree.signs.take(ways).astype(deciding.dtype), deciding)
+            against = deciding @ states.take(places, axis=0).swapaxes(1, 2)
+            against -= _spread(tree.odds.take(ways), against)
+            losses[places.ravel()] = np.einsum("tds->ts", _softplus(against)).ravel()
         return losses
 
 
@@ -212,14 +228,25 @@ class _Adam:
         self.weights -= slopes
 
 
-def _tiles_of_equals(targets: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of places that hold the same target, and that target. An id's last row is filled by repeating a place."""
-    order = np.argsort((targets - NO_TARGET).astype(np.min_scalar_type(n_ids)), kind="stable")
-    order = order[np.count_nonzero(targets == NO_TARGET) :]
-    offsets = run_offsets(targets[order])
-    counts = -(-np.diff(offsets) // TILE_STATES)
-    firsts, lasts = offsets[owners(counts)] + TILE_STATES * ranges(0, counts), offsets[owners(counts) + 1] - 1
-    return order[np.minimum(firsts[:, None] + np.arange(TILE_STATES), lasts[:, None])], targets[order[firsts]]
+def _tiles_of_equals(targets: np.ndarray, tree: HuffmanTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of rows of places that hold the same target, and of the decisions on that target's way.
+
+    An id's last row is filled by repeating a place. So that little is wasted, rarer ids get shorter rows.
+    """
+    keys = (targets - NO_TARGET).astype(np.min_scalar_type(len(tree.offsets)))
+    order, borders = np.argsort(keys, kind="stable"), np.cumsum(np.bincount(keys))
+    ids = np.flatnonzero(np.diff(borders))
+    depths = np.diff(tree.offsets)[ids]
+    for depth in np.unique(depths):
+        alike = ids[depths == depth]
+        counts = borders[alike + 1] - borders[alike]
+        size = 4 * math.isqrt(int(counts.mean()))
+        n_tiles = -(-counts // size)
+        tile_ids = alike.repeat(n_tiles)[:, None]
+        firsts, lasts = borders[tile_ids] + size * ranges(0, n_tiles)[:, None], borders[tile_ids + 1] - 1
+        for batch in _slices(len(tile_ids), math.ceil(DECISIONS_AT_ONCE / (size * depth))):
+            places = order.take(np.minimum(firsts[batch] + np.arange(size), lasts[batch]))
+            yield places, tree.offsets[tile_ids[batch]] + np.arange(depth)
 
 
 def _softplus(values: np.ndarray) -> np.ndarray:
@@ -231,14 +258,34 @@ def _softplus(values: np.ndarray) -> np.ndarray:
     return np.log(values, out=values)
 
 
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, length)) for first in range(0, length, size))
+
+
+def _map_blas_buffers() -> None:
+    """BLAS prefetches beyond a small product's part of its buffers, which is slow until a larger one has used them."""
+    square = np.ones((PRODUCT_ROWS, PRODUCT_ROWS), np.float32)
+    np.matmul(square, square)
+
+
 def _blocks(values: np.ndarray) -> np.ndarray:
     """The rows in equal blocks, which BLAS multiplies faster than one tall and narrow matrix."""
     return values.reshape(-1, math.gcd(values.size // values.shape[-1], PRODUCT_ROWS), values.shape[-1])
 
 
-def _times(values: np.ndarray, matrix: np.ndarray, plus: np.ndarray | None = None) -> np.ndarray:
-    product = (_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
-    return product if plus is None else np.add(product, plus, out=product)
+def _times(values: np.ndarray, matrix: np.ndarray, plus: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    product = np.matmul(values, matrix, out=out)
+    return np.add(product, plus, out=product)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums along the last axis. Two rows of ones make it a matrix product, which adds up in order."""
+    return (np.ones((2, values.shape[-1]), values.dtype) @ values.reshape(-1, values.shape[-1]).T)[0]
+
+
+def _spread(values: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """One value per row, repeated along it. For short rows this is faster than broadcasting."""
+    return values.repeat(like.shape[-1]).reshape(like.shape)
 
 
 def _crossed(left: np.ndarray, right: np.ndarray) -> np.ndarray:

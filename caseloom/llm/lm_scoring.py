@@ -9,14 +9,17 @@ the corpus. Every text is trained on in each epoch, and no result depends on how
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.frames import shuffle_partitions
+from caseloom.frames import ROWS_PER_TASK, shuffle_partitions
 from caseloom.llm.arrays import owners, text_chunks
 from caseloom.llm.attention import Architecture, Network
 from caseloom.llm.corpus import ids_and_texts, stored
@@ -29,6 +32,8 @@ END = ""
 # Larger chunks repeat more of their words, which are then counted and spelled only once.
 CHUNK_BYTES = 6 << 20
 SHARD_BYTES = 4 << 20
+# A task counts this many bytes of words together, and hands each distinct one to Spark once.
+COUNTED_BYTES = 48 << 20
 # Changes are summed as integers of this many parts, so that the order of summing can't matter.
 FIXED_POINT = 2**32
 
@@ -39,7 +44,10 @@ SCORED_SCHEMA = (
 
 @dataclass(frozen=True)
 class WordCounts:
-    """A ``table`` of each ``word`` and its count ``n``, their sum and number, and a bounded list of frequent ones."""
+    """A ``table`` of each ``word`` and its count ``n``, their sum and number, and a bounded list of frequent ones.
+
+    The frequent words come with their subword ``ids``, so that no task has to spell them again.
+    """
 
     table: DataFrame
     total: int
@@ -76,9 +84,11 @@ def train_language_model(
     provide the many consecutive steps that random weights need. Their cost doesn't grow with the corpus.
     """
     texts, subwords = ids_and_texts(docs), Subwords(rank_file)
-    counts = _count_words(texts, max_frequent_words)
+    counts = _count_words(texts, max_frequent_words, subwords)
     tree = HuffmanTree(_count_subwords(counts, subwords) + SMOOTHING)
     network = Network.untrained(shape, len(subwords))
+    frequent = _WordIndex(counts.frequent.drop_columns("n"))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((frequent, subwords, tree))
 
     text_bytes = counts.table.agg(F.sum(F.col("n") * (F.octet_length("word") + 1))).first()[0] or 0
     shards = math.ceil(text_bytes / shard_bytes)
@@ -86,10 +96,12 @@ def train_language_model(
     for epoch in range(epochs):
         ticket = F.xxhash64(F.lit(shape.seed), F.lit(epoch), "doc_id", "text")
         dealt = texts.select(ticket.alias("ticket"), "text").withColumn("shard", F.pmod("ticket", F.lit(shards)))
+        # The early waves are a small part of the corpus, and one scan finds the texts of both.
+        early = stored(dealt.where(F.col("shard") < borders[2]), "early-waves") if len(borders) > 3 else dealt
         for first, stop in zip(borders, borders[1:]):
-            wave = dealt.where(F.col("shard").between(first, stop - 1))
+            wave = (early if stop < shards else dealt).where(F.col("shard").between(first, stop - 1))
             passes = warmup_passes if epoch == first == 0 else 1
-            network = _train_wave(wave, stop - first, passes, network, subwords, tree)
+            network = _train_wave(wave, stop - first, passes, network, vocabulary)
     return LanguageModel(counts, subwords, tree, network)
 
 
@@ -104,11 +116,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty table gives an empty result.
     """
     counts = model.counts
-    scorer = _Scorer(counts.frequent, counts.ends, model.subwords, model.tree, model.network)
-    scored = ids_and_texts(docs).mapInArrow(lambda rows: map(scorer, text_chunks(rows, CHUNK_BYTES)), SCORED_SCHEMA)
+    scorer = _Scorer(_WordIndex(counts.frequent), counts.ends, model.subwords, model.tree, model.network)
+    texts, shared = ids_and_texts(docs), docs.sparkSession.sparkContext.broadcast(scorer)
+    scored = texts.mapInArrow(lambda rows: map(shared.value, text_chunks(rows, CHUNK_BYTES)), SCORED_SCHEMA)
     rows = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    known = rows.select("row", F.explode("rare").alias("word")).join(counts.table, "word")
+    # Nothing needs sorting as long as a task can hold its share of the vocabulary.
+    fits = counts.distinct <= ROWS_PER_TASK * shuffle_partitions(docs.sparkSession)
+    table = counts.table.hint("shuffle_hash") if fits else counts.table
+    known = rows.select("row", F.explode("rare").alias("word")).join(table, "word")
     gain = F.log10(F.col("n") + SMOOTHING) - math.log10(SMOOTHING)
     gains = known.groupBy("row").agg(F.count("*").alias("n"), F.sum(gain).alias("gain"))
     joined = rows.drop("rare").join(gains, "row", "left")
@@ -123,11 +139,33 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+class _WordIndex:
+    """A list of words with a hash table that a worker builds once, where Arrow would build one for every lookup.
+
+    Should two words share a hash, only one is listed. The other then goes the way of any rare word.
+    """
+
+    def __init__(self, listed: pa.RecordBatch):
+        hashes, firsts = np.unique(self._hashes(listed["word"]), return_index=True)
+        self._index, self._listed = pd.Index(hashes), listed.take(firsts)
+
+    def find(self, words: pa.Array) -> pa.RecordBatch:
+        """The other columns of each word's row, or nulls if just this word isn't listed."""
+        places = self._index.get_indexer(self._hashes(words))
+        places = pa.array(places, mask=places < 0)
+        same = pc.equal(self._listed["word"].take(places), words)
+        return self._listed.drop_columns("word").take(pc.if_else(same, places, None))
+
+    @staticmethod
+    def _hashes(words: pa.Array) -> np.ndarray:
+        return Words(words.cast(pa.string()), np.array([0, len(words)])).hashes()
+
+
 @dataclass(frozen=True)
 class _Scorer:
     """Scores a chunk of texts. Words that aren't frequent are listed as ``rare`` and taken as unseen for now."""
 
-    frequent: pa.RecordBatch
+    frequent: _WordIndex
     ends: int
     subwords: Subwords
     tree: HuffmanTree
@@ -135,13 +173,13 @@ class _Scorer:
 
     def __call__(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         words, offsets = _coded_words(chunk["text"])
-        baseline = self._baseline(words, offsets)
-        ids, lengths = self.subwords.encode(words, offsets)
+        known = self.frequent.find(words.dictionary)
+        baseline = self._baseline(words, offsets, known["n"].fill_null(0).to_numpy())
+        ids, lengths = self.subwords.encode(words, offsets, known["ids"])
         scores = {"n_subwords": lengths, "score": self.network.score(self.tree, ids, lengths)}
         return pa.record_batch({"doc_id": chunk["doc_id"]} | baseline | scores)
 
-    def _baseline(self, words: pa.DictionaryArray, offsets: np.ndarray) -> dict:
-        counts = self.frequent["n"].take(pc.index_in(words.dictionary, self.frequent["word"])).fill_null(0).to_numpy()
+    def _baseline(self, words: pa.DictionaryArray, offsets: np.ndarray, counts: np.ndarray) -> dict:
         indices, n_words = words.indices.to_numpy(), np.diff(offsets)
         rare = np.flatnonzero((counts == 0)[indices])
         rare_offsets = np.searchsorted(rare, offsets)
@@ -159,23 +197,31 @@ def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.values.dictionary_encode(), words.offsets
 
 
-def _count_words(texts: DataFrame, max_frequent: int) -> WordCounts:
-    """Exact counts. The frequent words are those of the highest powers of two that fit into the limit."""
-
-    def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            words = Words.of(pc.ascii_lower(chunk["text"])).values
-            yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
-            yield pa.record_batch({"word": [END], "n": [len(chunk)]})
-
-    partial = texts.select("text").mapInArrow(partial_counts, "word string, n long")
-    table = stored(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    magnitude = F.length(F.bin("n"))
+def _partial_word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size, ends = [], 0, 0
+    for chunk in chain(text_chunks(batches, CHUNK_BYTES), [None]):
+        if chunk is not None:
+            held.append(Words.of(pc.ascii_lower(chunk["text"])).values)
+            size, ends = size + held[-1].nbytes, ends + len(chunk)
+        if held and (chunk is None or size >= COUNTED_BYTES):
+            yield pa.record_batch(pa.chunked_array(held).value_counts().flatten(), ["word", "n"])
+            yield pa.record_batch({"word": [END], "n": [ends]})
+            held, size, ends = [], 0, 0
+
+
+def _count_words(texts: DataFrame, max_frequent: int, subwords: Subwords) -> WordCounts:
+    """Exact counts. The frequent words are those of the highest counts, in steps of 4%, that fit into the limit."""
+    partial = texts.select("text").mapInArrow(_partial_word_counts, "word string, n long")
+    # The tasks have summed their words already, so Spark needn't try that again before the shuffle.
+    table = stored(partial.repartition("word").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    magnitude = F.floor(16 * F.log2("n"))
     histogram = sorted(table.groupBy(magnitude).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
     magnitudes, words, tokens = np.array(histogram, np.int64).reshape(-1, 3).T
     fitting = magnitudes[np.cumsum(words) <= max_frequent].tolist()
-    frequent = table.where(magnitude.isin(fitting) & (F.octet_length("word") <= 64)).toArrow()
+    frequent = table.where(magnitude.isin(fitting) & F.octet_length("word").between(1, 64)).toArrow()
     columns = {name: frequent[name].combine_chunks() for name in table.columns}
+    ids, starts = subwords.spell(columns["word"])
+    columns["ids"] = pa.ListArray.from_arrays(starts.astype(np.int32), ids)
     return WordCounts(table, int(tokens.sum()), int(words.sum()), texts.count(), pa.record_batch(columns))
 
 
@@ -195,14 +241,14 @@ def _count_subwords(counts: WordCounts, subwords: Subwords) -> np.ndarray:
     return totals
 
 
-def _train_wave(
-    dealt: DataFrame, shards: int, passes: int, network: Network, subwords: Subwords, tree: HuffmanTree
-) -> Network:
+def _train_wave(dealt: DataFrame, shards: int, passes: int, network: Network, vocabulary: Broadcast) -> Network:
     """Train one copy per shard, and move each row of weights by the mean change of the copies that touched it."""
     width = network.shape.width
 
     def train(shard: pa.Table) -> pa.Table:
-        ids, lengths = subwords.encode(*_coded_words(shard.sort_by("ticket")["text"].combine_chunks()))
+        frequent, subwords, tree = vocabulary.value
+        words, borders = _coded_words(shard.sort_by("ticket")["text"].combine_chunks())
+        ids, lengths = subwords.encode(words, borders, frequent.find(words.dictionary)["ids"])
         rows, changes = network.train(tree, ids, lengths, seed=abs(pc.min(shard["ticket"]).as_py()), passes=passes)
         parts = np.rint(changes.ravel().astype(float) * FIXED_POINT).astype(np.int64)
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * width
@@ -215,4 +261,4 @@ def _train_wave(
     moved = changes.groupBy("row").agg(mean.alias("mean")).toArrow()
     weights = network.weights.copy()
     weights[moved["row"].to_numpy()] += pc.list_flatten(moved["mean"]).to_numpy().reshape(-1, width)
-    return Network(network.shape, weights, len(subwords))
+    return Network(network.shape, weights, len(network.embeddings))

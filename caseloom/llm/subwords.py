@@ -40,13 +40,25 @@ class Subwords:
         ids = self._encoding.encode_to_numpy(f" {joined}" if joined else "", disallowed_special=()).astype(np.int32)
         return ids, np.append(np.flatnonzero(self._begins_word[ids]), len(ids))
 
-    def encode(self, words: pa.DictionaryArray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts, each followed by ``end``, and their number per text. A distinct word is spelled once."""
-        spellings, starts = self.spell(words.dictionary)
+    def encode(
+        self, words: pa.DictionaryArray, offsets: np.ndarray, known: pa.ListArray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts, each followed by ``end``, and their number per text.
+
+        A distinct word is spelled once, or not at all if ``known`` has its ids at its place in the dictionary.
+        """
+        known = pa.nulls(len(words.dictionary), pa.list_(pa.int32())) if known is None else known
+        given, new = known.flatten().to_numpy(), pc.indices_nonzero(known.is_null()).to_numpy()
+        spelled, new_starts = self.spell(words.dictionary.take(new))
+        sizes = known.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        starts = offsets_of(sizes)
+        starts[new], sizes[new] = len(given) + new_starts[:-1], np.diff(new_starts)
+
         indices = words.indices.to_numpy()
-        lengths = np.diff(starts)[indices]
+        lengths = sizes.take(indices)
         borders = offsets_of(lengths)[offsets]
-        return np.insert(spellings[ranges(starts[indices], lengths)], borders[1:], self.end), np.diff(borders) + 1
+        ids = np.concatenate([given, spelled]).take(ranges(starts.take(indices), lengths))
+        return np.insert(ids, borders[1:], self.end), np.diff(borders) + 1
 
 
 class HuffmanTree:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from caseloom.frames import local_frame
+from caseloom.llm import lm_scoring
 from caseloom.llm.attention import NO_TARGET, Architecture, Network
 from caseloom.llm.lm_scoring import score_texts, train_language_model
 from caseloom.llm.queries import RANK_FILE
@@ -60,6 +61,28 @@ def test_a_state_depends_on_earlier_ids_and_not_on_later_ones(network):
     assert np.allclose(same, later) and not np.allclose(same, earlier)
 
 
+def test_no_exponential_is_taken_for_a_later_place(network, monkeypatch):
+    sizes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda values, **options: sizes.append(values.size) or exp(values, **options))
+    network.forward(np.array([[0, 1, 2, 3]] * 5))
+    assert sum(sizes) == 5 * (3 + 4)
+
+
+@pytest.mark.parametrize("steepness", [1, 300])
+def test_a_score_sums_every_decision_however_unlikely(network, steepness):
+    network = Network(SMALL, network.weights.astype(np.float32), 5)
+    network.nodes[:] *= steepness
+    ids, lengths = np.random.default_rng(1).choice(5, 701, p=[0.8, 0.01, 0.1, 0, 0.09]), np.array([1, 400, 300])
+    inputs, targets, texts = SMALL.windows(ids, lengths, start=4)
+    expected = np.zeros(3)
+    for state, target, text in zip(network.forward(inputs)[0].astype(float), targets.ravel(), texts.repeat(2)):
+        if target != NO_TARGET:
+            way = slice(*TREE.offsets[target : target + 2])
+            margins = network.nodes[TREE.nodes[way]] @ state * TREE.signs[way] + TREE.odds[way]
+            expected[text] -= np.logaddexp(0, -margins).sum() / math.log(10)
+    assert network.score(TREE, ids, lengths) == pytest.approx(expected, rel=1e-5, abs=1e-6)
+
+
 def test_the_gradient_matches_finite_differences(network):
     inputs, nodes = np.array([[0, 1, 2, 1], [4, 4, 3, 0]]), np.array([0, 3, 3, 1])
     signs, odds, scale = np.array([1, -1, 1, -1]), np.array([0.3, -1.0, 0.0, 2.0]), np.array([2.0, 1.0, 0.0, 3.0])
@@ -80,6 +103,29 @@ def test_a_word_is_spelled_the_same_in_any_company(rank_file):
     assert ids.tolist() == [subwords.end, *alone, subwords.end] and lengths.tolist() == [1, len(alone) + 1]
 
 
+def test_frequent_words_are_not_spelled_again(model, monkeypatch):
+    words, offsets = pa.array(["unheard-of", "the", "日本語", "a", "the"]).dictionary_encode(), np.array([0, 2, 2, 5])
+    expected, spelled, spell = model.subwords.encode(words, offsets), [], Subwords.spell
+    monkeypatch.setattr(Subwords, "spell", lambda self, some: spelled.extend(some.to_pylist()) or spell(self, some))
+    known = lm_scoring._WordIndex(model.counts.frequent).find(words.dictionary)["ids"]
+    assert all(map(np.array_equal, model.subwords.encode(words, offsets, known), expected))
+    assert spelled == ["unheard-of", "日本語"]
+
+
+def test_a_word_is_never_taken_for_another_with_its_hash(monkeypatch):
+    monkeypatch.setattr(lm_scoring.Words, "hashes", lambda self: np.zeros(len(self.values), np.uint64))
+    index = lm_scoring._WordIndex(pa.record_batch({"word": ["cat", "dog"], "n": [7, 9]}))
+    assert index.find(pa.array(["bird", "cat", "dog"]))["n"].to_pylist() == [None, 7, None]
+
+
+@pytest.mark.parametrize(("held_bytes", "times"), [(1 << 20, 1), (1, 3)])
+def test_a_task_sums_its_words_as_far_as_it_may_hold_them(monkeypatch, held_bytes, times):
+    monkeypatch.setattr(lm_scoring, "COUNTED_BYTES", held_bytes)
+    partial = lm_scoring._partial_word_counts([pa.record_batch({"text": ["a b A", ""]})] * 3)
+    found = [(row["word"], row["n"]) for batch in partial for row in batch.to_pylist()]
+    assert found == [("a", 6 // times), ("b", 3 // times), (lm_scoring.END, 6 // times)] * times
+
+
 def test_the_baseline_of_odd_rows_follows_its_formula(frame, model):
     counts = Counter(token for _, text in TRAINING for token in [*lower_words_of(text), None])
     rows = [(1, "The CAT rare Été ÉtÉ unseen"), (2, None), (2, None), (None, " \n"), (3, "x" * 300)]
