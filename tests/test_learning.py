@@ -18,6 +18,7 @@ from caseloom.learning.trees import MARGINS, VECTOR, auc_by_size, first_trees, g
 from caseloom.operators.auc import roc_auc
 from caseloom.operators.encoding import ordered_target_encoding
 from caseloom.plans.feature_spec import FeatureSpec
+from caseloom.plans.scoring import Ensemble
 from caseloom.plans.training_table import TrainingTable
 from caseloom.plans.validation import cross_validate_table
 from caseloom.session import METHOD_LIMIT
@@ -183,6 +184,20 @@ def test_any_session_gets_compiled_vectors_unless_it_has_its_own_limit(spark, ow
     assert session.conf.get(METHOD_LIMIT) == expected
 
 
+def test_an_ensemble_prepares_its_numbers_once_and_scores_like_its_models(model, valid):
+    cases = valid.selectExpr("*", "DATE '2020-01-01' AS date_decision").repartition(2)
+    swapped = replace(model, roles=replace(ROLES, numeric=["flag", "amount", "nothing"]))
+
+    def scores(*models: Classifier) -> DataFrame:
+        return Ensemble.of(None, models).predict(cases, keep=["case_id"]).select("case_id", "probability")
+
+    few, many = (physical_plan(scores(*[model] * size)).count("greatest(") for size in (2, 6))
+    assert 0 < few == many
+    first, second = (dict(member.predict(cases, keep=["case_id"]).collect()) for member in (model, swapped))
+    assert first != second
+    assert dict(scores(model, swapped).collect()) == {case: (first[case] + second[case]) / 2 for case in first}
+
+
 def test_larger_fits_get_larger_tasks_up_to_a_bounded_size():
     roles = FeatureRoles([f"x{n}" for n in range(150)], [])
     tasks = {n_cases: _tasks_per_fit(n_cases, roles) for n_cases in (100, 25_000, 2_500_000, 250_000_000)}
